@@ -39,13 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
     own, which also becomes its checkpoint folder.  On a cluster the setting
     is required, because a machine-local folder is not visible to executors.
     """
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; result tables need a folder shared by all executors"

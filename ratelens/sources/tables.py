@@ -79,3 +79,28 @@ class Inputs:
     @property
     def standard_population(self) -> DataFrame:
         return self._read(STANDARD_POPULATION)
+
+
+def stream_input(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One input table read as a stream of arriving files.
+
+    A table stored as a directory streams its part files; a table stored
+    as a single file streams from ``source_dir`` filtered to that file
+    name.  The schema is taken from the table's footer, not inferred per
+    batch.
+    """
+    path = table_path(source_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(jpath).isDirectory())
