@@ -27,6 +27,8 @@ from ratelens.plans.ingest import (
     typed_cohort_sheets,
     yearly_by_sex,
 )
+from ratelens.plans import sql_cells as _q
+from ratelens.plans.ingest import TYPED_COHORT_SHEETS_SQL
 from ratelens.sources.tables import Inputs
 
 FIRST_YEAR = 2001
@@ -226,3 +228,91 @@ def excess_ratio(spark: SparkSession, source_dir: str, year: int = 2022) -> Data
     """Female cohort rate against the female comparison rate for one year."""
     inputs = Inputs(spark, source_dir)
     return excess_ratio_frame(rate_gap_frame(inputs.cohort_sheet_rows, inputs.export_rows), year)
+
+
+# ------------------------------------------------------------ SQL statements
+# DuckDB statements over the input tables that state each job's result.
+
+
+def _cohort_sql(sheet: str, min_population: int | None) -> str:
+    population = "" if min_population is None else f" AND {_q.count('total_population')} > {min_population}"
+    return (
+        f"SELECT * FROM ({TYPED_COHORT_SHEETS_SQL}) WHERE sheet = '{sheet}'"
+        f" AND year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}{population}"
+    )
+
+
+def _rate_gap_sql(basis: str, min_population: int | None) -> str:
+    cell, comparison = RATE_CELL[basis], COMPARISON_RATE[basis]
+    male_gap = _q.round_away("veteran_rate_male - civilian_rate_male")
+    female_gap = _q.round_away("veteran_rate_female - civilian_rate_female")
+    return f"""
+WITH cohort AS (
+  SELECT workbook, row_no, year, {_q.dec(f'total_{cell}')} AS veteran_rate_all,
+         {_q.dec(f'male_{cell}')} AS veteran_rate_male, {_q.dec(f'female_{cell}')} AS veteran_rate_female
+  FROM ({_cohort_sql(ALL_SHEET, min_population)})
+),
+comparison AS (
+  SELECT {_q.whole_year('key_label')} AS year,
+         max(CASE WHEN {_q.sex_of_file('file_name')} = 'male' THEN {_q.dec(comparison)} END) AS civilian_rate_male,
+         max(CASE WHEN {_q.sex_of_file('file_name')} = 'female' THEN {_q.dec(comparison)} END) AS civilian_rate_female
+  FROM export_rows
+  WHERE key_name = 'Year' AND {_q.whole_year('key_label')} IS NOT NULL
+  GROUP BY 1
+)
+SELECT workbook, row_no, year, veteran_rate_all, veteran_rate_male, veteran_rate_female,
+       civilian_rate_male, civilian_rate_female, {male_gap} AS male_gap, {female_gap} AS female_gap
+FROM cohort LEFT JOIN comparison USING (year)
+"""
+
+
+def _sex_ratio_sql(basis: str, min_population: int | None) -> str:
+    cell = RATE_CELL[basis]
+    return f"""
+SELECT workbook, row_no, year, veteran_female_rate, veteran_male_rate,
+       {_q.ratio('veteran_female_rate', 'veteran_male_rate')} AS female_to_male_ratio
+FROM (
+  SELECT workbook, row_no, year, {_q.dec(f'female_{cell}')} AS veteran_female_rate,
+         {_q.dec(f'male_{cell}')} AS veteran_male_rate
+  FROM ({_cohort_sql(ALL_SHEET, min_population)})
+)
+"""
+
+
+def _cohort_pairs_sql(basis: str, min_population: int | None) -> str:
+    cell = RATE_CELL[basis]
+
+    def side(sheet: str, prefix: str, row_name: str) -> str:
+        return (
+            f"SELECT workbook, year, row_no AS {row_name}, {_q.dec(f'total_{cell}')} AS {prefix}_rate,"
+            f" {_q.dec(f'male_{cell}')} AS {prefix}_rate_male, {_q.dec(f'female_{cell}')} AS {prefix}_rate_female"
+            f" FROM ({_cohort_sql(sheet, min_population)})"
+        )
+
+    return f"""
+SELECT i.workbook, i.in_care_row_no, o.other_row_no, i.year, vha_rate, vha_rate_male, vha_rate_female,
+       other_rate, other_rate_male, other_rate_female, {_q.round_away('other_rate - vha_rate')} AS access_gap
+FROM ({side(IN_CARE_SHEET, 'vha', 'in_care_row_no')}) i
+LEFT JOIN ({side(OTHER_SHEET, 'other', 'other_row_no')}) o ON i.workbook = o.workbook AND i.year = o.year
+"""
+
+
+RATE_GAP_SQL = _rate_gap_sql("adjusted", MIN_POPULATION)
+RATE_GAP_CRUDE_SQL = _rate_gap_sql("crude", None)
+SEX_RATIO_SQL = _sex_ratio_sql("adjusted", MIN_POPULATION)
+SEX_RATIO_CRUDE_SQL = _sex_ratio_sql("crude", None)
+COHORT_PAIRS_SQL = _cohort_pairs_sql("adjusted", MIN_POPULATION)
+COHORT_GAP_SQL = f"SELECT {', '.join(COHORT_GAP_COLUMNS)} FROM ({COHORT_PAIRS_SQL})"
+COHORT_GAP_CRUDE_SQL = f"SELECT {', '.join(COHORT_GAP_COLUMNS)} FROM ({_cohort_pairs_sql('crude', None)})"
+
+EXCESS_RATIO_2022_SQL = f"""
+SELECT workbook, row_no, year, female_rate, comparison_rate, ratio,
+       CASE WHEN female_rate IS NULL THEN 'Not available' ELSE 'Shown' END AS female_status,
+       CASE WHEN comparison_rate IS NULL THEN 'Not available' ELSE 'Shown' END AS comparison_status,
+       CASE WHEN ratio IS NULL THEN 'Not available' ELSE 'Shown' END AS ratio_status
+FROM (
+  SELECT workbook, row_no, year, veteran_rate_female AS female_rate, civilian_rate_female AS comparison_rate,
+         {_q.ratio('veteran_rate_female', 'civilian_rate_female')} AS ratio
+  FROM ({RATE_GAP_SQL}) WHERE year = 2022
+)
+"""

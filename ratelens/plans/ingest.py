@@ -22,6 +22,7 @@ from ratelens.functions.cells import (
     whole_value,
     year_value,
 )
+from ratelens.plans import sql_cells as _q
 from ratelens.sources import storage
 from ratelens.sources.tables import Inputs
 
@@ -275,3 +276,83 @@ def load_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     root = storage.warehouse_dir(spark, source_dir)
     return storage.write_tables(spark, root, ingested_tables(Inputs(spark, source_dir)))
+
+
+# ------------------------------------------------------------ SQL statements
+# DuckDB statements over the input tables that state each job's result.
+
+
+_NON_EMPTY = "coalesce({c}, '') <> ''"
+
+TYPED_COHORT_SHEETS_SQL = f"""
+SELECT workbook, sheet, row_no, {_q.year('year')} AS year, {', '.join(COHORT_MEASURES)}
+FROM cohort_sheet_rows
+WHERE row_no > {HEADER_ROWS} AND {_q.year('year')} IS NOT NULL
+"""
+
+TYPED_AREA_PANEL_SQL = f"""
+SELECT workbook, row_no, {_q.year('year')} AS year, region, state,
+       {_q.count('deaths')} AS deaths, {_q.count('population')} AS population,
+       {_q.dec('crude_rate')} AS crude_rate
+FROM area_panel_rows
+WHERE row_no > {HEADER_ROWS} AND {_q.year('year')} IS NOT NULL
+"""
+
+TYPED_AREA_SEX_PANEL_SQL = f"""
+SELECT workbook, row_no, {_q.year('year')} AS year, region, state, sex, {_q.count('deaths')} AS deaths
+FROM area_sex_rows
+WHERE row_no > {HEADER_ROWS} AND {_q.year('year')} IS NOT NULL
+"""
+
+YEARLY_BY_SEX_SQL = f"""
+SELECT file_name, line_no, NULLIF(key_label, '') AS year_text,
+       {', '.join(f"NULLIF({c}, '') AS {c}" for c in EXPORT_MEASURES)},
+       {_q.sex_of_file('file_name')} AS sex
+FROM export_rows WHERE key_name = 'Year'
+"""
+
+CATEGORY_EXPORTS_SQL = f"""
+SELECT file_name, line_no, key_label AS category,
+       {_q.whole('deaths')} AS deaths, {_q.whole('population')} AS population,
+       {_q.dec('crude_rate')} AS crude_rate, {_q.dec('age_adjusted_rate')} AS age_adjusted_rate
+FROM export_rows
+WHERE key_name = 'Race' AND key_label IN ({', '.join("'" + c + "'" for c in ALLOWED_CATEGORIES)})
+"""
+
+AREA_BY_SEX_EXPORTS_SQL = f"""
+SELECT file_name, line_no, NULLIF(key_label, '') AS state, {_q.sex_of_file('file_name')} AS sex,
+       {_q.whole('deaths')} AS deaths, {_q.whole('population')} AS population,
+       {_q.dec('crude_rate')} AS crude_rate, {_q.dec('age_adjusted_rate')} AS age_adjusted_rate
+FROM export_rows WHERE key_name = 'State'
+"""
+
+EXPORT_ROW_KIND_SQL = f"""
+CASE
+  WHEN NOT ({' OR '.join(_NON_EMPTY.format(c=c) for c in EXPORT_TEXT_CELLS)}) THEN 'blank'
+  WHEN trim(key_label) = 'Total' THEN 'total'
+  WHEN {_NON_EMPTY.format(c='key_label')}
+       AND ({' OR '.join(_NON_EMPTY.format(c=c) for c in EXPORT_MEASURES)})
+       AND (key_name <> 'Year' OR regexp_full_match(trim(key_label), '{_q.WHOLE_PATTERN}')) THEN 'data'
+  ELSE 'note'
+END
+"""
+
+CLASSIFIED_EXPORTS_SQL = f"""
+SELECT file_name, line_no, key_name, key_label AS label, {EXPORT_ROW_KIND_SQL} AS row_kind,
+       {_q.whole('deaths')} AS deaths, {_q.whole('population')} AS population,
+       {_q.dec('crude_rate')} AS crude_rate, {_q.dec('age_adjusted_rate')} AS age_adjusted_rate,
+       {_q.whole('ypll')} AS ypll
+FROM export_rows
+"""
+
+LOADED_TABLE_SIZES_SQL = f"""
+WITH cohort AS ({TYPED_COHORT_SHEETS_SQL})
+SELECT 'cohort_all' AS table_name, count(*) AS row_count FROM cohort WHERE sheet = '{ALL_SHEET}'
+UNION ALL SELECT 'cohort_in_care', count(*) FROM cohort WHERE sheet = '{IN_CARE_SHEET}'
+UNION ALL SELECT 'cohort_other', count(*) FROM cohort WHERE sheet = '{OTHER_SHEET}'
+UNION ALL SELECT 'comparison_yearly', count(*) FROM ({YEARLY_BY_SEX_SQL})
+UNION ALL SELECT 'comparison_category', count(*) FROM ({CATEGORY_EXPORTS_SQL})
+UNION ALL SELECT 'comparison_area_sex', count(*) FROM ({AREA_BY_SEX_EXPORTS_SQL})
+UNION ALL SELECT 'area_panel', count(*) FROM ({TYPED_AREA_PANEL_SQL})
+UNION ALL SELECT 'area_sex_panel', count(*) FROM ({TYPED_AREA_SEX_PANEL_SQL})
+"""

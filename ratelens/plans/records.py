@@ -47,9 +47,18 @@ RECORD_COLUMNS = [
 # -------------------------------------------------------------- versions
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """One row per ``record_id``: the highest revision, columns unchanged."""
-    return latest_per_key(records.select(*RECORD_COLUMNS), ["record_id"], "revision").select(*RECORD_COLUMNS)
+def current_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``record_id``: the highest revision, columns unchanged.
+
+    ``columns`` limits the carried columns (``record_id`` and ``revision``
+    are always kept), so analyses do not shuffle long free-text remarks.
+    """
+    columns = RECORD_COLUMNS if columns is None else [c for c in RECORD_COLUMNS if c in columns or c in ("record_id", "revision")]
+    return latest_per_key(records.select(*columns), ["record_id"], "revision").select(*columns)
+
+
+# Columns of a record that standardisation reads.
+STANDARDISE_COLUMNS = ["record_id", "district_id", "residence_state", "event_date", "sex", "age", "cohort", "revision"]
 
 
 def record_timeline(records: DataFrame) -> DataFrame:
@@ -103,7 +112,8 @@ def standardised_frame(current: DataFrame, standard_population: DataFrame) -> Da
 
 
 def standardised_records(inputs: Inputs) -> DataFrame:
-    return standardised_frame(current_records(inputs.death_records), inputs.standard_population)
+    current = current_records(inputs.death_records, STANDARDISE_COLUMNS)
+    return standardised_frame(current, inputs.standard_population)
 
 
 def event_cells(standardised: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from ratelens.operators.aggregate import first_by, last_by
 from ratelens.operators.window import carried_pct_change
 from ratelens.plans.compare import cohort_pairs, rate_gap_frame
 from ratelens.plans.ingest import typed_area_panel
+from ratelens.plans import sql_cells as _q
+from ratelens.plans.compare import COHORT_PAIRS_SQL, RATE_GAP_SQL
+from ratelens.plans.ingest import TYPED_AREA_PANEL_SQL
 from ratelens.sources.tables import Inputs
 
 BASE_YEAR = 2001
@@ -198,3 +201,87 @@ def area_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
 def area_snapshot(spark: SparkSession, source_dir: str, states: list[str] | None = None) -> DataFrame:
     """Per workbook and area, the latest published rate and its change, or Suppressed."""
     return area_snapshot_frame(typed_area_panel(Inputs(spark, source_dir).area_panel_rows), states)
+
+
+# ------------------------------------------------------------ SQL statements
+# DuckDB statements over the input tables that state each job's result.
+
+
+def _pct_change_sql(source: str, series: str, value: str, columns: str) -> str:
+    order = f"PARTITION BY {series} ORDER BY year, row_no"
+    change = f"(({_q.ratio('f', 'prev_f')}) - 1) * 100"
+    return f"""
+SELECT {columns}, {_q.round_even(change)} AS yoy_pct, coalesce({change} > 0, false) AS rising
+FROM (
+  SELECT *, lag(f) OVER ({order}) AS prev_f
+  FROM (
+    SELECT *, last_value({value} IGNORE NULLS) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+    FROM ({source})
+  )
+)
+"""
+
+
+YOY_CHANGE_SQL = _pct_change_sql(RATE_GAP_SQL, "workbook", "veteran_rate_all", "workbook, row_no, year")
+AREA_YOY_CHANGE_SQL = _pct_change_sql(
+    f"SELECT * FROM ({TYPED_AREA_PANEL_SQL}) WHERE state IS NOT NULL",
+    "workbook, state",
+    "crude_rate",
+    "workbook, row_no, state, year",
+)
+
+HEADLINE_CHANGE_SQL = f"""
+SELECT workbook, max(year) AS latest_year,
+       arg_max_null(veteran_rate_all, (year, -row_no)) AS latest_rate,
+       arg_min_null(veteran_rate_all, CASE WHEN year = {BASE_YEAR} THEN row_no END) AS base_rate,
+       arg_max_null(veteran_rate_all, (year, -row_no)) - arg_min_null(veteran_rate_all, CASE WHEN year = {BASE_YEAR} THEN row_no END) AS delta
+FROM ({RATE_GAP_SQL}) GROUP BY workbook
+"""
+
+COHORT_GROWTH_SQL = f"""
+WITH ends AS (
+  SELECT workbook, min(year) AS first_year, max(year) AS last_year,
+         arg_min_null(vha_rate, (year, in_care_row_no, coalesce(other_row_no, -1))) AS vha_first,
+         arg_min_null(other_rate, (year, in_care_row_no, coalesce(other_row_no, -1))) AS other_first,
+         arg_min_null(vha_rate, (-year, in_care_row_no, coalesce(other_row_no, -1))) AS vha_last,
+         arg_min_null(other_rate, (-year, in_care_row_no, coalesce(other_row_no, -1))) AS other_last
+  FROM ({COHORT_PAIRS_SQL}) GROUP BY workbook
+)
+SELECT workbook, first_year, last_year, vha_first, vha_last, other_first, other_last,
+       {_q.round_even(f"{_q.ratio('vha_last - vha_first', 'vha_first')} * 100", 0)} AS vha_growth_pct,
+       {_q.round_even(f"{_q.ratio('other_last - other_first', 'other_first')} * 100", 0)} AS other_growth_pct,
+       {_q.round_even(f"{_q.ratio('other_last - other_first', 'other_first')} * 100", 0)}
+         - {_q.round_even(f"{_q.ratio('vha_last - vha_first', 'vha_first')} * 100", 0)} AS growth_gap_pts
+FROM ends
+"""
+
+TREND_SERIES_SQL = f"""
+WITH rg AS ({RATE_GAP_SQL}), cp AS ({COHORT_PAIRS_SQL})
+SELECT 'rate_gap' AS comparison, 'veteran_rate_male' AS series, workbook, row_no AS source_row_no, year, veteran_rate_male AS rate FROM rg
+UNION ALL SELECT 'rate_gap', 'veteran_rate_female', workbook, row_no, year, veteran_rate_female FROM rg
+UNION ALL SELECT 'rate_gap', 'civilian_rate_male', workbook, row_no, year, civilian_rate_male FROM rg
+UNION ALL SELECT 'rate_gap', 'civilian_rate_female', workbook, row_no, year, civilian_rate_female FROM rg
+UNION ALL SELECT 'sex_gap', 'veteran_female_rate', workbook, row_no, year, veteran_rate_female FROM rg
+UNION ALL SELECT 'sex_gap', 'veteran_male_rate', workbook, row_no, year, veteran_rate_male FROM rg
+UNION ALL SELECT 'sex_gap', 'civilian_rate_female', workbook, row_no, year, civilian_rate_female FROM rg
+UNION ALL SELECT 'cohort_gap', 'vha_rate', workbook, in_care_row_no, year, vha_rate FROM cp
+UNION ALL SELECT 'cohort_gap', 'other_rate', workbook, in_care_row_no, year, other_rate FROM cp
+"""
+
+AREA_SNAPSHOT_SQL = f"""
+WITH s AS (
+  SELECT workbook, state,
+         arg_min_null(year, (year, row_no)) AS first_year, arg_max_null(year, (year, row_no)) AS latest_year,
+         arg_min_null(crude_rate, (year, row_no)) AS first_rate, arg_max_null(crude_rate, (year, row_no)) AS latest_rate
+  FROM ({TYPED_AREA_PANEL_SQL}) WHERE state IS NOT NULL GROUP BY workbook, state
+)
+SELECT workbook, state, first_year, latest_year, first_rate, latest_rate, latest_rate - first_rate AS change,
+       CASE WHEN latest_rate IS NULL THEN 'Suppressed' ELSE 'Shown' END AS status,
+       CASE WHEN latest_rate IS NULL THEN 'Suppressed'
+            ELSE printf('%.1f', {_q.round_even('latest_rate', 1)}) || ' per 100K' END AS rate_label,
+       CASE WHEN latest_rate - first_rate IS NOT NULL THEN
+            (CASE WHEN {_q.round_even('latest_rate - first_rate', 1)} < 0 THEN '-' ELSE '+' END)
+            || printf('%.1f', abs({_q.round_even('latest_rate - first_rate', 1)})) || ' since ' || CAST(first_year AS VARCHAR)
+       END AS change_label
+FROM s
+"""
