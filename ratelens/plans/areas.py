@@ -18,6 +18,8 @@ from ratelens.operators.aggregate import sum_or_zero
 from ratelens.operators.joins import attach_code, bounded_broadcast, members_of
 from ratelens.operators.ranking import top_and_bottom_k
 from ratelens.plans.ingest import typed_area_panel, typed_area_sex_panel
+from ratelens.plans import sql_cells as _q
+from ratelens.plans.ingest import TYPED_AREA_PANEL_SQL, TYPED_AREA_SEX_PANEL_SQL
 from ratelens.sources.tables import Inputs
 
 POOL_YEARS = (2019, 2023)
@@ -310,3 +312,114 @@ def panel_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 def published_rate_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Panel rows whose published rate disagrees with their own counts."""
     return published_rate_consistency_frame(_panel(spark, source_dir))
+
+
+# ------------------------------------------------------------ SQL statements
+# DuckDB statements over the input tables that state each job's result.
+
+AREA_PANEL_SQL = TYPED_AREA_PANEL_SQL
+
+AREA_SEX_PANEL_SQL = f"""
+SELECT workbook, row_no, year, state, sex, deaths FROM ({TYPED_AREA_SEX_PANEL_SQL}) WHERE sex IN ('Male', 'Female')
+"""
+
+DIMENSION_DOMAINS_SQL = f"""
+WITH p AS ({TYPED_AREA_PANEL_SQL})
+SELECT DISTINCT 'region' AS dimension, region AS value FROM p WHERE region IS NOT NULL
+UNION ALL SELECT DISTINCT 'state', state FROM p WHERE state IS NOT NULL
+UNION ALL SELECT 'first_year', CAST(min(year) AS VARCHAR) FROM p HAVING count(*) > 0
+UNION ALL SELECT 'last_year', CAST(max(year) AS VARCHAR) FROM p HAVING count(*) > 0
+"""
+
+
+def _pooled_sql(suppressed: str) -> str:
+    population = "population" if suppressed == "include" else "CASE WHEN deaths IS NOT NULL THEN population END"
+    return f"""
+WITH pooled AS (
+  SELECT workbook, state, region, coalesce(sum(deaths), 0) AS events,
+         coalesce(sum({population}), 0) AS population, count_if(deaths IS NULL) AS suppressed_cells
+  FROM ({TYPED_AREA_PANEL_SQL})
+  WHERE year BETWEEN {POOL_YEARS[0]} AND {POOL_YEARS[1]} AND state IS NOT NULL AND region IS NOT NULL
+  GROUP BY workbook, state, region
+)
+SELECT workbook, state, region, CAST(events AS BIGINT) AS events, CAST(population AS BIGINT) AS population,
+       CAST(suppressed_cells AS BIGINT) AS suppressed_cells,
+       {_q.round_even(f"{_q.ratio('events', 'population')} * 100000")} AS crude_rate, abbrev
+FROM pooled JOIN area_codes USING (state)
+"""
+
+
+POOLED_AREA_RATE_SQL = _pooled_sql("include")
+POOLED_AREA_RATE_EXCLUDING_SUPPRESSED_SQL = _pooled_sql("exclude")
+
+REGION_HIGHLIGHT_ALL_SQL = f"""
+SELECT workbook, state, region, crude_rate, abbrev,
+       min(crude_rate) OVER (PARTITION BY workbook) AS rate_min, max(crude_rate) OVER (PARTITION BY workbook) AS rate_max
+FROM ({POOLED_AREA_RATE_SQL})
+"""
+
+NATIONAL_RATE_SQL = f"""
+SELECT workbook, year, {_q.ratio('coalesce(sum(deaths), 0)', 'coalesce(sum(population), 0)')} * 100000 AS national_rate
+FROM ({TYPED_AREA_PANEL_SQL}) GROUP BY workbook, year
+"""
+
+AREA_VS_NATIONAL_SQL = f"""
+SELECT workbook, state AS series, year, crude_rate AS rate FROM ({TYPED_AREA_PANEL_SQL}) WHERE state IS NOT NULL
+UNION ALL SELECT workbook, 'National', year, national_rate FROM ({NATIONAL_RATE_SQL})
+"""
+
+AREA_SEX_SERIES_SQL = f"""
+SELECT workbook, row_no, state || ' — ' || sex AS series, year, deaths AS events
+FROM ({AREA_SEX_PANEL_SQL}) WHERE state IS NOT NULL
+"""
+
+AREA_EXTREMES_SQL = f"""
+WITH ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY workbook ORDER BY crude_rate DESC NULLS LAST, state ASC NULLS LAST, region ASC NULLS LAST) AS hi,
+    row_number() OVER (PARTITION BY workbook ORDER BY crude_rate ASC NULLS FIRST, state DESC NULLS FIRST, region DESC NULLS FIRST) AS lo
+  FROM ({POOLED_AREA_RATE_SQL})
+)
+SELECT workbook, 'highest' AS side, CAST(hi AS INTEGER) AS rank, state, region, crude_rate FROM ranked WHERE hi <= 5
+UNION ALL SELECT workbook, 'lowest', CAST(lo AS INTEGER), state, region, crude_rate FROM ranked WHERE lo <= 5
+"""
+
+SUPPRESSION_SUMMARY_SQL = f"""
+SELECT workbook, year, count(*) AS cells, count_if(deaths IS NULL) AS suppressed_cells,
+       CAST(coalesce(sum(CASE WHEN deaths IS NULL THEN population END), 0) AS BIGINT) AS suppressed_population,
+       count_if(deaths IS NULL) / count(*) AS suppressed_share
+FROM ({TYPED_AREA_PANEL_SQL}) WHERE state IS NOT NULL AND state <> '{TOTAL_LABEL}'
+GROUP BY workbook, year
+"""
+
+UNMAPPED_AREAS_SQL = f"""
+SELECT state, count(*) AS rows, count(DISTINCT workbook) AS workbooks
+FROM ({TYPED_AREA_PANEL_SQL})
+WHERE state IS NOT NULL AND state NOT IN (SELECT state FROM area_codes WHERE state IS NOT NULL)
+GROUP BY state
+"""
+
+PANEL_TOTAL_RECONCILIATION_SQL = f"""
+WITH g AS (
+  SELECT workbook, year,
+    CAST(coalesce(sum(CASE WHEN state IS DISTINCT FROM '{TOTAL_LABEL}' THEN deaths END), 0) AS BIGINT) AS area_events,
+    CAST(coalesce(sum(CASE WHEN state IS DISTINCT FROM '{TOTAL_LABEL}' THEN population END), 0) AS BIGINT) AS area_population,
+    count_if(state IS DISTINCT FROM '{TOTAL_LABEL}' AND deaths IS NULL) AS suppressed_rows,
+    arg_min_null(deaths, CASE WHEN state = '{TOTAL_LABEL}' THEN row_no END) AS total_events,
+    arg_min_null(population, CASE WHEN state = '{TOTAL_LABEL}' THEN row_no END) AS total_population
+  FROM ({TYPED_AREA_PANEL_SQL}) GROUP BY workbook, year
+)
+SELECT workbook, year, area_events, area_population, suppressed_rows, total_events, total_population,
+       total_events - area_events AS events_diff, total_population - area_population AS population_diff
+FROM g
+"""
+
+PUBLISHED_RATE_CONSISTENCY_SQL = f"""
+SELECT workbook, row_no, year, state, deaths, population, crude_rate, recomputed_rate
+FROM (
+  SELECT *, CAST(deaths AS DOUBLE) / population * 100000 AS recomputed_rate
+  FROM ({TYPED_AREA_PANEL_SQL})
+  WHERE deaths IS NOT NULL AND population IS NOT NULL AND crude_rate IS NOT NULL AND population > 0
+)
+WHERE abs(recomputed_rate - crude_rate) > {RATE_TOLERANCE}
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.functions.cells import count_value, is_known_missing
+from ratelens.functions.cells import MISSING_MARKERS, count_value, is_known_missing
 from ratelens.operators.aggregate import sum_or_zero
 from ratelens.operators.quality import duplicate_keys, null_counts
 from ratelens.plans.compare import MIN_POPULATION
@@ -23,6 +23,14 @@ from ratelens.plans.ingest import (
     typed_area_sex_panel,
     typed_cohort_sheets,
 )
+from ratelens.plans import sql_cells as _q
+from ratelens.plans.ingest import (
+    CLASSIFIED_EXPORTS_SQL,
+    EXPORT_ROW_KIND_SQL,
+    TYPED_AREA_PANEL_SQL,
+    TYPED_AREA_SEX_PANEL_SQL,
+    TYPED_COHORT_SHEETS_SQL,
+)
 from ratelens.sources import storage
 from ratelens.sources.tables import AREA_PANEL_ROWS, AREA_SEX_ROWS, COHORT_SHEET_ROWS, EXPORT_ROWS, Inputs
 
@@ -153,3 +161,86 @@ def quarantine_unparsable_cells(spark: SparkSession, source_dir: str) -> DataFra
     root = storage.warehouse_dir(spark, source_dir)
     storage.replace_table(unparsable_cells_frame(Inputs(spark, source_dir)), root, "quarantine_cells")
     return storage.read_table(spark, root, "quarantine_cells")
+
+
+# ------------------------------------------------------------ SQL statements
+# DuckDB statements over the input tables that state each job's result.
+
+_SQL_TABLES = {
+    "cohort_sheets": TYPED_COHORT_SHEETS_SQL,
+    "area_panel": TYPED_AREA_PANEL_SQL,
+    "area_sex_panel": TYPED_AREA_SEX_PANEL_SQL,
+}
+_SQL_COLUMNS = {
+    "cohort_sheets": ["workbook", "sheet", "row_no", "year", *COHORT_MEASURES],
+    "area_panel": ["workbook", "row_no", "year", "region", "state", "deaths", "population", "crude_rate"],
+    "area_sex_panel": ["workbook", "row_no", "year", "region", "state", "sex", "deaths"],
+}
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, concat_ws(' | ', {', '.join(f'CAST({k} AS VARCHAR)' for k in keys)}) AS key_text,
+       count(*) AS occurrences
+FROM ({_SQL_TABLES[name]}) WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)}
+GROUP BY {', '.join(keys)} HAVING count(*) > 1"""
+    for name, keys in SHEET_TABLE_KEYS.items()
+)
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{c}' AS column_name, count_if({c} IS NULL) AS null_count FROM ({_SQL_TABLES[name]})"
+    for name in _SQL_TABLES
+    for c in _SQL_COLUMNS[name]
+)
+
+DUPLICATE_YEAR_REPORT_SQL = f"""
+SELECT workbook, sheet, year, count(*) AS rows,
+       count_if({_q.count('total_population')} > {MIN_POPULATION}) AS rows_over_threshold
+FROM ({TYPED_COHORT_SHEETS_SQL}) GROUP BY workbook, sheet, year HAVING count(*) > 1
+"""
+
+TOTAL_RECONCILIATION_SQL = f"""
+WITH g AS (
+  SELECT file_name,
+    count_if(row_kind = 'data') AS data_lines,
+    count_if(row_kind = 'data' AND deaths IS NULL) AS unparsed_lines,
+    CAST(coalesce(sum(CASE WHEN row_kind = 'data' THEN deaths END), 0) AS BIGINT) AS data_deaths,
+    CAST(coalesce(sum(CASE WHEN row_kind = 'data' THEN population END), 0) AS BIGINT) AS data_population,
+    arg_min_null(deaths, CASE WHEN row_kind = 'total' THEN line_no END) AS total_deaths,
+    arg_min_null(population, CASE WHEN row_kind = 'total' THEN line_no END) AS total_population
+  FROM ({CLASSIFIED_EXPORTS_SQL}) GROUP BY file_name
+)
+SELECT file_name, data_lines, unparsed_lines, data_deaths, total_deaths, total_deaths - data_deaths AS deaths_diff,
+       data_population, total_population, total_population - data_population AS population_diff
+FROM g
+"""
+
+
+def _cells_sql(source: str, origin: str, row_no: str, columns: list[str], where: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{source}' AS source, {origin} AS origin, {row_no} AS row_no, '{c}' AS column_name, {c} AS raw_text"
+        f" FROM {source} WHERE {where}"
+        for c in columns
+    )
+
+
+def _known_sql(c: str) -> str:
+    t = _q.no_commas(c)
+    return (
+        f"({t} IS NULL OR {t} = '' OR regexp_full_match({t}, '{_q.DECIMAL_PATTERN}')"
+        f" OR {t} IN ({', '.join(repr(m) for m in MISSING_MARKERS)}))"
+    )
+
+
+_SHEET_WHERE = f"row_no > 3 AND {_q.year('year')} IS NOT NULL"
+
+UNPARSABLE_CELLS_SQL = f"""
+SELECT * FROM (
+{_cells_sql(EXPORT_ROWS, 'file_name', 'line_no', EXPORT_MEASURES, f"({EXPORT_ROW_KIND_SQL}) = 'data'")}
+UNION ALL
+{_cells_sql(AREA_PANEL_ROWS, 'workbook', 'row_no', ['deaths', 'population', 'crude_rate'], _SHEET_WHERE)}
+UNION ALL
+{_cells_sql(AREA_SEX_ROWS, 'workbook', 'row_no', ['deaths'], _SHEET_WHERE)}
+UNION ALL
+{_cells_sql(COHORT_SHEET_ROWS, 'workbook', 'row_no', COHORT_MEASURES, _SHEET_WHERE)}
+)
+WHERE NOT {_known_sql('raw_text')}
+"""
