@@ -30,6 +30,9 @@ from ratelens.plans.records import (
     latest_estimates_frame,
     standardised_records,
 )
+from ratelens.plans import sql_cells as _q
+from ratelens.plans.ingest import TYPED_AREA_PANEL_SQL
+from ratelens.plans.records import LATEST_ESTIMATES_SQL, STANDARDISED_RECORDS_SQL
 from ratelens.sources import storage
 from ratelens.sources.tables import Inputs
 
@@ -83,7 +86,8 @@ def standardised_rates(events_g: DataFrame, population_g: DataFrame, weights: Da
         .withColumn("events", F.coalesce(F.col("events"), F.lit(0)))
     )
     complete = F.count_if(F.col("population") > 0) == F.max("bands")
-    adjusted = F.when(complete, F.sum(F.col("weight") * F.col("events") / F.col("population")) * F.lit(100000.0))
+    specific = F.col("weight") * safe_ratio(F.col("events"), F.col("population"))
+    adjusted = F.when(complete, F.sum(specific) * F.lit(100000.0))
     return joined.groupBy(*keys).agg(
         F.sum("events").cast("bigint").alias("events"),
         F.sum("population").cast("bigint").alias("population"),
@@ -446,3 +450,211 @@ def reconcile_records_with_panel(spark: SparkSession, source_dir: str) -> DataFr
     """Published area-year veteran counts beside the counts of veteran records."""
     inputs = Inputs(spark, source_dir)
     return reconcile_frame(RecordRates(inputs), typed_area_panel(inputs.area_panel_rows))
+
+
+# ------------------------------------------------------------ SQL statements
+# DuckDB statements over the input tables that state each job's result.
+
+_BASE_SQL = f"""
+WITH std AS ({STANDARDISED_RECORDS_SQL}),
+latest AS ({LATEST_ESTIMATES_SQL}),
+counted AS (
+  SELECT std.*, d.state FROM std JOIN districts d USING (district_id)
+),
+area_latest AS (SELECT latest.*, d.state FROM latest JOIN districts d USING (district_id)),
+weights AS (
+  SELECT age_group, std_population / sum(std_population) OVER () AS weight, count(*) OVER () AS bands
+  FROM standard_population
+)
+"""
+_IN_YEARS = f"year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}"
+
+
+def _standardised_sql(events: str, population: str, keys: str) -> str:
+    """Direct standardisation of ``events`` and ``population`` relations per ``keys``."""
+    return f"""
+SELECT {keys}, CAST(sum(events) AS BIGINT) AS events, CAST(sum(population) AS BIGINT) AS population,
+       CASE WHEN count_if(population > 0) = max(bands)
+            THEN sum(weight * {_q.ratio('events', 'population')}) * 100000 END AS adj_rate
+FROM (
+  SELECT p.*, coalesce(e.events, 0) AS events, w.weight, w.bands
+  FROM ({population}) p LEFT JOIN ({events}) e USING ({keys}, age_group) JOIN weights w USING (age_group)
+)
+GROUP BY {keys}
+"""
+
+
+CRUDE_RATES_FROM_RECORDS_SQL = f"""{_BASE_SQL}
+SELECT p.state, p.year, p.cohort, CAST(coalesce(e.events, 0) AS BIGINT) AS events, p.population,
+       {_q.ratio('coalesce(e.events, 0)', 'p.population')} * 100000 AS crude_rate
+FROM (SELECT state, year, cohort, CAST(sum(coalesce(population, 0)) AS BIGINT) AS population FROM area_latest GROUP BY ALL) p
+LEFT JOIN (SELECT state, year, cohort, count(*) AS events FROM counted GROUP BY ALL) e USING (state, year, cohort)
+"""
+
+NATIONAL_RATE_FROM_RECORDS_SQL = f"""{_BASE_SQL}
+SELECT p.year, CAST(coalesce(e.events, 0) AS BIGINT) AS events, p.population,
+       {_q.ratio('coalesce(e.events, 0)', 'p.population')} * 100000 AS national_rate
+FROM (SELECT year, CAST(sum(coalesce(population, 0)) AS BIGINT) AS population FROM latest GROUP BY year) p
+LEFT JOIN (SELECT year, count(*) AS events FROM counted WHERE {_IN_YEARS} GROUP BY year) e USING (year)
+"""
+
+AGE_STANDARDISED_RATES_SQL = f"""{_BASE_SQL}
+SELECT state, year, events, population, {_q.ratio('events', 'population')} * 100000 AS crude_rate, adj_rate
+FROM ({_standardised_sql(
+    "SELECT state, year, age_group, count(*) AS events FROM counted WHERE age_group IS NOT NULL GROUP BY ALL",
+    "SELECT state, year, age_group, sum(coalesce(population, 0)) AS population FROM area_latest GROUP BY ALL",
+    "state, year",
+)})
+"""
+
+_GROUP_SQL = "CASE WHEN cohort IN ('vha_user', 'other_veteran') THEN 'veteran' WHEN cohort = 'non_veteran' THEN 'comparison' END"
+
+RATE_GAP_FROM_RECORDS_SQL = f"""{_BASE_SQL},
+g AS ({_standardised_sql(
+    f"SELECT year, sex, {_GROUP_SQL} AS grp, age_group, count(*) AS events FROM counted"
+    f" WHERE sex IN ('M', 'F') AND age_group IS NOT NULL AND {_IN_YEARS} AND {_GROUP_SQL} IS NOT NULL GROUP BY ALL",
+    f"SELECT year, sex, {_GROUP_SQL} AS grp, age_group, sum(coalesce(population, 0)) AS population FROM latest"
+    f" WHERE {_GROUP_SQL} IS NOT NULL GROUP BY ALL",
+    "year, sex, grp",
+)})
+SELECT year, sex, veteran_rate, comparison_rate, {_q.round_away('veteran_rate - comparison_rate')} AS gap
+FROM (SELECT DISTINCT year, sex FROM latest) ys
+LEFT JOIN (
+  SELECT year, sex, max(CASE WHEN grp = 'veteran' THEN adj_rate END) AS veteran_rate,
+         max(CASE WHEN grp = 'comparison' THEN adj_rate END) AS comparison_rate
+  FROM g GROUP BY year, sex
+) USING (year, sex)
+"""
+
+COHORT_GAP_FROM_RECORDS_SQL = f"""{_BASE_SQL}
+SELECT year, vha_rate, other_rate, {_q.round_away('other_rate - vha_rate')} AS access_gap
+FROM (
+  SELECT p.year,
+         {_q.ratio('coalesce(e.vha_events, 0)', 'p.vha_population')} * 100000 AS vha_rate,
+         {_q.ratio('coalesce(e.other_events, 0)', 'p.other_population')} * 100000 AS other_rate
+  FROM (SELECT year, sum(CASE WHEN cohort = 'vha_user' THEN coalesce(population, 0) ELSE 0 END) AS vha_population,
+               sum(CASE WHEN cohort = 'other_veteran' THEN coalesce(population, 0) ELSE 0 END) AS other_population
+        FROM latest GROUP BY year) p
+  LEFT JOIN (SELECT year, count_if(cohort = 'vha_user') AS vha_events, count_if(cohort = 'other_veteran') AS other_events
+             FROM counted WHERE {_IN_YEARS} GROUP BY year) e USING (year)
+)
+"""
+
+RELATIVE_EXCESS_GROWTH_SQL = f"""{_BASE_SQL},
+r AS (
+  SELECT p.year, p.sex,
+         {_q.ratio('coalesce(e.vet_events, 0)', 'p.vet_population')} * 100000 AS veteran_rate,
+         {_q.ratio('coalesce(e.cmp_events, 0)', 'p.cmp_population')} * 100000 AS comparison_rate
+  FROM (SELECT year, sex, sum(CASE WHEN {_GROUP_SQL} = 'veteran' THEN coalesce(population, 0) ELSE 0 END) AS vet_population,
+               sum(CASE WHEN {_GROUP_SQL} = 'comparison' THEN coalesce(population, 0) ELSE 0 END) AS cmp_population
+        FROM latest GROUP BY year, sex) p
+  LEFT JOIN (SELECT year, sex, count_if({_GROUP_SQL} = 'veteran') AS vet_events, count_if({_GROUP_SQL} = 'comparison') AS cmp_events
+             FROM counted WHERE sex IN ('M', 'F') AND cohort IS NOT NULL AND {_IN_YEARS} GROUP BY year, sex) e USING (year, sex)
+),
+x AS (SELECT *, {_q.ratio('veteran_rate', 'comparison_rate')} AS excess_ratio FROM r)
+SELECT year, sex, veteran_rate, comparison_rate, excess_ratio,
+       ({_q.ratio('excess_ratio', f"max(CASE WHEN year = {FIRST_YEAR} THEN excess_ratio END) OVER (PARTITION BY sex)")} - 1) * 100 AS growth_pct
+FROM x
+"""
+
+SUBGROUP_RATE_SHARE_GROWTH_SQL = f"""{_BASE_SQL},
+c AS (SELECT * FROM counted WHERE cohort IN ('vha_user', 'other_veteran') AND age_group IS NOT NULL AND {_IN_YEARS}),
+p AS (SELECT year, age_group, CAST(sum(coalesce(population, 0)) AS BIGINT) AS population FROM latest
+      WHERE cohort IN ('vha_user', 'other_veteran') GROUP BY ALL),
+j AS (
+  SELECT p.year, p.age_group, CAST(coalesce(e.events, 0) AS BIGINT) AS events, p.population,
+         {_q.ratio('coalesce(e.events, 0)', 'p.population')} * 100000 AS rate,
+         {_q.ratio('coalesce(e.events, 0)', 'y.year_events')} * 100 AS share_pct
+  FROM p
+  LEFT JOIN (SELECT year, age_group, count(*) AS events FROM c GROUP BY ALL) e USING (year, age_group)
+  LEFT JOIN (SELECT year, count(*) AS year_events FROM c GROUP BY year) y USING (year)
+)
+SELECT year, age_group, events, population, rate, share_pct,
+       ({_q.ratio('rate', f"max(CASE WHEN year = {FIRST_YEAR} THEN rate END) OVER (PARTITION BY age_group)")} - 1) * 100 AS growth_pct
+FROM j
+"""
+
+EVENTS_PER_DAY_SQL = f"""
+WITH s AS (SELECT * FROM ({STANDARDISED_RECORDS_SQL}) WHERE {_IN_YEARS}),
+g AS (
+  SELECT cohort AS cohort_group, year, count(*) AS events FROM s WHERE cohort IN ('vha_user', 'other_veteran', 'non_veteran') GROUP BY ALL
+  UNION ALL SELECT 'veteran', year, count(*) FROM s WHERE cohort IN ('vha_user', 'other_veteran') GROUP BY year
+  UNION ALL SELECT 'all', year, count(*) FROM s GROUP BY year
+)
+SELECT g.cohort_group, g.year, CAST(g.events AS BIGINT) AS events,
+       g.events / (CASE WHEN (g.year % 4 = 0 AND g.year % 100 <> 0) OR g.year % 400 = 0 THEN 366 ELSE 365 END) AS per_day,
+       CAST(g.events - p.events AS BIGINT) AS change_from_prior
+FROM g LEFT JOIN g p ON p.cohort_group = g.cohort_group AND p.year = g.year - 1
+"""
+
+ROLLING_POOLED_RATE_SQL = f"""{_BASE_SQL},
+py AS (SELECT state, year, sum(coalesce(population, 0)) AS population FROM area_latest GROUP BY ALL),
+ey AS (SELECT state, year, count(*) AS events FROM counted WHERE {_IN_YEARS} GROUP BY ALL)
+SELECT e.state, e.year AS end_year, CAST(sum(coalesce(ey.events, 0)) AS BIGINT) AS events, CAST(sum(py.population) AS BIGINT) AS population,
+       {_q.ratio('sum(coalesce(ey.events, 0))', 'sum(py.population)')} * 100000 AS pooled_rate
+FROM py e
+JOIN py ON py.state = e.state AND py.year BETWEEN e.year - 2 AND e.year
+LEFT JOIN ey ON ey.state = py.state AND ey.year = py.year
+WHERE e.year BETWEEN {FIRST_YEAR + 2} AND {LAST_YEAR}
+GROUP BY e.state, e.year HAVING count(*) = 3
+"""
+
+_DISTRICT_RATES_SQL = f"""{_BASE_SQL},
+dr AS (
+  SELECT d.state, d.district_id, d.district_name, CAST(coalesce(e.events, 0) AS BIGINT) AS events, p.population,
+         {_q.ratio('coalesce(e.events, 0)', 'p.population')} * 100000 AS crude_rate
+  FROM districts d
+  JOIN (SELECT district_id, CAST(sum(coalesce(population, 0)) AS BIGINT) AS population FROM latest
+        WHERE year BETWEEN {POOL_YEARS[0]} AND {POOL_YEARS[1]} GROUP BY district_id) p USING (district_id)
+  LEFT JOIN (SELECT district_id, count(*) AS events FROM std WHERE year BETWEEN {POOL_YEARS[0]} AND {POOL_YEARS[1]}
+             GROUP BY district_id) e USING (district_id)
+  WHERE p.population > 0
+)"""
+
+DISTRICT_RANK_WITHIN_STATE_SQL = f"""{_DISTRICT_RATES_SQL}
+SELECT state, CAST(rank AS INTEGER) AS rank, district_id, district_name, events, population, crude_rate
+FROM (SELECT *, row_number() OVER (PARTITION BY state ORDER BY crude_rate DESC NULLS LAST, district_id) AS rank FROM dr)
+WHERE rank <= {TOP_DISTRICTS}
+"""
+
+STANDARDISED_MORTALITY_RATIO_SQL = f"""{_BASE_SQL},
+p AS (SELECT state, year, age_group, sum(coalesce(population, 0)) AS population FROM area_latest
+      WHERE year BETWEEN {POOL_YEARS[0]} AND {POOL_YEARS[1]} GROUP BY ALL),
+e AS (SELECT state, year, age_group, count(*) AS events FROM counted
+      WHERE age_group IS NOT NULL AND year BETWEEN {POOL_YEARS[0]} AND {POOL_YEARS[1]} GROUP BY ALL),
+n AS (
+  SELECT p.year, p.age_group, coalesce({_q.ratio('coalesce(sum(e.events), 0)', 'sum(p.population)')}, 0) AS national_rate
+  FROM p LEFT JOIN e USING (state, year, age_group) GROUP BY p.year, p.age_group
+),
+x AS (SELECT p.state, sum(p.population * coalesce(n.national_rate, 0)) AS expected FROM p LEFT JOIN n USING (year, age_group) GROUP BY p.state)
+SELECT x.state, CAST(coalesce(o.observed, 0) AS BIGINT) AS observed, x.expected,
+       {_q.ratio('coalesce(o.observed, 0)', 'x.expected')} AS smr
+FROM x LEFT JOIN (SELECT state, sum(events) AS observed FROM e GROUP BY state) o USING (state)
+"""
+
+RATE_TREND_FORECAST_SQL = f"""
+WITH a AS ({AGE_STANDARDISED_RATES_SQL}),
+f AS (
+  SELECT state, count(*) AS points, regr_slope(adj_rate, year) AS s, regr_intercept(adj_rate, year) AS i
+  FROM a WHERE adj_rate IS NOT NULL GROUP BY state
+)
+SELECT state, points, CASE WHEN points >= {MIN_TREND_POINTS} THEN s END AS slope,
+       CASE WHEN points >= {MIN_TREND_POINTS} AND s IS NOT NULL THEN i END AS intercept,
+       {FORECAST_YEAR} AS forecast_year,
+       CASE WHEN points >= {MIN_TREND_POINTS} AND s IS NOT NULL THEN i + s * {FORECAST_YEAR} END AS forecast
+FROM f
+"""
+
+SMALL_CELL_SUPPRESSION_SQL = f"""{_BASE_SQL}
+SELECT state, year, sex, CASE WHEN n >= {SUPPRESSION_THRESHOLD} THEN n END AS published_events, n < {SUPPRESSION_THRESHOLD} AS suppressed
+FROM (SELECT state, year, sex, count(*) AS n FROM counted WHERE sex IN ('M', 'F') AND {_IN_YEARS} GROUP BY ALL)
+"""
+
+RECONCILE_RECORDS_WITH_PANEL_SQL = f"""{_BASE_SQL}
+SELECT p.workbook, p.row_no, p.year, p.state, p.deaths AS published_events,
+       CAST(coalesce(v.events, 0) AS BIGINT) AS record_events, p.deaths - coalesce(v.events, 0) AS diff
+FROM ({TYPED_AREA_PANEL_SQL}) p
+LEFT JOIN (SELECT state, year, count(*) AS events FROM counted WHERE cohort IN ('vha_user', 'other_veteran') GROUP BY ALL) v
+  ON v.state = p.state AND v.year = p.year
+WHERE p.state IS NOT NULL AND p.state <> 'Total'
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.calendar import SECONDS_PER_DAY, utc_month_index, utc_year
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.latest import latest_per_key
+from ratelens.plans import sql_cells as _q
 from ratelens.sources import storage
 from ratelens.sources.tables import Inputs
 
@@ -349,3 +350,102 @@ def registration_completeness(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_distinct_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct records per state code and event year over all versions."""
     return approx_distinct_frame(Inputs(spark, source_dir).death_records)
+
+
+# ------------------------------------------------------------ SQL statements
+# DuckDB statements over the input tables that state each job's result.
+
+CURRENT_RECORDS_SQL = f"""
+SELECT {', '.join(RECORD_COLUMNS)} FROM death_records
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY revision DESC) = 1
+"""
+
+STANDARDISED_RECORDS_SQL = f"""
+SELECT r.record_id, r.district_id, r.state_code, r.year, r.sex, r.age_years, b.age_group, r.cohort
+FROM (
+  SELECT record_id, district_id, upper(trim(residence_state)) AS state_code, {_q.utc_year('event_date')} AS year,
+         CASE WHEN upper(trim(sex)) IN ('M', 'F') THEN upper(trim(sex)) END AS sex,
+         CASE WHEN age BETWEEN 0 AND {MAX_AGE} AND age <> {UNKNOWN_AGE} THEN age END AS age_years, cohort
+  FROM ({CURRENT_RECORDS_SQL})
+) r
+LEFT JOIN standard_population b ON r.age_years >= b.age_lo AND (b.age_hi IS NULL OR r.age_years <= b.age_hi)
+"""
+
+LATEST_ESTIMATES_SQL = """
+SELECT district_id, year, sex, age_group, cohort,
+       arg_max(population, CASE WHEN population IS NOT NULL THEN vintage END) AS population,
+       max(CASE WHEN population IS NOT NULL THEN vintage END) AS vintage
+FROM population_estimates GROUP BY district_id, year, sex, age_group, cohort
+"""
+
+EVENT_COUNTS_BY_CELL_SQL = f"""
+SELECT district_id, year, sex, age_group, cohort, count(*) AS events
+FROM ({STANDARDISED_RECORDS_SQL})
+WHERE district_id IS NOT NULL AND sex IS NOT NULL AND age_group IS NOT NULL AND cohort IS NOT NULL
+  AND year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}
+GROUP BY ALL
+"""
+
+QUARANTINED_RECORDS_SQL = f"""
+WITH s AS ({STANDARDISED_RECORDS_SQL}),
+c AS (
+  SELECT s.record_id,
+    [CASE WHEN d.district_id IS NULL THEN 'no_district' END,
+     CASE WHEN a.abbrev IS NULL THEN 'no_state' END,
+     CASE WHEN d.district_id IS NOT NULL AND a.abbrev IS NOT NULL AND d.state <> a.state THEN 'state_mismatch' END,
+     CASE WHEN s.sex IS NULL THEN 'bad_sex' END,
+     CASE WHEN s.age_group IS NULL THEN 'bad_age' END,
+     CASE WHEN s.cohort IS NULL OR s.cohort NOT IN ({', '.join(repr(c) for c in COHORTS)}) THEN 'no_cohort' END,
+     CASE WHEN s.year NOT BETWEEN {FIRST_YEAR} AND {LAST_YEAR} THEN 'bad_year' END] AS checks
+  FROM s
+  LEFT JOIN districts d ON s.district_id = d.district_id
+  LEFT JOIN (SELECT DISTINCT ON (abbrev) abbrev, state FROM area_codes) a ON s.state_code = a.abbrev
+)
+SELECT record_id, list_filter(checks, lambda x: x IS NOT NULL) AS reasons FROM c
+WHERE len(list_filter(checks, lambda x: x IS NOT NULL)) > 0
+"""
+
+RECORD_QUALITY_PROFILE_SQL = f"""
+WITH r AS (SELECT * FROM death_records),
+v AS (SELECT record_id, count(*) AS n, count(DISTINCT revision) AS versions FROM r GROUP BY record_id)
+SELECT 'rows' AS check_name, count(*) AS value FROM r
+UNION ALL SELECT 'exact_repeat_rows', coalesce(sum(n - versions), 0) FROM v
+UNION ALL SELECT 'superseded_rows', coalesce(sum(versions - 1), 0) FROM v
+UNION ALL SELECT 'null_district', count_if(district_id IS NULL) FROM r
+UNION ALL SELECT 'unknown_district', count_if(district_id IS NOT NULL AND district_id NOT IN (SELECT district_id FROM districts WHERE district_id IS NOT NULL)) FROM r
+UNION ALL SELECT 'null_state', count_if(residence_state IS NULL) FROM r
+UNION ALL SELECT 'uncoded_state_text', count_if(residence_state IS NOT NULL AND NOT regexp_full_match(residence_state, '[A-Z]{{2}}')) FROM r
+UNION ALL SELECT 'sex_not_m_f', count_if(sex IS NULL OR sex NOT IN ('M', 'F')) FROM r
+UNION ALL SELECT 'age_unknown', count_if(age IS NULL OR age = {UNKNOWN_AGE}) FROM r
+UNION ALL SELECT 'null_cohort', count_if(cohort IS NULL) FROM r
+UNION ALL SELECT 'late_registrations', count_if(epoch(registered_at) - epoch(event_date) > {LATE_SECONDS}) FROM r
+"""
+
+_TIMELINE_SQL = f"""
+SELECT record_id, arg_max(event_date, revision) AS event_date, min(registered_at) AS first_registered,
+       {_q.utc_year('arg_max(event_date, revision)')} AS year
+FROM death_records GROUP BY record_id
+"""
+
+LATE_REGISTRATION_PROFILE_SQL = f"""
+SELECT year, count(*) AS events, count_if(lag_s > {LATE_SECONDS}) AS late_events,
+       count_if(lag_s > {LATE_SECONDS}) / count(*) AS late_share,
+       CAST(max(floor(lag_s / {SECONDS_PER_DAY})) AS BIGINT) AS max_lag_days
+FROM (SELECT year, epoch(first_registered) - epoch(event_date) AS lag_s FROM ({_TIMELINE_SQL}))
+WHERE year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}
+GROUP BY year
+"""
+
+REGISTRATION_COMPLETENESS_SQL = f"""
+WITH y AS (
+  SELECT year, list(epoch(first_registered)) AS registrations, count(*) AS records
+  FROM ({_TIMELINE_SQL}) WHERE year BETWEEN {FIRST_YEAR} AND {LAST_YEAR} GROUP BY year
+),
+g AS (SELECT year, registrations, records, unnest(range(0, 37)) AS m FROM y),
+c AS (
+  SELECT year, CAST(m AS INTEGER) AS months_after, records,
+         len(list_filter(registrations, lambda x: x < epoch(make_timestamptz(year + 1, 1, 1, 0, 0, 0, 'UTC') + to_months(CAST(m AS INTEGER))))) AS registered
+  FROM g
+)
+SELECT year, months_after, CAST(registered AS BIGINT) AS registered, registered / records AS share FROM c
+"""
