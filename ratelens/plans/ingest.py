@@ -24,7 +24,9 @@ from ratelens.functions.cells import (
 )
 from ratelens.plans import sql_cells as _q
 from ratelens.sources import storage
+from ratelens.sources.exports import read_export_lines
 from ratelens.sources.tables import Inputs
+from ratelens.sources.workbooks import name_cells, read_sheet_rows
 
 HEADER_ROWS = 3
 
@@ -57,6 +59,12 @@ ALLOWED_CATEGORIES = [
 MALE_TOKENS = ["men", "male"]
 FEMALE_TOKENS = ["women", "female"]
 
+# Sheets of an area workbook, and the cells of each by position.
+AREA_PANEL_SHEET = "Veteran Suicides by State"
+AREA_SEX_SHEET = "Veteran Suicides by Sex"
+AREA_PANEL_CELLS = ["year", "region", "state", "deaths", "population", "crude_rate"]
+AREA_SEX_CELLS = ["year", "region", "state", "sex", "deaths"]
+
 EXPORT_TEXT_CELLS = ["key_label", "deaths", "population", "crude_rate", "age_adjusted_rate", "ypll"]
 EXPORT_MEASURES = ["deaths", "population", "crude_rate", "age_adjusted_rate", "ypll"]
 
@@ -197,7 +205,48 @@ def area_by_sex_exports(rows: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- jobs
 
 
-def ingested_tables(inputs: Inputs) -> dict[str, DataFrame]:
+class FileSources:
+    """The four raw inputs read from published files instead of tables.
+
+    ``cohort_workbooks`` hold the three national cohort sheets,
+    ``area_workbooks`` the area-by-year and area-by-year-by-sex sheets, and
+    ``export_files`` the CSV exports.  Each attribute has the shape of the
+    corresponding input table, so every job runs unchanged on files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        cohort_workbooks: list[str],
+        area_workbooks: list[str],
+        export_files: list[str],
+    ):
+        self.spark = spark
+        self.cohort_workbooks = cohort_workbooks
+        self.area_workbooks = area_workbooks
+        self.export_files = export_files
+
+    @property
+    def cohort_sheet_rows(self) -> DataFrame:
+        rows = read_sheet_rows(self.spark, self.cohort_workbooks, list(COHORT_SHEET_TABLES))
+        return name_cells(rows, ["year", *COHORT_MEASURES])
+
+    @property
+    def area_panel_rows(self) -> DataFrame:
+        rows = read_sheet_rows(self.spark, self.area_workbooks, [AREA_PANEL_SHEET])
+        return name_cells(rows, AREA_PANEL_CELLS, keep_sheet=False)
+
+    @property
+    def area_sex_rows(self) -> DataFrame:
+        rows = read_sheet_rows(self.spark, self.area_workbooks, [AREA_SEX_SHEET])
+        return name_cells(rows, AREA_SEX_CELLS, keep_sheet=False)
+
+    @property
+    def export_rows(self) -> DataFrame:
+        return read_export_lines(self.spark, self.export_files)
+
+
+def ingested_tables(inputs: Inputs | FileSources) -> dict[str, DataFrame]:
     """The eight typed tables, by table name, as lazy DataFrames."""
     cohort = typed_cohort_sheets(inputs.cohort_sheet_rows)
     exports = inputs.export_rows
@@ -268,6 +317,22 @@ def classify_export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return classified_exports(Inputs(spark, source_dir).export_rows)
 
 
+def load_files(
+    spark: SparkSession,
+    warehouse: str,
+    cohort_workbooks: list[str],
+    area_workbooks: list[str],
+    export_files: list[str],
+) -> DataFrame:
+    """Ingest published workbooks and CSV exports into the eight typed tables.
+
+    Returns ``(table_name, row_count)`` per written table; each table is
+    replaced as a whole new version under ``warehouse``.
+    """
+    sources = FileSources(spark, cohort_workbooks, area_workbooks, export_files)
+    return storage.write_tables(spark, warehouse, ingested_tables(sources))
+
+
 def load_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every ingestion job; report ``(table_name, row_count)`` per written table.
 

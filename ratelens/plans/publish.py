@@ -12,8 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.plans.areas import male_female_rows
-from ratelens.plans.compare import cohort_gap_frame, rate_gap_frame, sex_ratio_frame
-from ratelens.plans.ingest import typed_area_panel, typed_area_sex_panel
+from ratelens.plans.areas import AREA_SEX_PANEL_SQL
+from ratelens.plans.compare import (
+    COHORT_GAP_CRUDE_SQL,
+    COHORT_GAP_SQL,
+    RATE_GAP_CRUDE_SQL,
+    RATE_GAP_SQL,
+    SEX_RATIO_CRUDE_SQL,
+    SEX_RATIO_SQL,
+    cohort_gap_frame,
+    rate_gap_frame,
+    sex_ratio_frame,
+)
+from ratelens.plans.ingest import TYPED_AREA_PANEL_SQL, typed_area_panel, typed_area_sex_panel
 from ratelens.sources import storage
 from ratelens.sources.tables import Inputs
 
@@ -50,3 +61,27 @@ def refresh_dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute and write the five dashboard data sets; report their sizes."""
     root = storage.warehouse_dir(spark, source_dir)
     return storage.write_tables(spark, root, dashboard_tables(Inputs(spark, source_dir)))
+
+
+# ------------------------------------------------------------ SQL statements
+# DuckDB statements over the input tables that state each job's result.
+
+
+def _sizes_sql(tables: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in tables.items()
+    )
+
+
+MART_SIZES_SQL = _sizes_sql(
+    {"mart_rate_gap": RATE_GAP_CRUDE_SQL, "mart_sex_ratio": SEX_RATIO_CRUDE_SQL, "mart_cohort_gap": COHORT_GAP_CRUDE_SQL}
+)
+DASHBOARD_SIZES_SQL = _sizes_sql(
+    {
+        "dash_rate_gap": RATE_GAP_SQL,
+        "dash_sex_ratio": SEX_RATIO_SQL,
+        "dash_cohort_gap": COHORT_GAP_SQL,
+        "dash_area_panel": TYPED_AREA_PANEL_SQL,
+        "dash_area_sex_panel": AREA_SEX_PANEL_SQL,
+    }
+)
