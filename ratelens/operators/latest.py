@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    df: DataFrame, keys: list[str], version: str, only_when: Column | None = None
+    df: DataFrame,
+    keys: list[str],
+    version: str,
+    only_when: Column | None = None,
+    combine_before_shuffle: bool = False,
 ) -> DataFrame:
     """One row per ``keys``: the other columns of the row with the largest ``version``.
 
     With ``only_when``, only rows meeting it compete; a key with no such row
     keeps its keys and gets NULL in the other columns.  Rows tied on the
-    largest version must be copies.  This is one hash-partitioned aggregate
-    with map-side partial aggregation, and idempotent: applying it to its own
-    output, or to that output plus rows already seen, changes nothing.
+    largest version must be copies.  The result is idempotent: applying it
+    to its own output, or to that output plus rows already seen, changes
+    nothing.
+
+    Versioned keys are nearly unique (a few revisions per record), so a
+    map-side partial aggregate would shrink almost nothing and only add a
+    sort before the shuffle.  By default rows are therefore hash-partitioned
+    on the keys first and aggregated once, after the single shuffle.  Set
+    ``combine_before_shuffle`` when most keys repeat many times.
     """
     values = [c for c in df.columns if c not in keys]
     order = F.col(version) if only_when is None else F.when(only_when, F.col(version))
     picked = F.max_by(F.struct(*values), order).alias("_latest")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    source = df if combine_before_shuffle else df.repartition(*keys)
+    return source.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
