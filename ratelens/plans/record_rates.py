@@ -147,15 +147,16 @@ def rate_gap_records_frame(r: RecordRates) -> DataFrame:
     keys = ["year", "sex", "group"]
     cells = r.counted().filter(F.col("sex").isin(*SEXES) & F.col("age_group").isNotNull())
     events = _events(cells.withColumn("group", _cohort_group(F.col("cohort"))), [*keys, "age_group"], F.col("group").isNotNull())
+    # Rows of other cohorts stay (group NULL) so that every year and sex of
+    # the estimates gets a row from one pass over them.
     estimates = r.estimates.withColumn("group", _cohort_group(F.col("cohort")))
-    population = _population(estimates, [*keys, "age_group"], F.col("group").isNotNull())
+    population = _population(estimates, [*keys, "age_group"])
     std = standardised_rates(events, population, r.weights(), keys)
     per_sex = std.groupBy("year", "sex").agg(
         F.max(F.when(F.col("group") == "veteran", F.col("adj_rate"))).alias("veteran_rate"),
         F.max(F.when(F.col("group") == "comparison", F.col("adj_rate"))).alias("comparison_rate"),
     )
-    present = r.estimates.select("year", "sex").distinct()
-    return present.join(per_sex, ["year", "sex"], "left").withColumn(
+    return per_sex.withColumn(
         "gap", round_half_away(F.col("veteran_rate") - F.col("comparison_rate"), 2)
     )
 
@@ -204,12 +205,14 @@ def subgroup_frame(r: RecordRates, base_year: int = FIRST_YEAR) -> DataFrame:
     keys = ["year", "age_group"]
     veteran = F.col("cohort").isin(*VETERAN_COHORTS)
     counted = r.counted().filter(veteran & F.col("age_group").isNotNull())
-    events = _events(counted, keys)
-    per_year = _events(counted, ["year"]).withColumnRenamed("events", "year_events")
+    # Every counted record falls in one (year, age group) row, so the year's
+    # total is a window sum over those rows.
+    events = _events(counted, keys).withColumn("year_events", F.sum("events").over(Window.partitionBy("year")))
     population = _population(r.estimates, keys, veteran)
+    year_events = F.max("year_events").over(Window.partitionBy("year"))
     rows = (
         population.join(events, keys, "left")
-        .join(per_year, "year", "left")
+        .withColumn("year_events", year_events)
         .withColumn("events", F.coalesce(F.col("events"), F.lit(0)).cast("bigint"))
         .withColumn("rate", rate(F.col("events"), F.col("population")))
         .withColumn("share_pct", safe_ratio(F.col("events"), F.col("year_events")) * F.lit(100.0))
@@ -298,30 +301,36 @@ def rate_quantiles_frame(r: RecordRates, years: tuple[int, int] = POOL_YEARS, ac
 
 
 def smr_frame(r: RecordRates, years: tuple[int, int] = POOL_YEARS) -> DataFrame:
+    """Observed over expected events per area, expected at national age-specific rates.
+
+    Population and events per area, year and age group are fully outer
+    joined once; national rates are window sums over year and age group of
+    that small frame, so records and estimates are each aggregated once.
+    """
     keys = ["state", "year", "age_group"]
     population = _population(r.area_estimates().filter(F.col("year").between(*years)), keys)
     events = _events(r.counted(years), keys, F.col("age_group").isNotNull())
-    national = (
-        population.groupBy("year", "age_group")
-        .agg(F.sum("population").alias("_pop"))
-        .join(events.groupBy("year", "age_group").agg(F.sum("events").alias("_events")), ["year", "age_group"], "left")
-        .select("year", "age_group", F.coalesce(rate(F.coalesce(F.col("_events"), F.lit(0)), F.col("_pop"), 1.0), F.lit(0.0)).alias("national_rate"))
+    cells = population.join(events, keys, "full")
+    national_window = Window.partitionBy("year", "age_group")
+    national = F.coalesce(
+        safe_ratio(F.sum(F.coalesce(F.col("events"), F.lit(0))).over(national_window), F.sum("population").over(national_window)),
+        F.lit(0.0),
     )
-    expected = (
-        population.join(national, ["year", "age_group"], "left")
+    per_area = (
+        cells.withColumn("national_rate", national)
         .groupBy("state")
-        .agg(F.sum(F.col("population") * F.coalesce(F.col("national_rate"), F.lit(0.0))).alias("expected"))
-    )
-    observed = events.groupBy("state").agg(F.sum("events").alias("observed"))
-    return (
-        expected.join(observed, "state", "left")
-        .select(
-            "state",
-            F.coalesce(F.col("observed"), F.lit(0)).cast("bigint").alias("observed"),
-            "expected",
+        .agg(
+            F.sum(F.coalesce(F.col("events"), F.lit(0))).cast("bigint").alias("observed"),
+            F.sum(F.col("population") * F.col("national_rate")).alias("expected"),
+            F.count("population").alias("_estimate_cells"),
         )
-        .withColumn("smr", safe_ratio(F.col("observed"), F.col("expected")))
+        .filter(F.col("_estimate_cells") > 0)
     )
+    return per_area.select(
+        "state",
+        "observed",
+        F.coalesce(F.col("expected"), F.lit(0.0)).alias("expected"),
+    ).withColumn("smr", safe_ratio(F.col("observed"), F.col("expected")))
 
 
 def trend_forecast_frame(age_standardised: DataFrame, forecast_year: int = FORECAST_YEAR) -> DataFrame:

@@ -247,9 +247,9 @@ def registration_completeness_frame(records: DataFrame, months: int = 36) -> Dat
     """Share of each event year's records registered by each month after year end.
 
     Each record is counted once, in the first cutoff (months after year end)
-    that it is registered before; a running sum per year over the 37 cutoffs
-    then gives the count at every cutoff.  Records are never repeated per
-    cutoff.
+    that it is registered before; per year, the counts of the at most 38
+    cutoff buckets are summed up to every cutoff.  Records are never
+    repeated per cutoff, and the records are aggregated in one pass.
     """
     t = record_timeline(records).withColumn("year", utc_year(F.col("event_date")))
     t = t.filter(F.col("year").between(FIRST_YEAR, LAST_YEAR))
@@ -258,15 +258,22 @@ def registration_completeness_frame(records: DataFrame, months: int = 36) -> Dat
     month_index = utc_month_index(F.col("first_registered")) - (F.col("year") + F.lit(1)) * F.lit(12)
     # Registrations after the last cutoff share one bucket that is never counted.
     first_k = F.least(F.greatest(month_index + F.lit(1), F.lit(0)), F.lit(months + 1))
-    per_month = t.groupBy("year", first_k.alias("months_after")).agg(F.count(F.lit(1)).alias("n"))
-    per_year = per_month.groupBy("year").agg(F.sum("n").alias("records"))
-    grid = per_year.select("year", "records", F.explode(F.sequence(F.lit(0), F.lit(months))).alias("months_after"))
-    running = Window.partitionBy("year").orderBy("months_after").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    registered = F.sum(F.coalesce(F.col("n"), F.lit(0))).over(running)
-    return (
-        grid.join(per_month, ["year", "months_after"], "left")
-        .select("year", F.col("months_after").cast("int"), "records", registered.cast("bigint").alias("registered"))
-        .select("year", "months_after", "registered", (F.col("registered") / F.col("records")).alias("share"))
+    per_month = t.groupBy("year", first_k.alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    # At most months + 2 entries per year, so the per-year list is bounded.
+    per_year = per_month.groupBy("year").agg(
+        F.sum("n").alias("records"), F.collect_list(F.struct("k", "n")).alias("by_k")
+    )
+    grid = per_year.select("year", "records", "by_k", F.explode(F.sequence(F.lit(0), F.lit(months))).alias("months_after"))
+    registered = F.aggregate(
+        F.col("by_k"),
+        F.lit(0).cast("bigint"),
+        lambda acc, e: acc + F.when(e["k"] <= F.col("months_after"), e["n"]).otherwise(F.lit(0)),
+    )
+    return grid.select(
+        "year",
+        F.col("months_after").cast("int"),
+        registered.alias("registered"),
+        (registered / F.col("records")).alias("share"),
     )
 
 
