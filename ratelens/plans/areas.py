@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelens.functions.arithmetic import rate, round_half_even
+from ratelens.functions.arithmetic import rate, round_half_even, safe_ratio
 from ratelens.functions.labels import series_name
 from ratelens.operators.aggregate import sum_or_zero
 from ratelens.operators.joins import attach_code, bounded_broadcast, members_of
@@ -229,9 +229,33 @@ def published_rate_consistency_frame(panel: DataFrame, tolerance: float = RATE_T
     )
 
 
+def area_sex_ratio_frame(sex_panel: DataFrame) -> DataFrame:
+    """Female over male event counts per workbook, area and year.
+
+    Sums over the exactly labelled ``Male`` and ``Female`` rows; a sex whose
+    every count is suppressed has a NULL sum, and the ratio is then NULL.
+    """
+    rows = male_female_rows(sex_panel).filter(F.col("state").isNotNull())
+    male, female = F.col("sex") == "Male", F.col("sex") == "Female"
+    return (
+        rows.groupBy("workbook", "state", "year")
+        .agg(
+            F.sum(F.when(male, F.col("deaths"))).alias("male_events"),
+            F.sum(F.when(female, F.col("deaths"))).alias("female_events"),
+            F.count_if(F.col("deaths").isNull()).alias("suppressed_rows"),
+        )
+        .withColumn("female_to_male", safe_ratio(F.col("female_events"), F.col("male_events")))
+    )
+
+
 # ----------------------------------------------------------------- jobs
 
 
+def area_sex_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Female over male event counts per workbook, area and year."""
+    return area_sex_ratio_frame(typed_area_sex_panel(Inputs(spark, source_dir).area_sex_rows))
+
+
 def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_area_panel(Inputs(spark, source_dir).area_panel_rows)
 
@@ -423,3 +447,15 @@ FROM (
 )
 WHERE abs(recomputed_rate - crude_rate) > {RATE_TOLERANCE}
 """
+
+AREA_SEX_RATIO_SQL = f"""
+SELECT workbook, state, year, male_events, female_events, suppressed_rows,
+       {_q.ratio('female_events', 'male_events')} AS female_to_male
+FROM (
+  SELECT workbook, state, year,
+         sum(CASE WHEN sex = 'Male' THEN deaths END) AS male_events,
+         sum(CASE WHEN sex = 'Female' THEN deaths END) AS female_events,
+         count_if(deaths IS NULL) AS suppressed_rows
+  FROM ({AREA_SEX_PANEL_SQL}) WHERE state IS NOT NULL GROUP BY workbook, state, year
+)
+"""

@@ -376,9 +376,43 @@ def reconcile_frame(r: RecordRates, panel: DataFrame) -> DataFrame:
     ).withColumn("diff", F.col("published_events") - F.col("record_events"))
 
 
+def published_vs_records_frame(r: RecordRates, panel: DataFrame) -> DataFrame:
+    """Published area crude rates beside veteran crude rates from records.
+
+    The record side is the in-care and other veteran cohorts of the area's
+    districts: current records over the latest estimates, per area and
+    year.  Panel rows without state or with the Total label drop out.
+    """
+    keys = ["state", "year"]
+    veteran = F.col("cohort").isin(*VETERAN_COHORTS)
+    population = _population(r.area_estimates(), keys, veteran)
+    events = _events(r.counted(None), keys, veteran)
+    from_records = _with_rate(population, events, keys, "records_rate").select(
+        *keys, F.col("events").alias("record_events"), F.col("population").alias("record_population"), "records_rate"
+    )
+    rows = panel.filter(F.col("state").isNotNull() & (F.col("state") != F.lit("Total")))
+    return rows.join(from_records, keys, "left").select(
+        "workbook",
+        "row_no",
+        "year",
+        "state",
+        F.col("crude_rate").alias("published_rate"),
+        "record_events",
+        "record_population",
+        "records_rate",
+        (F.col("crude_rate") - F.col("records_rate")).alias("rate_diff"),
+    )
+
+
 # ----------------------------------------------------------------- jobs
 
 
+def published_vs_records_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published area crude rates beside veteran rates computed from records."""
+    inputs = Inputs(spark, source_dir)
+    return published_vs_records_frame(RecordRates(inputs), typed_area_panel(inputs.area_panel_rows))
+
+
 def _rates(spark: SparkSession, source_dir: str) -> RecordRates:
     return RecordRates(Inputs(spark, source_dir))
 
@@ -667,3 +701,18 @@ LEFT JOIN (SELECT state, year, count(*) AS events FROM counted WHERE cohort IN (
   ON v.state = p.state AND v.year = p.year
 WHERE p.state IS NOT NULL AND p.state <> 'Total'
 """
+
+PUBLISHED_VS_RECORDS_RATES_SQL = f"""{_BASE_SQL},
+v AS (
+  SELECT p.state, p.year, CAST(coalesce(e.events, 0) AS BIGINT) AS record_events, p.population AS record_population,
+         {_q.ratio('coalesce(e.events, 0)', 'p.population')} * 100000 AS records_rate
+  FROM (SELECT state, year, CAST(sum(coalesce(population, 0)) AS BIGINT) AS population FROM area_latest
+        WHERE cohort IN ('vha_user', 'other_veteran') GROUP BY ALL) p
+  LEFT JOIN (SELECT state, year, count(*) AS events FROM counted WHERE cohort IN ('vha_user', 'other_veteran') GROUP BY ALL) e
+  USING (state, year)
+)
+SELECT a.workbook, a.row_no, a.year, a.state, a.crude_rate AS published_rate, v.record_events, v.record_population,
+       v.records_rate, a.crude_rate - v.records_rate AS rate_diff
+FROM ({TYPED_AREA_PANEL_SQL}) a LEFT JOIN v ON v.state = a.state AND v.year = a.year
+WHERE a.state IS NOT NULL AND a.state <> 'Total'
+"""

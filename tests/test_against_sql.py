@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from ratelens.plans import areas, audits, compare, ingest, publish, record_rates, records, trends
+from ratelens.plans import areas, audits, categories, compare, ingest, publish, record_rates, records, trends
 from ratelens.streaming import records as record_stream
 from ratelens.streaming import sheets as sheet_stream
 from tests.frames import assert_same_rows, duckdb_over
@@ -97,6 +97,12 @@ CASES = {
     ),
     "publish_marts": (publish.publish_marts, publish.MART_SIZES_SQL),
     "refresh_dashboard_data": (publish.refresh_dashboard_data, publish.DASHBOARD_SIZES_SQL),
+    "category_rate_shares": (categories.category_rate_shares, categories.CATEGORY_RATE_SHARES_SQL),
+    "area_sex_ratio": (areas.area_sex_ratio, areas.AREA_SEX_RATIO_SQL),
+    "published_vs_records_rates": (
+        record_rates.published_vs_records_rates,
+        record_rates.PUBLISHED_VS_RECORDS_RATES_SQL,
+    ),
 }
 
 
