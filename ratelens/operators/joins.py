@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, fits: bool | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left
-    unmarked, so Spark plans a shuffle join (and AQE may still broadcast it
-    at runtime if it turns out small after filtering).
+    The check reads at most ``max_rows + 1`` rows; pass ``fits`` when the
+    bound is already known.  A larger side is left unmarked, so Spark plans
+    a shuffle join (and AQE may still broadcast it at runtime if it turns
+    out small after filtering).
     """
-    fits = df.limit(max_rows + 1).count() <= max_rows
+    if fits is None:
+        fits = has_at_most(df, max_rows)
     return F.broadcast(df) if fits else df
 
 

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from ratelens.functions.arithmetic import rate, relative_change_pct, round_half_away, safe_ratio
 from ratelens.functions.calendar import days_in_year
 from ratelens.operators.aggregate import sum_or_zero
-from ratelens.operators.joins import bounded_broadcast
+from ratelens.operators.joins import bounded_broadcast, has_at_most
 from ratelens.plans.ingest import typed_area_panel
 from ratelens.plans.records import (
     COHORTS,
+    MAX_BANDS,
     FIRST_YEAR,
     LAST_YEAR,
     SEXES,
@@ -49,7 +50,8 @@ class RecordRates:
 
     def __init__(self, inputs: Inputs):
         self.inputs = inputs
-        self.cells = event_cells(standardised_records(inputs))
+        self.bands_fit = has_at_most(inputs.standard_population, MAX_BANDS)
+        self.cells = event_cells(standardised_records(inputs, self.bands_fit))
         self.estimates = latest_estimates_frame(inputs.population_estimates)
         self.areas = district_areas(inputs.districts)
 
@@ -67,9 +69,8 @@ class RecordRates:
         std = self.inputs.standard_population.select("age_group", "std_population")
         total = std.select(F.sum("std_population")).scalar()
         bands = std.select(F.count(F.lit(1))).scalar()
-        return bounded_broadcast(
-            std.select("age_group", (F.col("std_population") / total).alias("weight"), bands.alias("bands")), 10_000
-        )
+        weights = std.select("age_group", (F.col("std_population") / total).alias("weight"), bands.alias("bands"))
+        return bounded_broadcast(weights, fits=self.bands_fit)
 
 
 def standardised_rates(events_g: DataFrame, population_g: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,11 +12,12 @@ costs one partial row per task instead of a skewed shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.calendar import SECONDS_PER_DAY, utc_month_index, utc_year
-from ratelens.operators.joins import bounded_broadcast
+from ratelens.operators.joins import bounded_broadcast, has_at_most
 from ratelens.operators.latest import latest_per_key
 from ratelens.plans import sql_cells as _q
 from ratelens.sources import storage
@@ -94,8 +95,17 @@ def clean_code(text: Column) -> Column:
     return F.upper(F.trim(text))
 
 
-def standardised_frame(current: DataFrame, standard_population: DataFrame) -> DataFrame:
-    """Current records with coded sex, age group, state code and event year."""
+# Standard populations beyond this many age bands are not broadcast.
+MAX_BANDS = 1000
+
+
+def standardised_frame(current: DataFrame, standard_population: DataFrame, bands_fit: bool | None = None) -> DataFrame:
+    """Current records with coded sex, age group, state code and event year.
+
+    The age-band lookup has at most 121 rows per band, so it is broadcast
+    when the standard population has at most ``MAX_BANDS`` bands
+    (``bands_fit`` passes that check's result when already known).
+    """
     sex = clean_code(F.col("sex"))
     rows = current.select(
         "record_id",
@@ -106,15 +116,17 @@ def standardised_frame(current: DataFrame, standard_population: DataFrame) -> Da
         clean_age(F.col("age")).alias("age_years"),
         "cohort",
     )
-    bands = bounded_broadcast(age_band_lookup(standard_population), 100_000)
+    if bands_fit is None:
+        bands_fit = has_at_most(standard_population, MAX_BANDS)
+    bands = bounded_broadcast(age_band_lookup(standard_population), fits=bands_fit)
     return rows.join(bands, "age_years", "left").select(
         "record_id", "district_id", "state_code", "year", "sex", "age_years", "age_group", "cohort"
     )
 
 
-def standardised_records(inputs: Inputs) -> DataFrame:
+def standardised_records(inputs: Inputs, bands_fit: bool | None = None) -> DataFrame:
     current = current_records(inputs.death_records, STANDARDISE_COLUMNS)
-    return standardised_frame(current, inputs.standard_population)
+    return standardised_frame(current, inputs.standard_population, bands_fit)
 
 
 def event_cells(standardised: DataFrame) -> DataFrame:
@@ -314,8 +326,16 @@ def quarantine_invalid_records(spark: SparkSession, source_dir: str) -> DataFram
     inputs = Inputs(spark, source_dir)
     root = storage.warehouse_dir(spark, source_dir)
     checked = validated_frame(standardised_records(inputs), inputs.districts, inputs.area_codes)
-    storage.replace_table(checked.filter(F.size("reasons") == 0).drop("reasons"), root, "clean_records")
-    storage.replace_table(checked.filter(F.size("reasons") > 0).select("record_id", "reasons"), root, "quarantined_records")
+    # Both tables come from one validation pass; the persisted rows are
+    # recomputed from lineage if an executor holding them is lost.
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        storage.replace_table(checked.filter(F.size("reasons") == 0).drop("reasons"), root, "clean_records")
+        storage.replace_table(
+            checked.filter(F.size("reasons") > 0).select("record_id", "reasons"), root, "quarantined_records"
+        )
+    finally:
+        checked.unpersist()
     return storage.read_table(spark, root, "quarantined_records")
 
 

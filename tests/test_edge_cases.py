@@ -67,7 +67,8 @@ def cohort_dir(tmp_path_factory):
         _cohort_row("Other Veteran", 4, "2001", "2000000", "8.0"),
         _cohort_row("Other Veteran", 5, "2003", "2000000", "11.0"),
     ]
-    pd.DataFrame(veteran + in_care + other).to_parquet(os.path.join(folder, "cohort_sheet_rows.parquet"))
+    sheets = pd.DataFrame(veteran + in_care + other).astype({"row_no": "int32"})
+    sheets.to_parquet(os.path.join(folder, "cohort_sheet_rows.parquet"))
     men, women = "reports-yearly-men-export-1.csv", "reports-yearly-women-export-2.csv"
     exports = [
         _export(men, 2, "2001", "18.0"),
@@ -77,7 +78,7 @@ def cohort_dir(tmp_path_factory):
         _export(women, 3, "2002", "0.0"),
         _export(women, 4, "Total", "2.0"),
     ]
-    pd.DataFrame(exports).to_parquet(os.path.join(folder, "export_rows.parquet"))
+    pd.DataFrame(exports).astype({"line_no": "int32"}).to_parquet(os.path.join(folder, "export_rows.parquet"))
     return folder
 
 
@@ -138,7 +139,7 @@ def area_dir(tmp_path_factory):
     head = [("Events by area", None, None, None, None, None), (None,) * 6, ("Year", "Region", "State", "Events", "Population", "Crude Rate")]
     rows = head + AREA_ROWS + [("Note: <10 means fewer than ten events", None, None, None, None, None)]
     frame = pd.DataFrame(rows, columns=["year", "region", "state", "deaths", "population", "crude_rate"])
-    frame.insert(0, "row_no", range(1, len(frame) + 1))
+    frame.insert(0, "row_no", pd.Series(range(1, len(frame) + 1), dtype="int32"))
     frame.insert(0, "workbook", "area-book.xlsx")
     frame.to_parquet(os.path.join(folder, "area_panel_rows.parquet"))
     codes = pd.DataFrame({"state": ["Alaska", "Texas", "Vermont", "Ohio"], "abbrev": ["AK", "TX", "VT", "OH"]})
