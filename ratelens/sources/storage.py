@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "ratelens.warehouse.dir"
+# Version of the table and checkpoint layout; a new layout starts in a new
+# folder instead of meeting tables or stream progress it cannot read.
+LAYOUT_VERSION = "layout-1"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -67,7 +70,7 @@ def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         root = f"{shared_dir(spark).rstrip('/')}/ratelens-warehouse"
-    return f"{root.rstrip('/')}/{_source_key(source_dir)}"
+    return f"{root.rstrip('/')}/{LAYOUT_VERSION}/{_source_key(source_dir)}"
 
 
 def _fs(spark: SparkSession, path: str):
