@@ -17,6 +17,7 @@ from ratelens.functions.cells import (
     decimal_value,
     empty_to_null,
     is_known_missing,
+    strict_decimal,
     trimmed,
     whole_value,
     whole_year_value,
@@ -42,6 +43,7 @@ __all__ = [
     "series_name",
     "signed_one_decimal",
     "status",
+    "strict_decimal",
     "trimmed",
     "utc_date",
     "utc_month_index",

@@ -101,3 +101,14 @@ def is_known_missing(c: Column | str) -> Column:
         | is_plain_decimal(t)
         | t.isin(*MISSING_MARKERS)
     )
+
+
+def strict_decimal(c: Column | str, what: str = "cell") -> Column:
+    """Trimmed plain decimal number as a double; any other non-NULL text fails the job.
+
+    For inputs that must be clean, where a silent NULL would hide an error.
+    """
+    t = trimmed(c)
+    return F.when(t.isNull(), F.lit(None).cast("double")).when(
+        is_plain_decimal(t), t.try_cast("double")
+    ).otherwise(F.raise_error(F.concat(F.lit(f"not a number in {what}: "), t)))

@@ -126,3 +126,17 @@ def write_tables(
     """Replace several tables, then report ``(table_name, row_count)`` per table."""
     counts = [(name, replace_table(df, root, name)) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def register_views(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """Expose the current version of each table as a temporary view of the same name.
+
+    Returns the names registered; tables never written are skipped.
+    """
+    registered = []
+    for name in names:
+        table = read_table(spark, root, name)
+        if table is not None:
+            table.createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
