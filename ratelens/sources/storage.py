@@ -15,6 +15,7 @@ table is either wholly old or wholly new.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 import os
 import tempfile
 import time
@@ -121,10 +122,17 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
 
 
 def write_tables(
-    spark: SparkSession, root: str, tables: dict[str, DataFrame]
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], parallel: int = 4
 ) -> DataFrame:
-    """Replace several tables, then report ``(table_name, row_count)`` per table."""
-    counts = [(name, replace_table(df, root, name)) for name, df in tables.items()]
+    """Replace several tables, then report ``(table_name, row_count)`` per table.
+
+    The writes are independent Spark jobs submitted from up to ``parallel``
+    threads, so small tables do not leave the cluster idle while each
+    waits its turn.  Every table is committed on its own, all-or-nothing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(replace_table, df, root, name) for name, df in tables.items()}
+        counts = [(name, future.result()) for name, future in futures.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
