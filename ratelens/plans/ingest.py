@@ -274,8 +274,7 @@ def ingest_cohort_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
     root = storage.warehouse_dir(spark, source_dir)
     tables = ingested_tables(Inputs(spark, source_dir))
     names = list(COHORT_SHEET_TABLES.values())
-    for name in names:
-        storage.replace_table(tables[name], root, name)
+    storage.write_tables(spark, root, {name: tables[name] for name in names})
     result = None
     for name in names:
         part = storage.read_table(spark, root, name)
