@@ -62,8 +62,14 @@ def test_record_stream_resumes_and_ignores_replays(spark, data_root, scratch):
     _split_into_files(arrival.slice(half), folder, 2, start=3)
     pq.write_table(arrival.slice(0, 100), os.path.join(folder, "part-replay.parquet"))
     result = record_stream.stream_death_records(spark, scratch)
-    expected = records.current_records(spark.read.parquet(path))
-    assert normalised(result.collect()) == normalised(expected.collect())
+    expected = normalised(records.current_records(spark.read.parquet(path)).collect())
+    assert normalised(result.collect()) == expected
+    # Folding the change sets into a snapshot keeps the same current records,
+    # and a later run with nothing new changes nothing.
+    root = storage.warehouse_dir(spark, scratch)
+    record_stream.compact(spark, root)
+    assert normalised(record_stream.read_current(spark, root).collect()) == expected
+    assert normalised(record_stream.stream_death_records(spark, scratch).collect()) == expected
 
 
 def test_sheet_stream_appends_each_workbook_once(spark, data_root, scratch):
