@@ -199,7 +199,9 @@ def relative_excess_frame(r: RecordRates, base_year: int = FIRST_YEAR) -> DataFr
     )
     joined = joined.withColumn("excess_ratio", safe_ratio(F.col("veteran_rate"), F.col("comparison_rate")))
     base = F.max(F.when(F.col("year") == F.lit(base_year), F.col("excess_ratio"))).over(Window.partitionBy("sex"))
-    return joined.withColumn("growth_pct", relative_change_pct(F.col("excess_ratio"), base))
+    # Growth is undefined when either ratio is zero, not only the base.
+    current = F.nullif(F.col("excess_ratio"), F.lit(0.0))
+    return joined.withColumn("growth_pct", relative_change_pct(current, base))
 
 
 def subgroup_frame(r: RecordRates, base_year: int = FIRST_YEAR) -> DataFrame:
@@ -597,7 +599,7 @@ r AS (
 ),
 x AS (SELECT *, {_q.ratio('veteran_rate', 'comparison_rate')} AS excess_ratio FROM r)
 SELECT year, sex, veteran_rate, comparison_rate, excess_ratio,
-       ({_q.ratio('excess_ratio', f"max(CASE WHEN year = {FIRST_YEAR} THEN excess_ratio END) OVER (PARTITION BY sex)")} - 1) * 100 AS growth_pct
+       ({_q.ratio('NULLIF(excess_ratio, 0)', f"max(CASE WHEN year = {FIRST_YEAR} THEN excess_ratio END) OVER (PARTITION BY sex)")} - 1) * 100 AS growth_pct
 FROM x
 """
 
