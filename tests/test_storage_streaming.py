@@ -6,7 +6,7 @@ import os
 import shutil
 
 import pyarrow as pa
-import pyarrow.compute  # registers pa.compute
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from ratelens.plans import records
@@ -79,7 +79,7 @@ def test_sheet_stream_appends_each_workbook_once(spark, data_root, scratch):
     books = sorted(set(rows.column("workbook").to_pylist()))
 
     def write_book(i: int, book: str) -> None:
-        mask = pa.compute.equal(rows.column("workbook"), book)
+        mask = pc.equal(rows.column("workbook"), book)
         pq.write_table(rows.filter(mask), os.path.join(folder, f"book-{i}.parquet"))
 
     write_book(0, books[0])
