@@ -29,6 +29,7 @@ from ratelens.plans.records import (
     district_areas,
     event_cells,
     latest_estimates_frame,
+    standardised_frame,
     standardised_records,
 )
 from ratelens.plans import sql_cells as _q
@@ -46,12 +47,21 @@ ROLLING_YEARS = 3
 
 
 class RecordRates:
-    """The two cell-level aggregates and the dimensions, for one source folder."""
+    """The two cell-level aggregates and the dimensions, for one source folder.
 
-    def __init__(self, inputs: Inputs):
+    ``current`` may pass the current-records table (for example the table
+    :func:`ratelens.plans.records.merge_death_records` maintains), so that
+    repeated analyses over a large record history skip the merge shuffle.
+    """
+
+    def __init__(self, inputs: Inputs, current: DataFrame | None = None):
         self.inputs = inputs
         self.bands_fit = has_at_most(inputs.standard_population, MAX_BANDS)
-        self.cells = event_cells(standardised_records(inputs, self.bands_fit))
+        if current is None:
+            standardised = standardised_records(inputs, self.bands_fit)
+        else:
+            standardised = standardised_frame(current, inputs.standard_population, self.bands_fit)
+        self.cells = event_cells(standardised)
         self.estimates = latest_estimates_frame(inputs.population_estimates)
         self.areas = district_areas(inputs.districts)
 

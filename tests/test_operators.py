@@ -95,3 +95,18 @@ def test_registered_views_read_current_versions(spark, scratch):
     storage.replace_table(spark.range(4), scratch, "numbers")
     assert storage.register_views(spark, scratch, ["numbers", "never_written"]) == ["numbers"]
     assert spark.sql("SELECT count(*) AS n FROM numbers").collect()[0].n == 4
+
+
+def test_record_rates_from_a_merged_table_match(spark, data_root):
+    import os
+
+    from ratelens.plans import record_rates, records
+    from ratelens.sources.tables import Inputs
+    from tests.frames import normalised
+
+    source = os.path.join(data_root, "odd")
+    inputs = Inputs(spark, source)
+    merged = records.current_records(inputs.death_records)
+    direct = record_rates.national_rate_records_frame(record_rates.RecordRates(inputs))
+    reused = record_rates.national_rate_records_frame(record_rates.RecordRates(inputs, current=merged))
+    assert normalised(direct.collect()) == normalised(reused.collect())
