@@ -38,7 +38,14 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item: its plain text or its rich-text runs, not phonetic hints."""
+    parts = []
+    for child in node:
+        if child.tag == f"{_MAIN}t":
+            parts.append(child.text or "")
+        elif child.tag == f"{_MAIN}r":
+            parts.extend(t.text or "" for t in child.iter(f"{_MAIN}t"))
+    return "".join(parts)
 
 
 def _number_text(raw: str) -> str:
@@ -86,7 +93,8 @@ def decode_workbook(name: str, content: bytes, sheets: list[str] | None = None)
                     if kind == "s" and v is not None:
                         values[index] = shared[int(v.text)]
                     elif kind == "inlineStr":
-                        values[index] = _text_of(cell)
+                        inline = cell.find(f"{_MAIN}is")
+                        values[index] = _text_of(inline) if inline is not None else None
                     elif v is not None and v.text is not None:
                         values[index] = v.text if kind in ("str", "b", "e") else _number_text(v.text)
                 width = max(values) + 1 if values else 0

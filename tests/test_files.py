@@ -111,3 +111,31 @@ def test_file_sources_match_table_shapes(spark, scratch):
     assert typed.columns == ["workbook", "row_no", "year", "region", "state", "deaths", "population", "crude_rate"]
     assert sources.cohort_sheet_rows.columns[:4] == ["workbook", "sheet", "row_no", "year"]
     assert set(ingested_tables(FileSources(spark, [cohort], [area], [])).keys()) >= {"area_panel", "cohort_all"}
+
+
+def test_rich_text_and_inline_strings(spark, scratch):
+    import zipfile
+
+    from ratelens.sources.workbooks import read_sheet_rows
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    path = os.path.join(scratch, "rich.xlsx")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="/xl/worksheets/one.xml"/></Relationships>',
+        )
+        z.writestr(
+            "xl/sharedStrings.xml",
+            f'<sst xmlns="{main}"><si><r><t>Year</t></r><r><t> total</t></r><rPh><t>hint</t></rPh></si></sst>',
+        )
+        z.writestr(
+            "xl/worksheets/one.xml",
+            f'<worksheet xmlns="{main}"><sheetData><row r="2"><c r="A2" t="s"><v>0</v></c>'
+            f'<c r="C2" t="inlineStr"><is><t>&lt;10</t></is></c><c r="D2"><v>12.5</v></c></row></sheetData></worksheet>',
+        )
+    rows = read_sheet_rows(spark, [path]).collect()
+    assert [(r.sheet, r.row_no, r.cells) for r in rows] == [("S", 2, ["Year total", None, "<10", "12.5"])]
