@@ -6,35 +6,45 @@ import os
 
 import pytest
 
-from ratelens.plans import areas, compare, record_rates, records, trends
+from ratelens.plans import areas, record_rates, records
+from tests.test_against_sql import CASES
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        compare.rate_gap,
-        trends.yoy_change,
-        trends.area_yoy_change,
-        areas.pooled_area_rate,
-        areas.area_extremes,
-        record_rates.age_standardised_rates,
-        record_rates.rolling_pooled_rate,
-        records.registration_completeness,
-    ],
-)
-def test_no_python_evaluation_and_partitioned_windows(spark, data_root, job):
-    plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
+JOBS = {name: job for name, (job, _) in CASES.items()}
+JOBS["approx_distinct_records"] = records.approx_distinct_records
+JOBS["approx_rate_quantiles"] = record_rates.approx_rate_quantiles
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_no_python_evaluation_and_partitioned_windows(spark, data_root, name):
+    plan = _plan(JOBS[name](spark, os.path.join(data_root, "sf0.001")))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
     for line in plan.splitlines():
-        if "Window [" in line:
-            assert "windowspecdefinition(" in line
-            spec = line.split("windowspecdefinition(", 1)[1]
-            assert not spec.startswith("specifiedwindowframe") and not spec.startswith("ORDER")
+        for spec in line.split("windowspecdefinition(")[1:]:
+            first = _first_argument(spec)
+            # A partitioned window lists its keys first; an unpartitioned one
+            # starts with its ordering or directly with its frame.
+            assert not first.startswith("specifiedwindowframe"), line
+            assert " ASC" not in first and " DESC" not in first, line
+
+
+def _first_argument(text: str) -> str:
+    depth = 0
+    for i, ch in enumerate(text):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            if depth == 0:
+                return text[:i]
+            depth -= 1
+        elif ch == "," and depth == 0:
+            return text[:i]
+    return text
 
 
 def test_area_scan_reads_only_needed_columns(spark, data_root):
