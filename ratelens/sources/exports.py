@@ -5,17 +5,18 @@ An export file has a header line whose first cell names the key (``Year``,
 strings and note lines with text in the first column only.  Files carry a
 byte-order mark, quote every field and may lack a final newline.
 
-Each file is read whole as one text value, split into lines, and every line
-is parsed by Spark's own CSV parser (``from_csv``) under a declared
-all-text schema, so parsing stays in the JVM.  Splitting a file into lines
-keeps their numbers exact, which a line-based reader split across tasks
-would not.  Files are spread over tasks; a file is one task's work, which
-suits exports of tens to thousands of lines.
+Lines are read with Spark's text source, so a large file is split across
+tasks like any other input, and every line is parsed by Spark's own CSV
+parser (``from_csv``) under a declared all-text schema.  Exact line numbers
+come from each split's start offset in its file: within a task the rows of
+a split are consecutive, so a row's position in its split plus the line
+counts of the file's earlier splits gives its number.  Those counts are one
+small aggregate per split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Cells of an export line after the key, by position.
@@ -28,26 +29,44 @@ _CSV_OPTIONS = {"nullValue": "\u0001", "emptyValue": "", "mode": "PERMISSIVE"}
 _BOM = "\ufeff"
 
 
+def numbered_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """``(file_path, file_name, line_no, line)`` for every line of the files, numbered from 1."""
+    rows = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").alias("line"),
+    )
+    splits = rows.groupBy("file_path", "block_start").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_path",
+        "block_start",
+        "first_seq",
+        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
+    )
+    numbered = rows.join(offsets, ["file_path", "block_start"], "inner")
+    line_no = F.col("lines_before") + F.col("seq") - F.col("first_seq") + F.lit(1)
+    return numbered.select("file_path", "file_name", line_no.cast("int").alias("line_no"), "line")
+
+
 def read_export_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Export files as ``(file_name, line_no, key_name, key_label, deaths, ...)``.
 
     ``line_no`` counts from 1 at the header, which is not returned.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.regexp_replace(F.col("value"), f"^{_BOM}", "").alias("text"),
-    )
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.col("text"), "\r?\n")).alias("pos", "line")
+    lines = numbered_lines(spark, paths).withColumn(
+        "line", F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{_BOM}", "")).otherwise(F.col("line"))
     ).filter(F.col("line") != F.lit(""))
     parsed = lines.select(
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.from_csv(F.col("line"), _LINE_SCHEMA, _CSV_OPTIONS).alias("cells"),
+        "file_path", "file_name", "line_no", F.from_csv(F.col("line"), _LINE_SCHEMA, _CSV_OPTIONS).alias("cells")
     )
-    header = parsed.filter(F.col("line_no") == 1).select("file_name", F.col("cells.key_label").alias("key_name"))
+    header = parsed.filter(F.col("line_no") == 1).select("file_path", F.col("cells.key_label").alias("key_name"))
     body = parsed.filter(F.col("line_no") > 1)
-    return body.join(header, "file_name", "inner").select(
+    return body.join(header, "file_path", "inner").select(
         "file_name",
         "line_no",
         "key_name",

@@ -139,3 +139,19 @@ def test_rich_text_and_inline_strings(spark, scratch):
         )
     rows = read_sheet_rows(spark, [path]).collect()
     assert [(r.sheet, r.row_no, r.cells) for r in rows] == [("S", 2, ["Year total", None, "<10", "12.5"])]
+
+
+def test_line_numbers_stay_exact_across_splits(spark, scratch):
+    lines = [EXPORT_LINES[0]] + [[str(1000 + i), f"{i},000", "1", "2.5", "2.4", ""] for i in range(400)] + EXPORT_LINES[3:]
+    path = os.path.join(scratch, "reports-state-male-export.csv")
+    _write_export(path, lines)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        rows = read_export_lines(spark, [path]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_line = {r.line_no: r for r in rows}
+    assert sorted(by_line) == list(range(2, len(lines) + 1))
+    assert all(by_line[i + 2].key_label == str(1000 + i) and by_line[i + 2].deaths == f"{i},000" for i in range(400))
+    assert by_line[402].key_label == "Total" and {r.key_name for r in rows} == {"Year"}
