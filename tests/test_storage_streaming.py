@@ -28,6 +28,21 @@ def test_unfinished_version_is_never_read(spark, scratch):
     assert storage.read_table(spark, root, "t").count() == 5
 
 
+def test_failed_write_keeps_the_old_table(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    root = os.path.join(scratch, "tables")
+    storage.replace_table(spark.range(3), root, "t")
+    failing = spark.range(1000).repartition(4).withColumn(
+        "x", F.when(F.col("id") == 777, F.raise_error(F.lit("stopped midway"))).otherwise(F.col("id"))
+    )
+    with pytest.raises(PySparkException):
+        storage.replace_table(failing, root, "t")
+    assert sorted(r.id for r in storage.read_table(spark, root, "t").collect()) == [0, 1, 2]
+
+
 def _copy_table(data_root: str, name: str, target: str) -> None:
     shutil.copy(os.path.join(data_root, "odd", f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
 
