@@ -114,8 +114,16 @@ def region_highlight_frame(pooled: DataFrame, panel: DataFrame, regions: list[st
     return with_bounds.join(members, ["workbook", "state"], "left_semi")
 
 
-def national_rate_frame(panel: DataFrame) -> DataFrame:
-    """Pooled rate over every panel row per workbook and year, unrounded."""
+def national_rate_frame(panel: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Pooled rate over every panel row per workbook and year, unrounded.
+
+    By default every row counts, Total rows and uncoded areas included, as
+    the published national figure does.  With ``codes``, only rows of areas
+    that have a code count, matching the mapped per-area results.
+    """
+    if codes is not None:
+        known = bounded_broadcast(codes.select("state").dropna().distinct())
+        panel = panel.join(known, "state", "left_semi")
     return (
         panel.groupBy("workbook", "year")
         .agg(sum_or_zero("deaths").alias("_events"), sum_or_zero("population").alias("_population"))

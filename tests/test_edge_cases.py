@@ -171,6 +171,16 @@ def test_national_rate_counts_every_row(spark, area_dir):
     assert result[2020] == pytest.approx(28.9179, abs=1e-4)
 
 
+def test_national_rate_restricted_to_coded_areas(spark, area_dir):
+    from ratelens.plans.ingest import typed_area_panel
+
+    panel = typed_area_panel(spark.read.parquet(os.path.join(area_dir, "area_panel_rows.parquet")))
+    codes = spark.read.parquet(os.path.join(area_dir, "area_codes.parquet"))
+    result = {r.year: r.national_rate for r in areas.national_rate_frame(panel, codes).collect()}
+    # 2020 without the Total row: (330 + 100) / (50000 + 1000000 + 40000 + 500000)
+    assert result[2020] == pytest.approx(430 / 1590000 * 100000)
+
+
 def test_area_snapshot_labels(spark, area_dir):
     rows = {r.state: r for r in trends.area_snapshot(spark, area_dir).collect()}
     texas = rows["Texas"]
