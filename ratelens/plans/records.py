@@ -194,9 +194,15 @@ def record_quality_frame(records: DataFrame, districts: DataFrame) -> DataFrame:
     whole rows are counted as distinct (record_id, revision) pairs: one
     shuffle on ``record_id`` gives both the repeats and the superseded rows.
     """
-    per_record = records.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("revision").alias("versions")
+    # Partitioning by record id once lets both aggregates below run without
+    # another shuffle: (record, revision) groups are clustered by record id.
+    pairs = (
+        records.select("record_id", "revision")
+        .repartition("record_id")
+        .groupBy("record_id", "revision")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
+    per_record = pairs.groupBy("record_id").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("versions"))
     version_checks = per_record.agg(
         F.sum(F.col("n") - F.col("versions")).alias("exact_repeat_rows"),
         F.sum(F.col("versions") - F.lit(1)).alias("superseded_rows"),
