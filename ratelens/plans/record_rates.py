@@ -11,6 +11,8 @@ are broadcast after a size check.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,14 +58,30 @@ class RecordRates:
 
     def __init__(self, inputs: Inputs, current: DataFrame | None = None):
         self.inputs = inputs
-        self.bands_fit = has_at_most(inputs.standard_population, MAX_BANDS)
-        if current is None:
-            standardised = standardised_records(inputs, self.bands_fit)
+        self.current = current
+
+    @cached_property
+    def bands_fit(self) -> bool:
+        return has_at_most(self.inputs.standard_population, MAX_BANDS)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Event counts per cell from current records (NULL fields kept as groups)."""
+        if self.current is None:
+            standardised = standardised_records(self.inputs, self.bands_fit)
         else:
-            standardised = standardised_frame(current, inputs.standard_population, self.bands_fit)
-        self.cells = event_cells(standardised)
-        self.estimates = latest_estimates_frame(inputs.population_estimates)
-        self.areas = district_areas(inputs.districts)
+            standardised = standardised_frame(self.current, self.inputs.standard_population, self.bands_fit)
+        return event_cells(standardised)
+
+    @cached_property
+    def estimates(self) -> DataFrame:
+        """Latest population estimate per cell."""
+        return latest_estimates_frame(self.inputs.population_estimates)
+
+    @cached_property
+    def areas(self) -> DataFrame:
+        """``(district_id, state)`` of the districts table, broadcast when small."""
+        return district_areas(self.inputs.districts)
 
     def counted(self, years: tuple[int, int] | None = (FIRST_YEAR, LAST_YEAR)) -> DataFrame:
         """Event cells of districts in ``districts`` (with their area), in the year range."""
