@@ -110,3 +110,17 @@ def test_record_rates_from_a_merged_table_match(spark, data_root):
     direct = record_rates.national_rate_records_frame(record_rates.RecordRates(inputs))
     reused = record_rates.national_rate_records_frame(record_rates.RecordRates(inputs, current=merged))
     assert normalised(direct.collect()) == normalised(reused.collect())
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, scratch, capsys):
+    import os
+
+    from ratelens import cli
+
+    names = cli.jobs()
+    assert {"rate_gap", "pooled_area_rate", "stream_death_records", "load_all_sources"} <= set(names)
+    cli.main(["--list"])
+    assert "rate_gap:" in capsys.readouterr().out
+    out = os.path.join(scratch, "result")
+    cli.main(["national_rate", os.path.join(data_root, "sf0.001"), "--output", out])
+    assert spark.read.parquet(out).columns == ["workbook", "year", "national_rate"]
