@@ -3,13 +3,13 @@ against the export's own Total line.
 
 The category table keeps four allowed labels; the Total line of the same
 file is the denominator, so shares need not add to 100 when other labels
-(unknown, multiple categories) hold events.  One pass over the export lines
-gives both the categories and the Total line of every file.
+(unknown, multiple categories) hold events.  The Total line of every file
+is found by an aggregate that combines on the map side, then joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.arithmetic import safe_ratio
@@ -28,10 +28,12 @@ def category_rate_shares_frame(export_rows: DataFrame, allowed: list[str] | None
     allowed = ALLOWED_CATEGORIES if allowed is None else allowed
     lines = classified_exports(export_rows).filter(F.col("key_name") == "Race")
     total = F.struct(F.col("deaths").alias("deaths"), F.col("crude_rate").alias("crude_rate"))
-    first_total = F.min_by(total, F.when(F.col("row_kind") == "total", F.col("line_no"))).over(
-        Window.partitionBy("file_name")
+    # One row per file, combined on the map side, so a very large export
+    # never gathers in one task.
+    totals = lines.groupBy("file_name").agg(
+        F.min_by(total, F.when(F.col("row_kind") == "total", F.col("line_no"))).alias("_total")
     )
-    kept = lines.withColumn("_total", first_total).filter(F.col("label").isin(*allowed))
+    kept = lines.filter(F.col("label").isin(*allowed)).join(totals, "file_name", "inner")
     return kept.select(
         "file_name",
         "line_no",

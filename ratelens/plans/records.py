@@ -191,17 +191,12 @@ def record_quality_frame(records: DataFrame, districts: DataFrame) -> DataFrame:
     """One count per data-quality check of the raw record rows.
 
     Rows equal in ``record_id`` and ``revision`` are copies, so distinct
-    whole rows are counted as distinct (record_id, revision) pairs: one
-    shuffle on ``record_id`` gives both the repeats and the superseded rows.
+    whole rows are counted as distinct (record_id, revision) pairs, from two
+    aggregates that each combine on the map side.
     """
-    # Partitioning by record id once lets both aggregates below run without
-    # another shuffle: (record, revision) groups are clustered by record id.
-    pairs = (
-        records.select("record_id", "revision")
-        .repartition("record_id")
-        .groupBy("record_id", "revision")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    # Copies collapse in each task before the first shuffle and revisions
+    # before the second, so no record's copies gather in one task.
+    pairs = records.groupBy("record_id", "revision").agg(F.count(F.lit(1)).alias("copies"))
     per_record = pairs.groupBy("record_id").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("versions"))
     version_checks = per_record.agg(
         F.sum(F.col("n") - F.col("versions")).alias("exact_repeat_rows"),

@@ -57,3 +57,10 @@ def test_record_merge_does_not_carry_remarks(spark, data_root):
     plan = _plan(record_rates.national_rate_from_records(spark, os.path.join(data_root, "sf0.01")))
     scans = [line for line in plan.splitlines() if "death_records" in line and "FileScan" in line]
     assert scans and all("remarks" not in line for line in scans)
+
+
+def test_record_merge_combines_copies_before_the_shuffle(spark, data_root):
+    plan = _plan(records.current_records(spark.read.parquet(os.path.join(data_root, "sf0.01", "death_records.parquet"))))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(record_id" in line)
+    assert any("partial_max_by" in line for line in lines[exchange + 1 :])
