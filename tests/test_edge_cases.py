@@ -229,3 +229,24 @@ def test_rounding_modes(spark):
     ).collect()
     assert [(r.away, r.even) for r in rows[:3]] == [(0.13, 0.12), (1.0, 1.0), (-0.13, -0.12)]
     assert rows[3].whole == 2.0
+
+
+def test_hot_record_copies_collapse(spark, data_root, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from ratelens.plans import record_rates, records
+
+    source = os.path.join(data_root, "odd")
+    raw = pq.read_table(os.path.join(source, "death_records.parquet"))
+    # Made up for the test: a third of all rows become copies of one record version.
+    hot = raw.slice(0, 1)
+    copies = pa.concat_tables([hot] * (raw.num_rows // 2))
+    folder = str(tmp_path)
+    pq.write_table(pa.concat_tables([raw, copies]), os.path.join(folder, "death_records.parquet"))
+    for name in ("population_estimates", "districts", "standard_population", "area_codes"):
+        pq.write_table(pq.read_table(os.path.join(source, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+    with_copies = record_rates.national_rate_from_records(spark, folder).orderBy("year").collect()
+    plain = record_rates.national_rate_from_records(spark, source).orderBy("year").collect()
+    assert with_copies == plain
+    assert records.merge_death_records(spark, folder).count() == raw.group_by("record_id").aggregate([]).num_rows
