@@ -129,10 +129,22 @@ def run_record_stream(spark: SparkSession, versions: DataFrame, root: str, check
         spark.conf.set(STATE_PROVIDER_CONF, previous)
 
 
-def stream_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Maintain the current-records table from the record versions as a stream."""
+def live_change_sets(spark: SparkSession, root: str, table: str = TABLE) -> int:
+    """Number of committed change sets a read of ``table`` currently unions."""
+    paths, _ = _live_paths(spark, f"{root.rstrip('/')}/{table}")
+    return len(paths)
+
+
+def stream_death_records(spark: SparkSession, source_dir: str, compact_after: int = 64) -> DataFrame:
+    """Maintain the current-records table from the record versions as a stream.
+
+    Once reads would union more than ``compact_after`` change sets, they are
+    folded into a snapshot first.
+    """
     root = storage.warehouse_dir(spark, source_dir)
     versions = stream_input(spark, source_dir, DEATH_RECORDS)
     run_record_stream(spark, versions, root, f"{root}/_checkpoints/{TABLE}")
+    if live_change_sets(spark, root) > compact_after:
+        compact(spark, root)
     current = read_current(spark, root)
     return current if current is not None else spark.createDataFrame([], SCHEMAS[DEATH_RECORDS])

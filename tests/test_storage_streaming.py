@@ -82,9 +82,11 @@ def test_record_stream_resumes_and_ignores_replays(spark, data_root, scratch):
     # Folding the change sets into a snapshot keeps the same current records,
     # and a later run with nothing new changes nothing.
     root = storage.warehouse_dir(spark, scratch)
+    assert record_stream.live_change_sets(spark, root) >= 2
     record_stream.compact(spark, root)
+    assert record_stream.live_change_sets(spark, root) == 1
     assert normalised(record_stream.read_current(spark, root).collect()) == expected
-    assert normalised(record_stream.stream_death_records(spark, scratch).collect()) == expected
+    assert normalised(record_stream.stream_death_records(spark, scratch, compact_after=0).collect()) == expected
 
 
 def test_sheet_stream_appends_each_workbook_once(spark, data_root, scratch):
