@@ -466,13 +466,13 @@ GROUP BY year
 
 REGISTRATION_COMPLETENESS_SQL = f"""
 WITH y AS (
-  SELECT year, list(epoch(first_registered)) AS registrations, count(*) AS records
+  SELECT year, list(epoch(timezone('UTC', first_registered))) AS registrations, count(*) AS records
   FROM ({_TIMELINE_SQL}) WHERE year BETWEEN {FIRST_YEAR} AND {LAST_YEAR} GROUP BY year
 ),
 g AS (SELECT year, registrations, records, unnest(range(0, 37)) AS m FROM y),
 c AS (
   SELECT year, CAST(m AS INTEGER) AS months_after, records,
-         len(list_filter(registrations, lambda x: x < epoch(make_timestamptz(year + 1, 1, 1, 0, 0, 0, 'UTC') + to_months(CAST(m AS INTEGER))))) AS registered
+         len(list_filter(registrations, lambda x: x < epoch(make_timestamp(year + 1, 1, 1, 0, 0, 0) + to_months(CAST(m AS INTEGER))))) AS registered
   FROM g
 )
 SELECT year, months_after, CAST(registered AS BIGINT) AS registered, registered / records AS share FROM c
