@@ -250,3 +250,23 @@ def test_hot_record_copies_collapse(spark, data_root, tmp_path):
     plain = record_rates.national_rate_from_records(spark, source).orderBy("year").collect()
     assert with_copies == plain
     assert records.merge_death_records(spark, folder).count() == raw.group_by("record_id").aggregate([]).num_rows
+
+
+def test_record_years_do_not_depend_on_session_time_zone(spark, data_root):
+    from ratelens.plans import record_rates, records
+
+    source = os.path.join(data_root, "sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Pacific/Kiritimati"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(
+                [
+                    sorted(map(tuple, job(spark, source).collect()))
+                    for job in (records.late_registration_profile, records.registration_completeness, record_rates.events_per_day)
+                ]
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1] == results[2]
