@@ -1,7 +1,7 @@
 """Reusable DataFrame operators composed by the jobs in ``ratelens.plans``."""
 
 from ratelens.operators.aggregate import first_by, last_by, pooled_rate, sum_or_zero
-from ratelens.operators.joins import attach_code, bounded_broadcast, members_of
+from ratelens.operators.joins import attach_code, bounded_broadcast, distinct_keys, has_at_most, members_of
 from ratelens.operators.latest import latest_per_key
 from ratelens.operators.quality import duplicate_keys, null_counts
 from ratelens.operators.ranking import top_and_bottom_k
@@ -11,8 +11,10 @@ __all__ = [
     "attach_code",
     "bounded_broadcast",
     "carried_pct_change",
+    "distinct_keys",
     "duplicate_keys",
     "first_by",
+    "has_at_most",
     "last_by",
     "latest_per_key",
     "members_of",

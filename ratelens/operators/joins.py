@@ -28,9 +28,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, fit
 
 
 def attach_code(df: DataFrame, codes: DataFrame, key: str = "state", code: str = "abbrev") -> DataFrame:
-    """Add the code of each row's ``key``; rows without an exact match drop out."""
-    lookup = bounded_broadcast(codes.select(key, code).dropna(subset=[key]).dropDuplicates([key]))
-    return df.join(lookup, key, "inner")
+    """Add the code of each row's ``key``; rows without an exact match drop out.
+
+    The size check reads the raw lookup: removing duplicates only shrinks it.
+    """
+    fits = has_at_most(codes, DEFAULT_BROADCAST_ROWS)
+    lookup = codes.select(key, code).dropna(subset=[key]).dropDuplicates([key])
+    return df.join(bounded_broadcast(lookup, fits=fits), key, "inner")
+
+
+def distinct_keys(dimension: DataFrame, key: str) -> DataFrame:
+    """Distinct non-NULL ``key`` values of a dimension, broadcast when the raw table is small."""
+    fits = has_at_most(dimension, DEFAULT_BROADCAST_ROWS)
+    return bounded_broadcast(dimension.select(key).dropna().distinct(), fits=fits)
 
 
 def members_of(rows: DataFrame, keys: list[str], column: str, values: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.arithmetic import rate, round_half_even, safe_ratio
 from ratelens.functions.labels import series_name
 from ratelens.operators.aggregate import sum_or_zero
-from ratelens.operators.joins import attach_code, bounded_broadcast, members_of
+from ratelens.operators.joins import attach_code, distinct_keys, members_of
 from ratelens.operators.ranking import top_and_bottom_k
 from ratelens.plans.ingest import typed_area_panel, typed_area_sex_panel
 from ratelens.plans import sql_cells as _q
@@ -122,7 +122,7 @@ def national_rate_frame(panel: DataFrame, codes: DataFrame | None = None) -> Dat
     that have a code count, matching the mapped per-area results.
     """
     if codes is not None:
-        known = bounded_broadcast(codes.select("state").dropna().distinct())
+        known = distinct_keys(codes, "state")
         panel = panel.join(known, "state", "left_semi")
     return (
         panel.groupBy("workbook", "year")
@@ -188,7 +188,7 @@ def suppression_summary_frame(panel: DataFrame) -> DataFrame:
 
 def unmapped_areas_frame(panel: DataFrame, codes: DataFrame) -> DataFrame:
     """Area labels without an exactly equal coded area, with their row counts."""
-    known = bounded_broadcast(codes.select("state").dropna().distinct())
+    known = distinct_keys(codes, "state")
     return (
         panel.filter(F.col("state").isNotNull())
         .join(known, "state", "left_anti")

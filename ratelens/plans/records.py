@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.calendar import SECONDS_PER_DAY, utc_month_index, utc_year
-from ratelens.operators.joins import bounded_broadcast, has_at_most
+from ratelens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, distinct_keys, has_at_most
 from ratelens.operators.latest import latest_per_key
 from ratelens.plans import sql_cells as _q
 from ratelens.sources import storage
@@ -161,7 +161,8 @@ def validated_frame(standardised: DataFrame, districts: DataFrame, area_codes: D
     codes = bounded_broadcast(
         area_codes.select(F.col("abbrev").alias("state_code"), F.col("state").alias("_code_state")).dropDuplicates(
             ["state_code"]
-        )
+        ),
+        fits=has_at_most(area_codes, DEFAULT_BROADCAST_ROWS),
     )
     rows = standardised.join(d.withColumn("_known_district", F.lit(True)), "district_id", "left").join(
         codes.withColumn("_known_code", F.lit(True)), "state_code", "left"
@@ -202,7 +203,7 @@ def record_quality_frame(records: DataFrame, districts: DataFrame) -> DataFrame:
         F.sum(F.col("n") - F.col("versions")).alias("exact_repeat_rows"),
         F.sum(F.col("versions") - F.lit(1)).alias("superseded_rows"),
     )
-    known = bounded_broadcast(districts.select("district_id").distinct()).withColumn("_known", F.lit(True))
+    known = distinct_keys(districts, "district_id").withColumn("_known", F.lit(True))
     rows = records.join(known, "district_id", "left")
     lag = F.unix_seconds(F.col("registered_at")) - F.unix_seconds(F.col("event_date"))
     row_checks = rows.agg(
