@@ -256,9 +256,38 @@ def area_sex_ratio_frame(sex_panel: DataFrame) -> DataFrame:
     )
 
 
+# Suppressed cells hold fewer than this many events.
+SUPPRESSED_BELOW = 10
+
+
+def pooled_rate_bounds_frame(pooled: DataFrame, suppressed_below: int = SUPPRESSED_BELOW) -> DataFrame:
+    """Lowest and highest pooled rate the suppressed cells allow.
+
+    Each suppressed cell holds between 0 and ``suppressed_below - 1``
+    events, and keeps its population in the pooled sums, so the published
+    pooled rate is the lower bound.
+    """
+    most = F.col("events") + F.col("suppressed_cells") * F.lit(suppressed_below - 1)
+    return pooled.select(
+        "workbook",
+        "state",
+        "region",
+        "abbrev",
+        "suppressed_cells",
+        round_half_even(rate(F.col("events"), F.col("population")), 2).alias("rate_low"),
+        round_half_even(rate(most, F.col("population")), 2).alias("rate_high"),
+    )
+
+
 # ----------------------------------------------------------------- jobs
 
 
+def pooled_area_rate_bounds(spark: SparkSession, source_dir: str, years: tuple[int, int] = POOL_YEARS) -> DataFrame:
+    """Per workbook and coded area, the pooled rate's range given its suppressed cells."""
+    inputs = Inputs(spark, source_dir)
+    return pooled_rate_bounds_frame(pooled_area_rate_frame(typed_area_panel(inputs.area_panel_rows), inputs.area_codes, years))
+
+
 def area_sex_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Female over male event counts per workbook, area and year."""
     return area_sex_ratio_frame(typed_area_sex_panel(Inputs(spark, source_dir).area_sex_rows))
@@ -467,3 +496,10 @@ FROM (
   FROM ({AREA_SEX_PANEL_SQL}) WHERE state IS NOT NULL GROUP BY workbook, state, year
 )
 """
+
+POOLED_AREA_RATE_BOUNDS_SQL = f"""
+SELECT workbook, state, region, abbrev, suppressed_cells,
+       {_q.round_even(f"{_q.ratio('events', 'population')} * 100000")} AS rate_low,
+       {_q.round_even(f"{_q.ratio(f'events + suppressed_cells * {SUPPRESSED_BELOW - 1}', 'population')} * 100000")} AS rate_high
+FROM ({POOLED_AREA_RATE_SQL})
+"""

@@ -99,6 +99,7 @@ CASES = {
     "refresh_dashboard_data": (publish.refresh_dashboard_data, publish.DASHBOARD_SIZES_SQL),
     "category_rate_shares": (categories.category_rate_shares, categories.CATEGORY_RATE_SHARES_SQL),
     "area_sex_ratio": (areas.area_sex_ratio, areas.AREA_SEX_RATIO_SQL),
+    "pooled_area_rate_bounds": (areas.pooled_area_rate_bounds, areas.POOLED_AREA_RATE_BOUNDS_SQL),
     "published_vs_records_rates": (
         record_rates.published_vs_records_rates,
         record_rates.PUBLISHED_VS_RECORDS_RATES_SQL,

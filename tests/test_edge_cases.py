@@ -155,6 +155,13 @@ def test_pooled_area_rate_understates_suppressed(spark, area_dir):
     assert _rates(areas.pooled_area_rate(spark, area_dir)) == {"Texas": 31.5, "Alaska": 20.0, "Vermont": 0.0}
 
 
+def test_pooled_rate_bounds(spark, area_dir):
+    rows = {r.state: (r.rate_low, r.rate_high) for r in areas.pooled_area_rate_bounds(spark, area_dir).collect()}
+    # Alaska: 20 events plus one suppressed cell of up to 9 over 100000 people.
+    assert rows["Alaska"] == (20.0, 29.0)
+    assert rows["Vermont"] == (0.0, 22.5) and rows["Texas"] == (31.5, 31.5)
+
+
 def test_pooled_area_rate_excluding_suppressed(spark, area_dir):
     rates = _rates(areas.pooled_area_rate_excluding_suppressed(spark, area_dir))
     assert rates == {"Texas": 31.5, "Alaska": 40.0, "Vermont": None}
