@@ -108,3 +108,10 @@ def test_sheet_stream_appends_each_workbook_once(spark, data_root, scratch):
     expected = typed_area_panel(spark.read.parquet(os.path.join(data_root, "odd", "area_panel_rows.parquet")))
     assert normalised(result.collect()) == normalised(expected.collect())
     assert again.count() == expected.count()
+
+
+def test_empty_results_are_written_and_counted(spark, scratch):
+    root = os.path.join(scratch, "tables")
+    assert storage.replace_table(spark.createDataFrame([], "a int"), root, "empty") == 0
+    assert storage.replace_table(spark.range(10).filter("id > 100"), root, "filtered") == 0
+    assert storage.read_table(spark, root, "empty").count() == 0
