@@ -35,7 +35,7 @@ def _byte_values() -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``count`` powers of the hash multiplier and of its inverse."""
     up, down = np.ones(count, np.uint64), np.ones(count, np.uint64)
     up[1:], down[1:] = np.uint64(_MULTIPLIER), np.uint64(_INVERSE)
@@ -63,7 +63,7 @@ def word_hashes(data: bytes) -> np.ndarray:
         inside[1:-1] = values != 0
         edges = np.flatnonzero(np.diff(inside))
         starts, ends = edges[::2], edges[1::2]
-        up, down = _powers(1 << max(12, len(codes).bit_length()))
+        up, down = powers(1 << max(12, len(codes).bit_length()))
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(values * up[: len(codes)], out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * down[starts]))
