@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Texts of about this many bytes share one list of distinct words.
 BLOCK_BYTES = 24 << 20
 # Bytes of text that are put together at a time.
-PART_BYTES = 2 << 20
+PART_BYTES = 6 << 20
 
 # Rows of a block: lists of distinct words with their numbers, then texts as word numbers.
 _BLOCKS = "block long, share int, numbers binary, words array<binary>, doc_ids array<long>, sizes array<int>, codes binary"
@@ -187,6 +187,13 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return _assemble(pieces.sortWithinPartitions("block", F.col("doc_ids").isNotNull()))
 
 
+def _joined(tokens: pa.Array, ids: bytes) -> bytes:
+    """The bytes of the tokens that ``ids`` name, one after the other."""
+    found = tokens.take(pa.array(np.frombuffer(ids, "<u4")))
+    ends = np.frombuffer(found.buffers()[1], np.int64)
+    return found.buffers()[2].to_pybytes()[ends[0] : ends[len(found)]] if len(found) else b""
+
+
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, by a lookup join with the token-byte table.
 
@@ -200,14 +207,8 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
-        known = pa.array(table.value, pa.binary())
-        return pa.array(
-            [
-                None if row is None else b"".join(known.take(pa.array(np.frombuffer(row, "<u4"))).to_pylist())
-                for row in ids.to_pylist()
-            ],
-            pa.binary(),
-        )
+        known = pa.array(table.value, pa.large_binary())
+        return pa.array([None if row is None else _joined(known, row) for row in ids.to_pylist()], pa.binary())
 
     return encoded.withColumn("decoded", decode("ids"))
 

@@ -47,7 +47,9 @@ def word_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     wide = (codes[at - 2] == 0xC2) & ((before == 0xA0) | (before == 0x85))
     wide |= _LEADS_SPACE[codes[at - 3]] & _SECOND_OF_SPACE[codes[at - 2]]
     cut = ~(_ASCII_SPACE[before] | _ASCII_SPACE[after] | _LEADS_SPACE[after] | wide)
-    return np.union1d(at[cut], text_starts)
+    begins = np.zeros(len(codes), bool)
+    begins[at[cut]] = begins[text_starts] = True
+    return np.flatnonzero(begins)
 
 
 def split_words(texts: pa.Array) -> Words:

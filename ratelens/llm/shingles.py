@@ -84,7 +84,8 @@ def shingle_set(data: bytes, words: int) -> np.ndarray:
     total = np.full(count, width, np.uint64)
     for k in range(width):
         total = total * np.uint64(_MULTIPLIER) + hashes[k : k + count]
-    return np.unique(mix(total))
+    found = np.sort(mix(total))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 @lru_cache(maxsize=4)
