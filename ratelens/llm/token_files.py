@@ -18,16 +18,14 @@ block unpacks with a few numpy operations.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratelens.llm.files import new_file, open_file
 from ratelens.llm.pretokens import as_binary, gather, in_parts, per_text, split_words
 from ratelens.llm.workspace import Workspace
 from ratelens.sources.tables import table_path
@@ -194,15 +192,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         encoder, writer, first = _encoders[key], None, None
         for part in in_parts(batches, PART_BYTES):
             if writer is None:
-                store, root = fs.FileSystem.from_uri(folder)
-                store.create_dir(root, recursive=True)
-                name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.bin"
-                writer = TokenFileWriter(store.open_output_stream(f"{root}/{name}"), encoder.tokenizer.get_vocab_size())
+                sink, path = new_file(folder, ".tokens")
+                writer = TokenFileWriter(sink, encoder.tokenizer.get_vocab_size())
                 first = part.column("doc_id")[0].as_py()
             writer.add(part.column("doc_id").to_numpy(), *encoder.encode(part.column("text"), end_id))
         if writer is not None:
             writer.close()
-            row = [f"{folder}/{name}", first, sum(map(len, writer.doc_ids)), writer.total]
+            row = [path, first, sum(map(len, writer.doc_ids)), writer.total]
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["path", "first_doc_id", "documents", "tokens"])
 
     ordered = (
@@ -226,8 +222,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, offset in zip(batch.column("path").to_pylist(), batch.column("offset").to_pylist()):
-                store, name = fs.FileSystem.from_uri(path)
-                with store.open_input_file(name) as source:
+                with open_file(path) as source:
                     held, low = TokenFile(source), 0
                     while low < len(held.doc_ids):
                         high = int(np.searchsorted(held.starts, held.starts[low] + 16 * BLOCK_IDS, "right")) - 1
