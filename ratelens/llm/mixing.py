@@ -105,15 +105,20 @@ def largest_miss(fitted: DataFrame, dimensions: list[str]) -> float:
 
 
 def sample_to_targets(
-    docs: DataFrame, temperature: float = TEMPERATURE, seed: int = 17, topics: dict[str, list[str]] | None = None
+    docs: DataFrame,
+    temperature: float = TEMPERATURE,
+    seed: int = 17,
+    topics: dict[str, list[str]] | None = None,
+    probability_column: str | None = None,
 ) -> DataFrame:
     """Documents of ``docs`` sampled so that source, language and topic meet tempered shares of tokens.
 
-    ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``.  All columns
-    are returned, and ``sampling_probability`` is added: 1 for the cell that
-    the mixture raises most, less for the others, so that the sample is the
-    largest one without repeats.  A document's draw depends on its id and
-    ``seed`` alone; rows that repeat an id share their draw.
+    ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; all its columns
+    are returned.  The probability, which ``probability_column`` names if
+    given, is 1 in the cell that the mixture raises most and less in the
+    others, so that the sample is the largest one without repeats.  A
+    document's draw depends on its id and ``seed`` alone; rows that repeat an
+    id share their draw.
 
     Null sources and languages are values of their own.  Texts without words
     have no tokens to weigh and are left out.
@@ -142,12 +147,15 @@ def sample_to_targets(
         rows.filter(F.coalesce(F.col("row.text").cast("string").rlike(r"\S"), F.lit(False)))
         .join(probabilities, "cell")
         .filter(draw < F.col("probability"))
-        .select(*[F.col("row")[name].alias(name) for name in docs.columns if name != "sampling_probability"],
-                F.col("probability").alias("sampling_probability"))
+        .select(
+            *[F.col("row")[name].alias(name) for name in docs.columns],
+            *([F.col("probability").alias(probability_column)] if probability_column else []),
+        )
     )
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents sampled to tempered shares of source, language and topic, with their probabilities."""
     docs = spark.read.parquet(table_path(source_dir, "documents"))
-    return sample_to_targets(docs).select("doc_id", "source", "lang", "sampling_probability")
+    sampled = sample_to_targets(docs, probability_column="sampling_probability")
+    return sampled.select("doc_id", "source", "lang", "sampling_probability")

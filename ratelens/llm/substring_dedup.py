@@ -132,24 +132,31 @@ def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.binary()).cast(pa.string())
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, spans_column: str | None = None) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut out of ``text``.
 
-    Adds ``removed_spans``, the byte offsets of what was cut (null where
-    nothing was); all other columns and rows stay.  Null and empty texts and
-    rows without ``doc_id`` are left alone, and rows that repeat an id are cut
-    alike.  A passage that repeats within one document is also kept once.
+    All rows and other columns stay.  ``spans_column`` names a column to add
+    with the byte offsets of what was cut, null where nothing was.
+
+    Null and empty texts and rows without ``doc_id`` are left alone, and rows
+    that repeat an id are cut alike.  A passage that repeats within one
+    document is also kept once.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spans = work.save(repeated_spans(texts, min_bytes), "spans")
-    found = spans.select(F.col("doc_id").alias("_spans_doc_id"), F.col("spans").alias("removed_spans"))
-    joined = docs.drop("removed_spans").join(found, F.col("doc_id") == F.col("_spans_doc_id"), "left").drop("_spans_doc_id")
-    return joined.withColumn("text", without_spans("text", "removed_spans"))
+    rows = docs.select("doc_id", F.struct(*[docs[name] for name in docs.columns]).alias("row"))
+    joined = rows.join(spans, "doc_id", "left")
+    columns = [
+        without_spans(F.col("row.text").cast("string"), "spans").alias("text") if name == "text" else F.col("row")[name].alias(name)
+        for name in docs.columns
+    ]
+    return joined.select(*columns, *([F.col("spans").alias(spans_column)] if spans_column else []))
 
 
 def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its text without passages that earlier documents hold, and what was removed."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text")
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
-    return remove_repeated_passages(docs).withColumn("removed_bytes", F.coalesce(removed, F.lit(0).cast("long")))
+    found = remove_repeated_passages(docs, spans_column="removed_spans")
+    return found.withColumn("removed_bytes", F.coalesce(removed, F.lit(0).cast("long")))
