@@ -152,7 +152,7 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
 
     fitting = used.filter(~F.col("holds_back")).select("statistics", F.col("good").cast("double").alias("good"))
     partial = fitting.repartition(PARTIAL_SUMS).mapInArrow(sums, "products binary").collect()
-    products = sum(np.frombuffer(row["products"]).reshape(size, size + 1) for row in partial)
+    products = sum((np.frombuffer(row["products"]).reshape(size, size + 1) for row in partial), np.zeros((size, size + 1)))
     documents = max(products[-1, size - 1], 1.0)
     weights = np.linalg.solve(products[:, :size] + RIDGE * documents / size * np.eye(size), products[:, size])
     model = QualityModel(mean, deviation, weights, np.zeros(1), np.full(1, 0.5))
