@@ -31,9 +31,10 @@ PRIOR_DOCUMENTS = 20.0
 # How often the declared language or the address suffix is taken to be right.
 DECLARED_TRUST = 0.8
 SUFFIX_TRUST = 0.6
-# A text fits no language when each trigram is less likely, by this much on
-# average and in logarithms, than one drawn at random.
+# A text fits no language when its trigrams are less likely than ones drawn at
+# random: in logarithms, by this much each and by the second number together.
 MISFIT = 1.0
+LEAST_MISFIT = 20.0
 # A language needs at least this posterior probability to be accepted.
 MIN_PROBABILITY = 0.5
 
@@ -140,7 +141,7 @@ def _text_evidence(docs: DataFrame, profiles: Profiles) -> DataFrame:
                 total = np.zeros(table.shape[1])
                 for low in range(0, len(features), 1 << 16):
                     total += table[features[low : low + (1 << 16)]].sum(axis=0)
-                fits = len(features) and len(total) and total.max() > -(math.log(FEATURES) + MISFIT) * len(features)
+                fits = len(features) and len(total) and total.max() > -(math.log(FEATURES) + MISFIT) * len(features) - LEAST_MISFIT
                 found.append(total * INDEPENDENCE if fits else None)
             columns = [batch.column(field.name) for field in others]
             yield pa.RecordBatch.from_arrays(
