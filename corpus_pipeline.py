@@ -64,7 +64,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def encode_for_training(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, and the bytes they decode to."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
-    return bpe.decode_ids(bpe.encode_documents(docs, ranks), ranks)
+    return bpe.encode_documents(docs, ranks)
 
 
 STAGES = [

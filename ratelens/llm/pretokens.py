@@ -1,10 +1,10 @@
 """Splitting texts into words that byte-level BPE encodes independently.
 
-The split pattern of these tokenizers never joins what stands before a
-single space with the space: a space between two characters that are not
-white space always begins a new match.  Texts are cut there, so a word is a
-leading space with all up to the next such space, and the ids of a text are
-those of its words in order.  Equal words are encoded once.
+The split pattern of these tokenizers always begins a new match at some
+places: at a single space between two characters that are not white space,
+around a single line break, and where punctuation follows a letter or digit.
+Texts are cut there, so the ids of a text are those of its words in order,
+and equal words are encoded once.
 """
 
 from __future__ import annotations
@@ -18,12 +18,27 @@ import pyarrow.compute as pc
 
 from ratelens.llm.shingles import mix, powers
 
-_ASCII_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21)])
-# White space outside ASCII: two bytes C2 85 or C2 A0, or three bytes E1 9A xx, E2 80 xx, E2 81 xx, E3 80 xx.
-_LEADS_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE, _ALNUM, _SIGN, _WIDE = 1, 2, 3, 4
+
+
+def _kinds() -> np.ndarray:
+    """Kind of each byte: ASCII white space, letter or digit, other sign, or the start of a wide character.
+
+    White space outside ASCII is C2 85, C2 A0, or three bytes E1 9A xx,
+    E2 80 xx, E2 81 xx or E3 80 xx; ``_WIDE`` marks their first bytes.
+    """
+    kinds = np.zeros(256, np.uint8)
+    kinds[0x21:0x7F] = _SIGN
+    kinds[[code for code in range(128) if chr(code).isalnum()]] = _ALNUM
+    kinds[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = _SPACE
+    kinds[[0xC2, 0xE1, 0xE2, 0xE3]] = _WIDE
+    return kinds
+
+
+_KINDS = _kinds()
 _SECOND_OF_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A])
 _BYTE_VALUES = mix(np.arange(2001, 2257, dtype=np.uint64))
-_STRETCH = 1 << 20
+_STRETCH = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -38,17 +53,23 @@ class Words:
 def word_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Offsets where words begin in the concatenated bytes of texts that begin at ``text_starts``.
 
-    Where a neighbour of a space might be white space outside ASCII the text
-    is not cut, which only makes a longer word.
+    Where a neighbour might be white space outside ASCII the text is not cut,
+    which only makes a longer word.
     """
-    at = np.flatnonzero(codes == 0x20)
-    at = at[(at > 0) & (at < len(codes) - 1)]
-    before, after = codes[at - 1], codes[at + 1]
-    wide = (codes[at - 2] == 0xC2) & ((before == 0xA0) | (before == 0x85))
-    wide |= _LEADS_SPACE[codes[at - 3]] & _SECOND_OF_SPACE[codes[at - 2]]
-    cut = ~(_ASCII_SPACE[before] | _ASCII_SPACE[after] | _LEADS_SPACE[after] | wide)
+    kinds = _KINDS[codes]
     begins = np.zeros(len(codes), bool)
-    begins[at[cut]] = begins[text_starts] = True
+    begins[1:] = (kinds[1:] == _SIGN) & (kinds[:-1] == _ALNUM)
+    at = np.flatnonzero((codes == 0x20) | (codes == 0x0A))
+    at = at[(at > 0) & (at < len(codes) - 1)]
+    last, second = codes[at - 1], codes[at - 2]
+    wide = (second == 0xC2) & ((last == 0xA0) | (last == 0x85))
+    wide |= (kinds[at - 3] == _WIDE) & _SECOND_OF_SPACE[second]
+    after_text = (kinds[at - 1] != _SPACE) & ~wide
+    alone = after_text & (kinds[at + 1] != _SPACE) & (kinds[at + 1] != _WIDE)
+    line_break = codes[at] == 0x0A
+    begins[at[np.where(line_break, after_text, alone)]] = True
+    begins[at[line_break & alone] + 1] = True
+    begins[text_starts] = True
     return np.flatnonzero(begins)
 
 
@@ -66,18 +87,24 @@ def split_words(texts: pa.Array) -> Words:
     while low < len(starts):
         high = max(low + 1, int(np.searchsorted(edges, edges[low] + _STRETCH, "right")) - 1)
         part = codes[edges[low] : edges[high]]
-        up, down = powers(1 << max(20, len(part).bit_length()))
+        up, down = powers(1 << max(19, len(part).bit_length()))
         sums = np.append(np.uint64(0), np.cumsum(_BYTE_VALUES[part] * up[: len(part)]))
         places = edges[low : high + 1] - edges[low]
         hashes[low:high] = (sums[places[1:]] - sums[places[:-1]]) * down[places[:-1]]
         low = high
-    _, first, inverse = np.unique(mix(hashes + np.diff(edges).astype(np.uint64)), return_index=True, return_inverse=True)
-    order = np.argsort(first)
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
-    vocabulary = [data[edges[k] : edges[k + 1]] for k in first[order]]
+    hashes = mix(hashes + np.diff(edges).astype(np.uint64))
+    order = np.argsort(hashes)
+    opens = np.diff(hashes[order], prepend=0) != 0
+    opens[:1] = True
+    first = np.minimum.reduceat(order, np.flatnonzero(opens)) if len(order) else order
+    by_place = np.argsort(first)
+    rank = np.empty(len(first), np.uint32)
+    rank[by_place] = np.arange(len(first), dtype=np.uint32)
+    numbers = np.empty(len(order), np.uint32)
+    numbers[order] = rank[np.cumsum(opens) - 1]
+    vocabulary = [data[edges[k] : edges[k + 1]] for k in first[by_place].tolist()]
     counts = np.diff(np.append(0, np.searchsorted(starts, ends)))
-    return Words(vocabulary, rank[inverse], counts)
+    return Words(vocabulary, numbers, counts)
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -35,11 +35,14 @@ def test_encoding_equals_the_library_and_decodes(spark, ranks, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 2000)
     encoding = tiktoken.Encoding("ranks", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = odd_documents(spark)
-    found = bpe.decode_ids(bpe.encode_documents(docs, ranks), ranks).collect()
+    encoded = bpe.encode_documents(docs, ranks).cache()
+    found = encoded.collect()
     texts = [(row["doc_id"], row["text"] or "") for row in docs.collect()]
     wanted = [(doc_id, encoding.encode_ordinary(text), text.encode()) for doc_id, text in texts]
     result = [(row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist(), bytes(row["decoded"])) for row in found]
     assert sorted(result, key=str) == sorted(wanted, key=str)
+    again = bpe.decode_ids(encoded.drop("decoded"), ranks)
+    assert sorted(map(str, again.collect())) == sorted(map(str, found))
     assert bpe.encode_documents(docs.limit(0), ranks).count() == 0
 
 
