@@ -29,7 +29,8 @@ MIN_BYTES = 100
 # Without white space for so many bytes, any character may begin a chunk.
 LONG_WORD = 32
 
-_CHUNKS = "doc_id long, start int, end int, digest long"
+# A chunk's span holds its start offset in the upper and its end in the lower 32 bits.
+_CHUNKS = "doc_id long, span long, digest long"
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 _BYTE_VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
@@ -73,23 +74,17 @@ def chunk_digests(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _chunks(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts, ends, digests = [], [], [], []
+            ids, spans, digests = [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
                 codes = np.frombuffer(text.as_py(), np.uint8)
                 begin = chunk_starts(codes)
                 ids.append(np.full(len(begin), doc_id, np.int64))
-                starts.append(begin)
-                ends.append(np.append(begin[1:], len(codes)))
+                spans.append((begin << 32) | np.append(begin[1:], len(codes)))
                 digests.append(chunk_digests(codes, begin))
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(ids)),
-                        pa.array(np.concatenate(starts).astype(np.int32)),
-                        pa.array(np.concatenate(ends).astype(np.int32)),
-                        pa.array(np.concatenate(digests).view(np.int64)),
-                    ],
-                    ["doc_id", "start", "end", "digest"],
+                    [pa.array(np.concatenate(x)) for x in (ids, spans, [digest.view(np.int64) for digest in digests])],
+                    ["doc_id", "span", "digest"],
                 )
 
     return docs.filter("doc_id IS NOT NULL AND text <> ''").mapInArrow(cut, _CHUNKS)
@@ -105,8 +100,16 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     chunks = _chunks(docs)
     counts = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("digest")
     repeated = chunks.join(counts, "digest")
-    firsts = repeated.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    later = repeated.join(firsts, "digest").filter(F.struct("doc_id", "start") != F.col("first"))
+    firsts = repeated.groupBy("digest").agg(F.min(F.struct("doc_id", "span")).alias("first"))
+    later = (
+        repeated.join(firsts, "digest")
+        .filter(F.struct("doc_id", "span") != F.col("first"))
+        .select(
+            "doc_id",
+            F.shiftright("span", 32).cast("int").alias("start"),
+            F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("end"),
+        )
+    )
     in_text = Window.partitionBy("doc_id").orderBy("start", "end")
     runs = later.withColumn("opens", (F.lag("end").over(in_text).eqNullSafe(F.col("start"))).cast("int")).withColumn(
         "run", F.sum(1 - F.col("opens")).over(in_text)
