@@ -1,46 +1,19 @@
-"""Join helpers that broadcast only sides whose size has been checked."""
+"""Joins with dimension tables; Spark's statistics and adaptive execution choose how they run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, fits: bool | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; pass ``fits`` when the
-    bound is already known.  A larger side is left unmarked, so Spark plans
-    a shuffle join (and AQE may still broadcast it at runtime if it turns
-    out small after filtering).
-    """
-    if fits is None:
-        fits = has_at_most(df, max_rows)
-    return F.broadcast(df) if fits else df
-
 
 def attach_code(df: DataFrame, codes: DataFrame, key: str = "state", code: str = "abbrev") -> DataFrame:
-    """Add the code of each row's ``key``; rows without an exact match drop out.
-
-    The size check reads the raw lookup: removing duplicates only shrinks it.
-    """
-    fits = has_at_most(codes, DEFAULT_BROADCAST_ROWS)
-    lookup = codes.select(key, code).dropna(subset=[key]).dropDuplicates([key])
-    return df.join(bounded_broadcast(lookup, fits=fits), key, "inner")
+    """Add the code of each row's ``key``; rows without an exact match drop out."""
+    return df.join(codes.select(key, code).dropna(subset=[key]).dropDuplicates([key]), key, "inner")
 
 
 def distinct_keys(dimension: DataFrame, key: str) -> DataFrame:
-    """Distinct non-NULL ``key`` values of a dimension, broadcast when the raw table is small."""
-    fits = has_at_most(dimension, DEFAULT_BROADCAST_ROWS)
-    return bounded_broadcast(dimension.select(key).dropna().distinct(), fits=fits)
+    """Distinct non-NULL ``key`` values of a dimension."""
+    return dimension.select(key).dropna().distinct()
 
 
 def members_of(rows: DataFrame, keys: list[str], column: str, values: list[str]) -> DataFrame:

@@ -39,8 +39,3 @@ def carried_pct_change(
         .withColumn(rising_name, rising(F.col("_change")))
         .drop(filled, "_change")
     )
-
-
-def value_in_year(value: Column, year: Column, base_year: int, series: list[str]) -> Column:
-    """The series' value in ``base_year``, broadcast to every row of the series."""
-    return F.max(F.when(year == F.lit(base_year), value)).over(Window.partitionBy(*series))

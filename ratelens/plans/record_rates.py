@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 from ratelens.functions.arithmetic import rate, relative_change_pct, round_half_away, safe_ratio
 from ratelens.functions.calendar import days_in_year
 from ratelens.operators.aggregate import sum_or_zero
-from ratelens.operators.joins import bounded_broadcast, has_at_most
 from ratelens.plans.ingest import typed_area_panel
 from ratelens.plans.records import (
     COHORTS,
-    MAX_BANDS,
     FIRST_YEAR,
     LAST_YEAR,
     SEXES,
@@ -61,17 +59,13 @@ class RecordRates:
         self.inputs = inputs
         self.current = current
 
-    @cached_property
-    def bands_fit(self) -> bool:
-        return has_at_most(self.inputs.standard_population, MAX_BANDS)
-
     @cached_property
     def cells(self) -> DataFrame:
         """Event counts per cell from current records (NULL fields kept as groups)."""
         if self.current is None:
-            standardised = standardised_records(self.inputs, self.bands_fit)
+            standardised = standardised_records(self.inputs)
         else:
-            standardised = standardised_frame(self.current, self.inputs.standard_population, self.bands_fit)
+            standardised = standardised_frame(self.current, self.inputs.standard_population)
         return event_cells(standardised)
 
     @cached_property
@@ -81,7 +75,7 @@ class RecordRates:
 
     @cached_property
     def areas(self) -> DataFrame:
-        """``(district_id, state)`` of the districts table, broadcast when small."""
+        """``(district_id, state)`` of the districts table."""
         return district_areas(self.inputs.districts)
 
     def counted(self, years: tuple[int, int] | None = (FIRST_YEAR, LAST_YEAR)) -> DataFrame:
@@ -98,8 +92,7 @@ class RecordRates:
         std = self.inputs.standard_population.select("age_group", "std_population")
         total = std.select(F.sum("std_population")).scalar()
         bands = std.select(F.count(F.lit(1))).scalar()
-        weights = std.select("age_group", (F.col("std_population") / total).alias("weight"), bands.alias("bands"))
-        return bounded_broadcast(weights, fits=self.bands_fit)
+        return std.select("age_group", (F.col("std_population") / total).alias("weight"), bands.alias("bands"))
 
 
 def standardised_rates(events_g: DataFrame, population_g: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:

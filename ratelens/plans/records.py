@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.calendar import SECONDS_PER_DAY, utc_month_index, utc_year
-from ratelens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, distinct_keys, has_at_most
+from ratelens.operators.joins import distinct_keys
 from ratelens.operators.latest import latest_per_key
 from ratelens.plans import sql_cells as _q
 from ratelens.sources import storage
@@ -95,17 +95,8 @@ def clean_code(text: Column) -> Column:
     return F.upper(F.trim(text))
 
 
-# Standard populations beyond this many age bands are not broadcast.
-MAX_BANDS = 1000
-
-
-def standardised_frame(current: DataFrame, standard_population: DataFrame, bands_fit: bool | None = None) -> DataFrame:
-    """Current records with coded sex, age group, state code and event year.
-
-    The age-band lookup has at most 121 rows per band, so it is broadcast
-    when the standard population has at most ``MAX_BANDS`` bands
-    (``bands_fit`` passes that check's result when already known).
-    """
+def standardised_frame(current: DataFrame, standard_population: DataFrame) -> DataFrame:
+    """Current records with coded sex, age group, state code and event year."""
     sex = clean_code(F.col("sex"))
     rows = current.select(
         "record_id",
@@ -116,17 +107,14 @@ def standardised_frame(current: DataFrame, standard_population: DataFrame, bands
         clean_age(F.col("age")).alias("age_years"),
         "cohort",
     )
-    if bands_fit is None:
-        bands_fit = has_at_most(standard_population, MAX_BANDS)
-    bands = bounded_broadcast(age_band_lookup(standard_population), fits=bands_fit)
-    return rows.join(bands, "age_years", "left").select(
+    return rows.join(age_band_lookup(standard_population), "age_years", "left").select(
         "record_id", "district_id", "state_code", "year", "sex", "age_years", "age_group", "cohort"
     )
 
 
-def standardised_records(inputs: Inputs, bands_fit: bool | None = None) -> DataFrame:
+def standardised_records(inputs: Inputs) -> DataFrame:
     current = current_records(inputs.death_records, STANDARDISE_COLUMNS)
-    return standardised_frame(current, inputs.standard_population, bands_fit)
+    return standardised_frame(current, inputs.standard_population)
 
 
 def event_cells(standardised: DataFrame) -> DataFrame:
@@ -135,8 +123,8 @@ def event_cells(standardised: DataFrame) -> DataFrame:
 
 
 def district_areas(districts: DataFrame) -> DataFrame:
-    """``(district_id, state)``, broadcast when its size allows."""
-    return bounded_broadcast(districts.select("district_id", "state"))
+    """``(district_id, state)`` of each district."""
+    return districts.select("district_id", "state")
 
 
 def latest_estimates_frame(estimates: DataFrame) -> DataFrame:
@@ -158,12 +146,8 @@ INVALID_REASONS = ["no_district", "no_state", "state_mismatch", "bad_sex", "bad_
 def validated_frame(standardised: DataFrame, districts: DataFrame, area_codes: DataFrame) -> DataFrame:
     """Standardised records with the array of reasons they fail validation."""
     d = district_areas(districts).withColumnRenamed("state", "_district_state")
-    codes = bounded_broadcast(
-        area_codes.select(F.col("abbrev").alias("state_code"), F.col("state").alias("_code_state")).dropDuplicates(
-            ["state_code"]
-        ),
-        fits=has_at_most(area_codes, DEFAULT_BROADCAST_ROWS),
-    )
+    named = area_codes.select(F.col("abbrev").alias("state_code"), F.col("state").alias("_code_state"))
+    codes = named.dropDuplicates(["state_code"])
     rows = standardised.join(d.withColumn("_known_district", F.lit(True)), "district_id", "left").join(
         codes.withColumn("_known_code", F.lit(True)), "state_code", "left"
     )
@@ -211,7 +195,7 @@ def record_quality_frame(records: DataFrame, districts: DataFrame) -> DataFrame:
         F.count_if(F.col("district_id").isNull()).alias("null_district"),
         F.count_if(F.col("district_id").isNotNull() & F.col("_known").isNull()).alias("unknown_district"),
         F.count_if(F.col("residence_state").isNull()).alias("null_state"),
-        F.count_if(F.col("residence_state").isNotNull() & ~F.col("residence_state").rlike("^[A-Z]{2}$")).alias(
+        F.count_if(F.col("residence_state").isNotNull() & ~F.col("residence_state").rlike(r"^[A-Z]{2}\z")).alias(
             "uncoded_state_text"
         ),
         F.count_if(F.coalesce(~F.col("sex").isin(*SEXES), F.lit(True))).alias("sex_not_m_f"),
@@ -291,12 +275,17 @@ def registration_completeness_frame(records: DataFrame, months: int = 36) -> Dat
     )
 
 
-def approx_distinct_frame(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct record ids per state code and event year (HyperLogLog++)."""
+def approx_distinct_frame(records: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct record ids per state code and event year.
+
+    The sketch keeps small groups exactly, so the error stays within a few
+    percent for groups of any size.
+    """
+    sketch = F.hll_sketch_agg("record_id", log_buckets)
     return (
         records.filter(F.col("residence_state").isNotNull())
         .groupBy(clean_code(F.col("residence_state")).alias("state_code"), utc_year(F.col("event_date")).alias("year"))
-        .agg(F.approx_count_distinct("record_id", rsd).cast("double").alias("estimated_records"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimated_records"))
     )
 
 

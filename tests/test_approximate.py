@@ -13,7 +13,7 @@ from ratelens.plans.records import clean_code
 from ratelens.functions.calendar import utc_year
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_distinct_records_within_five_percent(spark, data_root, folder):
     source = os.path.join(data_root, folder)
     estimate = {(r.state_code, r.year): r.estimated_records for r in records.approx_distinct_records(spark, source).collect()}
@@ -47,3 +47,14 @@ def test_rate_quantiles_within_rank_tolerance(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == answer]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_small_groups_are_within_five_percent(spark):
+    """Many made-up groups of 5 to 20 records, where one record more or less is already 5 %."""
+    rows = spark.range(12_000).selectExpr(
+        "xxhash64(id) AS record_id",
+        "concat(char(65 + int(id / 12) % 26), 'A') AS residence_state",
+        "make_timestamp(1900 + int(id / 12 / 26), 6, 1, 0, 0, 0) AS event_date",
+    )
+    estimates = records.approx_distinct_frame(rows.unionByName(rows)).collect()
+    assert len(estimates) == 1000 and all(abs(r.estimated_records - 12) <= 0.6 for r in estimates)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ratelens.operators import (
-    bounded_broadcast,
     carried_pct_change,
     duplicate_keys,
     first_by,
@@ -13,7 +12,6 @@ from ratelens.operators import (
     null_counts,
     top_and_bottom_k,
 )
-from ratelens.operators.joins import has_at_most
 
 
 def test_carried_pct_change_with_and_without_fill(spark):
@@ -66,16 +64,6 @@ def test_quality_checks(spark):
     assert {r.column_name: r.null_count for r in null_counts(df).collect()} == {"k": 1, "n": 1}
 
 
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(5)
-    assert has_at_most(small, 5) and not has_at_most(small, 4)
-    hinted = bounded_broadcast(small, 5)
-    plan = spark.range(100).join(hinted, "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan.lower()
-    plain = bounded_broadcast(spark.range(50), 10)
-    assert "broadcast" not in spark.range(100).join(plain, "id")._jdf.queryExecution().optimizedPlan().toString().lower()
-
-
 def test_strict_decimal_fails_on_bad_text(spark):
     import pytest
     from pyspark.errors import PySparkException
