@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # or a bare fraction.  No exponent, no separators, no inf/nan.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # A plain whole number: optional sign and digits only.
-PLAIN_WHOLE = r"^[+-]?[0-9]+$"
+PLAIN_WHOLE = r"^[+-]?[0-9]+\z"
 # Markers that publishers use for cells that are withheld or not available.
 MISSING_MARKERS = (".", "--", "--*", "<10")
 

@@ -138,7 +138,7 @@ def export_row_kind(key_name: Column | None = None) -> Column:
     label = trimmed("key_label")
     blank = ~F.greatest(*[_non_empty(c) for c in EXPORT_TEXT_CELLS])
     has_measure = F.greatest(*[_non_empty(c) for c in EXPORT_MEASURES])
-    year_ok = (key_name != F.lit("Year")) | label.rlike(r"^[+-]?[0-9]+$")
+    year_ok = (key_name != F.lit("Year")) | label.rlike(r"^[+-]?[0-9]+\z")
     return (
         F.when(blank, F.lit("blank"))
         .when(label == F.lit("Total"), F.lit("total"))

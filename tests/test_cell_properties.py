@@ -17,7 +17,7 @@ DECIMAL = re.compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)")
 WHOLE = re.compile(r"[+-]?[0-9]+")
 
 texts = st.lists(
-    st.one_of(st.none(), st.text(alphabet="0123456789.,+- <>*e", max_size=8)), min_size=1, max_size=25
+    st.one_of(st.none(), st.text(alphabet="0123456789.,+- <>*e\n", max_size=8)), min_size=1, max_size=25
 )
 
 
