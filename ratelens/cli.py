@@ -2,6 +2,7 @@
 
     spark-submit ratelens/cli.py rate_gap /data/mortality --output /data/results/rate_gap
     python -m ratelens pooled_area_rate /data/mortality --show 20
+    python -m ratelens area_extremes /data/mortality --param k=3 --param years=[2010,2015]
     python -m ratelens --list
 
 Jobs are the public functions of the plan and streaming modules whose
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +40,26 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def parameters(given: list[str]) -> dict[str, object]:
+    """Job parameters from ``NAME=VALUE`` texts; values that are not JSON stay text."""
+    found = {}
+    for name, _, value in (text.partition("=") for text in given):
+        try:
+            found[name] = json.loads(value)
+        except ValueError:
+            found[name] = value
+    return found
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ratelens", description="Run one ratelens job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("source_dir", nargs="?", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE", help="parameter of the job, as JSON or plain text"
+    )
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -54,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in available or not args.source_dir:
         parser.error(f"give a job ({', '.join(sorted(available))}) and a source folder")
     spark = SparkSession.builder.appName(f"ratelens-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.source_dir)
+    result = available[args.job](spark, args.source_dir, **parameters(args.param))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -326,11 +326,13 @@ def pooled_area_rate_excluding_suppressed(
     return pooled_area_rate_frame(typed_area_panel(inputs.area_panel_rows), inputs.area_codes, years, "exclude")
 
 
-def region_highlight(spark: SparkSession, source_dir: str, regions: list[str] | None = None) -> DataFrame:
-    """Pooled area rates of chosen regions, with bounds over all areas."""
+def region_highlight(
+    spark: SparkSession, source_dir: str, regions: list[str] | None = None, years: tuple[int, int] = POOL_YEARS
+) -> DataFrame:
+    """Pooled area rates of chosen regions over a year range, with bounds over all areas."""
     inputs = Inputs(spark, source_dir)
     panel = typed_area_panel(inputs.area_panel_rows)
-    return region_highlight_frame(pooled_area_rate_frame(panel, inputs.area_codes), panel, regions)
+    return region_highlight_frame(pooled_area_rate_frame(panel, inputs.area_codes, years), panel, regions)
 
 
 def national_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -348,10 +350,13 @@ def area_sex_series(spark: SparkSession, source_dir: str, states: list[str] | No
     return area_sex_series_frame(typed_area_sex_panel(Inputs(spark, source_dir).area_sex_rows), states)
 
 
-def area_extremes(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    """Per workbook, the k highest and k lowest pooled area rates."""
+def area_extremes(
+    spark: SparkSession, source_dir: str, k: int = 5, years: tuple[int, int] = POOL_YEARS
+) -> DataFrame:
+    """Per workbook, the k highest and k lowest pooled area rates over a year range."""
     inputs = Inputs(spark, source_dir)
-    return area_extremes_frame(pooled_area_rate_frame(typed_area_panel(inputs.area_panel_rows), inputs.area_codes), k)
+    pooled = pooled_area_rate_frame(typed_area_panel(inputs.area_panel_rows), inputs.area_codes, years)
+    return area_extremes_frame(pooled, k)
 
 
 def suppression_summary(spark: SparkSession, source_dir: str) -> DataFrame:
