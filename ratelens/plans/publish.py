@@ -3,8 +3,9 @@
 Each table is replaced as a whole new version (see
 :mod:`ratelens.sources.storage`), so a failed run leaves every table wholly
 old or wholly new, and republishing unchanged input gives the same tables.
-The report lists each written table with its row count, gathered while
-writing.
+Each table is also a name in the catalog, readable as
+``spark.table("<database>.<table>")``.  The report lists each written table
+with its row count, gathered while writing.
 """
 
 from __future__ import annotations
@@ -53,14 +54,12 @@ def dashboard_tables(inputs: Inputs) -> dict[str, DataFrame]:
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the crude-rate comparisons as named tables; report their sizes."""
-    root = storage.warehouse_dir(spark, source_dir)
-    return storage.write_tables(spark, root, mart_tables(Inputs(spark, source_dir)))
+    return storage.publish_tables(spark, source_dir, mart_tables(Inputs(spark, source_dir)))
 
 
 def refresh_dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute and write the five dashboard data sets; report their sizes."""
-    root = storage.warehouse_dir(spark, source_dir)
-    return storage.write_tables(spark, root, dashboard_tables(Inputs(spark, source_dir)))
+    return storage.publish_tables(spark, source_dir, dashboard_tables(Inputs(spark, source_dir)))
 
 
 # ------------------------------------------------------------ SQL statements

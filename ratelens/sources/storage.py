@@ -105,7 +105,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> int:
+def replace_table(df: DataFrame, root: str, name: str) -> int:
     """Write ``df`` as the new content of table ``name``; returns its row count.
 
     The count is gathered while writing through an observation, so the data
@@ -114,10 +114,7 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     stamp = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     observation = Observation(f"rows_{name}_{stamp[-8:]}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/{name}/{stamp}")
+    observed.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}/{stamp}")
     return int(observation.get["rows"])
 
 
@@ -148,3 +145,29 @@ def register_views(spark: SparkSession, root: str, names: list[str]) -> list[str
             table.createOrReplaceTempView(name)
             registered.append(name)
     return registered
+
+
+def database_name(source_dir: str) -> str:
+    """Catalog database of the tables derived from ``source_dir``."""
+    return "ratelens_" + "".join(ch if ch.isalnum() else "_" for ch in _source_key(source_dir)).lower()
+
+
+def publish_tables(spark: SparkSession, source_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Replace several tables and point their catalog names at the new versions.
+
+    Downstream users read ``spark.table("<database>.<table>")``, with the
+    database of :func:`database_name`.  A name moves only after its table is
+    wholly written, so a failed write leaves the old rows readable.  Names
+    last as long as the session's catalog does.
+    """
+    root, database = warehouse_dir(spark, source_dir), database_name(source_dir)
+    report = write_tables(spark, root, tables)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    for name in tables:
+        table, path = f"{database}.{name}", committed_version(spark, root, name)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return report
