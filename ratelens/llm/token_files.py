@@ -36,9 +36,9 @@ MAGIC = b"TOKENS01"
 # Ids in a block; a multiple of 8, so that blocks end on whole bytes.
 BLOCK_IDS = 1 << 16
 # Bytes of text encoded at a time.
-PART_BYTES = 4 << 20
+PART_BYTES = 3 << 20
 # Distinct words whose ids a worker remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1_500_000
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
