@@ -6,6 +6,7 @@ import uuid
 
 from pyarrow import NativeFile, fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 def new_file(folder: str, suffix: str) -> tuple[NativeFile, str]:
@@ -24,3 +25,8 @@ def open_file(path: str) -> NativeFile:
     """Open a file for reading at any place."""
     store, name = fs.FileSystem.from_uri(path)
     return store.open_input_file(name)
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """A list of files dealt over all tasks; its rows are few and short, but reading what they name is not."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")

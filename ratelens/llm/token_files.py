@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelens.llm.files import new_file, open_file
+from ratelens.llm.files import new_file, open_file, spread
 from ratelens.llm.pretokens import as_binary, gather, in_parts, per_text, split_words
 from ratelens.llm.workspace import Workspace
 from ratelens.sources.tables import table_path
@@ -233,7 +233,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         )
                         low = high
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return spread(placed).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm.files import new_file, open_file
+from ratelens.llm.files import new_file, open_file, spread
 from ratelens.llm.workspace import Workspace
 from ratelens.sources.tables import table_path
 
@@ -187,7 +187,7 @@ def _segments(archives: DataFrame) -> DataFrame:
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, _SEGMENTS)
+    return spread(archives.select("path")).mapInArrow(read, _SEGMENTS)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
