@@ -149,7 +149,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, spans_
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spans = work.save(repeated_spans(texts, min_bytes), "spans")
     rows = docs.select("doc_id", F.struct(*[docs[name] for name in docs.columns]).alias("row"))
-    joined = rows.join(spans, "doc_id", "left")
+    # The spans grow with the documents, so they are merged, never broadcast.
+    joined = rows.join(spans.hint("merge"), "doc_id", "left")
     columns = [
         without_spans(F.col("row.text").cast("string"), "spans").alias("text") if name == "text" else F.col("row")[name].alias(name)
         for name in docs.columns
