@@ -102,7 +102,8 @@ def _with_next_in_reach(docs: DataFrame, ranges: int) -> DataFrame:
     own = F.struct(F.col("home"), F.lit(False).alias("guest"))
     away = F.struct(F.col("visited").alias("home"), F.lit(True).alias("guest"))
     places = F.when(F.col("doc_id") == F.col("first_id"), F.array(own, away)).otherwise(F.array(own))
-    return dealt.join(visits, "home").select(F.explode(places).alias("place"), "doc_id", "text").select("place.*", "doc_id", "text")
+    # One row for each range, so the table is small whatever the number of documents.
+    return dealt.join(F.broadcast(visits), "home").select(F.explode(places).alias("place"), "doc_id", "text").select("place.*", "doc_id", "text")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
