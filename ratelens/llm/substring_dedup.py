@@ -10,6 +10,7 @@ common phrase.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ratelens.llm.hot_keys import join_key_facts
 from ratelens.llm.shingles import mix, powers
 from ratelens.llm.workspace import Workspace
 from ratelens.sources.tables import table_path
@@ -30,7 +32,9 @@ MIN_BYTES = 100
 LONG_WORD = 32
 
 # A chunk's span holds its start offset in the upper and its end in the lower 32 bits.
-_CHUNKS = "doc_id long, span long, digest long"
+# ``text_key`` tells texts of the same id apart, and ``again`` marks a chunk that
+# stands earlier in the same text.
+_CHUNKS = "doc_id long, text_key long, span long, digest long, again boolean"
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 _BYTE_VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
@@ -71,54 +75,69 @@ def chunk_digests(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(digests + np.diff(edges).astype(np.uint64))
 
 
+def _repeats_within(digests: np.ndarray) -> np.ndarray:
+    again = np.ones(len(digests), bool)
+    again[np.unique(digests, return_index=True)[1]] = False
+    return again
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, spans, digests = [], [], []
+            columns = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
-                codes = np.frombuffer(text.as_py(), np.uint8)
+                raw = text.as_py()
+                codes = np.frombuffer(raw, np.uint8)
                 begin = chunk_starts(codes)
-                ids.append(np.full(len(begin), doc_id, np.int64))
-                spans.append((begin << 32) | np.append(begin[1:], len(codes)))
-                digests.append(chunk_digests(codes, begin))
-            if ids:
+                digests = chunk_digests(codes, begin)
+                columns.append(
+                    (
+                        np.full(len(begin), doc_id, np.int64),
+                        np.full(len(begin), zlib.crc32(raw), np.int64),
+                        (begin << 32) | np.append(begin[1:], len(codes)),
+                        digests.view(np.int64),
+                        _repeats_within(digests),
+                    )
+                )
+            if columns:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in (ids, spans, [digest.view(np.int64) for digest in digests])],
-                    ["doc_id", "span", "digest"],
+                    [pa.array(np.concatenate(parts)) for parts in zip(*columns)],
+                    ["doc_id", "text_key", "span", "digest", "again"],
                 )
 
     return docs.filter("doc_id IS NOT NULL AND text <> ''").mapInArrow(cut, _CHUNKS)
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``(doc_id, spans)`` of documents with passages that occurred before.
+def repeated_spans(docs: DataFrame, work: Workspace, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``(doc_id, text_key, spans)`` of texts with passages that occurred before.
 
-    ``docs`` has ``doc_id`` and ``text``.  Spans are ``(start, end)`` byte
-    offsets in the UTF-8 text, in order.  The first occurrence is that with
-    the smallest document id, then offset.
+    ``docs`` has ``doc_id`` and ``text``; ``text_key`` is the text's CRC-32.
+    Spans are ``(start, end)`` byte offsets in the UTF-8 text, in order.  The
+    first occurrence is that with the smallest document id, then offset.
     """
     chunks = _chunks(docs)
-    counts = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").select("digest")
-    repeated = chunks.join(counts, "digest")
-    firsts = repeated.groupBy("digest").agg(F.min(F.struct("doc_id", "span")).alias("first"))
+    uses = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("uses"), F.min("doc_id").alias("first_id"))
+    repeated = work.save(uses.filter("uses > 1"), "repeated-chunks")
     later = (
-        repeated.join(firsts, "digest")
-        .filter(F.struct("doc_id", "span") != F.col("first"))
+        join_key_facts(chunks, repeated, "digest", "uses", spread_by="doc_id")
+        .filter("again OR doc_id > first_id")
         .select(
             "doc_id",
+            "text_key",
             F.shiftright("span", 32).cast("int").alias("start"),
             F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("end"),
         )
     )
-    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
-    runs = later.withColumn("opens", (F.lag("end").over(in_text).eqNullSafe(F.col("start"))).cast("int")).withColumn(
-        "run", F.sum(1 - F.col("opens")).over(in_text)
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.withColumn("opens", F.coalesce(reached < F.col("start"), F.lit(True)).cast("int")).withColumn(
+        "run", F.sum("opens").over(in_text)
     )
     return (
-        runs.groupBy("doc_id", "run")
+        runs.groupBy("doc_id", "text_key", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .filter(F.col("end") - F.col("start") >= min_bytes)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
@@ -141,16 +160,19 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, spans_
     All rows and other columns stay.  ``spans_column`` names a column to add
     with the byte offsets of what was cut, null where nothing was.
 
-    Null and empty texts and rows without ``doc_id`` are left alone, and rows
-    that repeat an id are cut alike.  A passage that repeats within one
+    Null and empty texts and rows without ``doc_id`` are left alone.  Rows
+    that repeat an id and its text are cut alike; different texts of one id
+    are not compared with each other.  A passage that repeats within one
     document is also kept once.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = work.save(repeated_spans(texts, min_bytes), "spans")
-    rows = docs.select("doc_id", F.struct(*[docs[name] for name in docs.columns]).alias("row"))
+    spans = work.save(repeated_spans(texts, work, min_bytes), "spans")
+    work.drop("repeated-chunks")
+    text_key = F.crc32(docs["text"].cast("string").cast("binary")).alias("text_key")
+    rows = docs.select("doc_id", text_key, F.struct(*[docs[name] for name in docs.columns]).alias("row"))
     # The spans grow with the documents, so they are merged, never broadcast.
-    joined = rows.join(spans.hint("merge"), "doc_id", "left")
+    joined = rows.join(spans.hint("merge"), ["doc_id", "text_key"], "left")
     columns = [
         without_spans(F.col("row.text").cast("string"), "spans").alias("text") if name == "text" else F.col("row")[name].alias(name)
         for name in docs.columns

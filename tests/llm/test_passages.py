@@ -46,3 +46,21 @@ def test_odd_rows_keep_their_columns(spark):
     assert texts[6] is None and texts[7] == "" and len(texts[100]) < 40
     assert texts[None] == prose(7) and texts[0] == prose(0)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_repeated_ids_are_cut_by_their_own_text(spark):
+    passage = prose(99, 80)
+    accented = "é" * 700 + " " + prose(5, 60)
+    rows = [(1, passage), (2, f"{prose(3)} {passage}"), (2, f"{prose(3)} {passage}"), (2, accented)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = sorted(row["text"] for row in remove_repeated_passages(docs).collect() if row["doc_id"] == 2)
+    assert accented in texts
+    cut = [text for text in texts if text != accented]
+    assert len(cut) == 2 and cut[0] == cut[1] and len(cut[0]) < len(prose(3)) + 0.4 * len(passage)
+
+
+def test_a_chunk_in_most_documents_is_joined_whole(spark):
+    passage = prose(99, 80)
+    docs = documents(spark, rows_of([f"{prose(k, 30)} {passage}" for k in range(300)]))
+    rows = remove_repeated_passages(docs, spans_column="cut").collect()
+    assert len(rows) == 300 and sum(row["cut"] is not None for row in rows) == 299
