@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.components import connected_components
+from ratelens.llm.hot_keys import join_key_facts
 from ratelens.llm.shingles import minwise_tokens, shingle_set
 from ratelens.llm.workspace import Workspace
 from ratelens.sources.tables import table_path
@@ -72,7 +73,8 @@ def _branch(distinct: DataFrame, work: Workspace) -> DataFrame:
     small = []
     for level in range(1, LEVELS + 1):
         counts = frontier.groupBy("node").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-        nodes = work.save(frontier.join(counts, "node"), f"level-{level}")
+        counts = work.save(counts, f"members-{level}")
+        nodes = work.save(join_key_facts(frontier, counts, "node", "members", spread_by="doc_id"), f"level-{level}")
         small.append(nodes.filter(F.col("members") <= NODE_DOCUMENTS).select("node", "doc_id"))
         crowded = nodes.filter(F.col("members") > NODE_DOCUMENTS)
         if crowded.isEmpty():
