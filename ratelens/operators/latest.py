@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def latest_per_key(
@@ -30,6 +33,9 @@ def latest_per_key(
     """
     values = [c for c in df.columns if c not in keys]
     order = F.col(version) if only_when is None else F.when(only_when, F.col(version))
-    picked = F.max_by(F.struct(*values), order).alias("_latest")
     source = df if combine_before_shuffle else df.repartition(*keys)
+    if all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in values):
+        # Values of fixed width aggregate by hash, without sorting the rows.
+        return source.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in values])
+    picked = F.max_by(F.struct(*values), order).alias("_latest")
     return source.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])

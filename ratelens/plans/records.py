@@ -21,7 +21,8 @@ from ratelens.operators.joins import distinct_keys
 from ratelens.operators.latest import latest_per_key
 from ratelens.plans import sql_cells as _q
 from ratelens.sources import storage
-from ratelens.sources.tables import Inputs
+from ratelens.sources.change_sets import ChangeSets
+from ratelens.sources.tables import DEATH_RECORDS, SCHEMAS, Inputs
 
 FIRST_YEAR = 2001
 LAST_YEAR = 2023
@@ -31,6 +32,7 @@ SEXES = ["M", "F"]
 COHORTS = ["vha_user", "other_veteran", "non_veteran"]
 VETERAN_COHORTS = ["vha_user", "other_veteran"]
 CELL_KEYS = ["district_id", "year", "sex", "age_group", "cohort"]
+CURRENT_TABLE = "current_records"
 LATE_SECONDS = 365 * SECONDS_PER_DAY
 RECORD_COLUMNS = [
     "record_id",
@@ -292,19 +294,41 @@ def approx_distinct_frame(records: DataFrame, log_buckets: int = 14) -> DataFram
 # ----------------------------------------------------------------- jobs
 
 
+def current_table(spark: SparkSession, root: str) -> ChangeSets:
+    """The current-records table, written by the batch merge and the record stream."""
+    return ChangeSets(spark, f"{root.rstrip('/')}/{CURRENT_TABLE}")
+
+
+def _resolved(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Highest revision per record over change sets, each of which has a record once."""
+    schema = SCHEMAS[DEATH_RECORDS]
+    changes = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return current_records(changes) if len(paths) > 1 else changes.select(*RECORD_COLUMNS)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current-records table; empty if it was never written."""
+    return _resolved(spark, current_table(spark, root).paths())
+
+
+def compact_current_records(spark: SparkSession, source_dir: str) -> None:
+    """Fold the change sets of the current-records table into one snapshot, which makes reads cheaper."""
+    root = storage.warehouse_dir(spark, source_dir)
+    current_table(spark, root).fold(lambda paths: _resolved(spark, paths))
+
+
 def merge_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the record versions into the current-records table and return it.
 
-    The merge unions the current table with the input and keeps the highest
-    revision per record, so rerunning with the same or older input changes
-    nothing.
+    Only records that are new or have a higher revision than the table are
+    written, so rerunning with the same or older input adds no rows.
     """
     root = storage.warehouse_dir(spark, source_dir)
-    incoming = Inputs(spark, source_dir).death_records.select(*RECORD_COLUMNS)
-    existing = storage.read_table(spark, root, "current_records")
-    combined = incoming if existing is None else existing.select(*RECORD_COLUMNS).unionByName(incoming)
-    storage.replace_table(current_records(combined), root, "current_records")
-    return storage.read_table(spark, root, "current_records")
+    incoming = current_records(Inputs(spark, source_dir).death_records)
+    known = read_current(spark, root).select("record_id", F.col("revision").alias("_known"))
+    newer = F.col("_known").isNull() | (F.col("revision") > F.col("_known"))
+    current_table(spark, root).add(incoming.join(known, "record_id", "left").filter(newer).select(*RECORD_COLUMNS))
+    return read_current(spark, root)
 
 
 def standardise_death_records(spark: SparkSession, source_dir: str) -> DataFrame:

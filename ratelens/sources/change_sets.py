@@ -1,0 +1,80 @@
+"""Tables kept as change sets.
+
+A writer adds only the rows it changed, as a small table of its own, so the
+cost of a write follows the change and not the table.  Readers take the
+newest snapshot and every change set after it; folding writes a new snapshot
+that later reads start from.  Each set is committed all-or-nothing by
+:func:`ratelens.sources.storage.replace_table`.
+
+A stream numbers its sets by micro-batch, so a replayed batch replaces its own
+set.  Batch jobs have a numbering of their own and may run beside the stream,
+but one at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ratelens.sources import storage
+
+STREAM = "stream"
+BATCH = "batch"
+WRITERS = (STREAM, BATCH)
+# A snapshot's name says how many sets of each writer it holds.
+SNAPSHOT = "snapshot"
+
+
+def _name(kind: str, *numbers: int) -> str:
+    return "-".join([kind, *(f"{number:012d}" for number in numbers)])
+
+
+class ChangeSets:
+    """The change sets of one table, in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _live(self) -> tuple[list[str], dict[str, int]]:
+        """Paths a read needs, and the next free number of each writer."""
+        sets = []
+        for name in storage.table_names(self.spark, self.folder):
+            kind, *numbers = name.split("-")
+            sets.append((kind, *map(int, numbers)))
+        paths, held = [], dict.fromkeys(WRITERS, 0)
+        for snapshot in sorted((found for found in sets if found[0] == SNAPSHOT), reverse=True):
+            path = storage.committed_version(self.spark, self.folder, _name(*snapshot))
+            if path:
+                paths, held = [path], dict(zip(WRITERS, snapshot[1:]))
+                break
+        following = dict(held)
+        for kind, number in (found for found in sets if found[0] in WRITERS and found[1] >= held[found[0]]):
+            path = storage.committed_version(self.spark, self.folder, _name(kind, number))
+            if path:
+                paths.append(path)
+                following[kind] = max(following[kind], number + 1)
+        return paths, following
+
+    def paths(self) -> list[str]:
+        """Committed Parquet folders whose rows together make up the table."""
+        return self._live()[0]
+
+    def add_stream_batch(self, changes: DataFrame, batch_id: int) -> None:
+        storage.replace_table(changes, self.folder, _name(STREAM, batch_id))
+
+    def add(self, changes: DataFrame) -> None:
+        """Commit the changes of a batch job."""
+        _, following = self._live()
+        storage.replace_table(changes, self.folder, _name(BATCH, following[BATCH]))
+
+    def fold(self, resolve: Callable[[list[str]], DataFrame]) -> None:
+        """Write ``resolve(paths)``, the table's current rows, as a snapshot of all sets at ``paths``.
+
+        Folded sets stay on disk but are no longer read.
+        """
+        paths, following = self._live()
+        if paths:
+            snapshot = _name(SNAPSHOT, *(following[writer] for writer in WRITERS))
+            storage.replace_table(resolve(paths), self.folder, snapshot)

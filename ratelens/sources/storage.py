@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 WAREHOUSE_CONF = "ratelens.warehouse.dir"
 # Version of the table and checkpoint layout; a new layout starts in a new
 # folder instead of meeting tables or stream progress it cannot read.
-LAYOUT_VERSION = "layout-1"
+LAYOUT_VERSION = "layout-2"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -99,6 +99,14 @@ def committed_version(spark: SparkSession, root: str, name: str) -> str | None:
     return None
 
 
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables under ``root``, whether finished or not."""
+    jpath, fs = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The current content of table ``name``, or None if it was never written."""
     path = committed_version(spark, root, name)

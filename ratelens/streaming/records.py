@@ -1,150 +1,39 @@
 """Maintain the current-records table from a stream of record versions.
 
-The current version of every record lives in the state store of a
-streaming aggregation: per ``record_id``, the row with the highest
-revision (``max_by``), the same rule as the batch merge.  The rule is
-order-free and idempotent, so late versions are never dropped, replays
-change nothing and a lower revision arriving after a higher one never
-replaces it.  There is no watermark: a registration may arrive years late.
-
-Each micro-batch emits only the records it touched (update mode) and
-commits them as that batch's change set, ``<table>/batch-<id>``, through
-the all-or-nothing replace of :mod:`ratelens.sources.storage`.  A batch
-replayed after a stop rewrites its own change set rather than adding a
-second one, and the query checkpoint resumes with the first unprocessed
-file.  Work per batch is proportional to the batch, not to the table.
-Reading the table resolves the latest version per record over the change
-sets; :func:`compact` folds them into a snapshot that later reads start
-from, when they pile up.
-
-The state holds one row per record, so the job runs the query on the
-RocksDB state store, which keeps state on local disk and checkpoints it
-incrementally to the shared checkpoint folder.
+Each micro-batch commits the highest revision it holds of every record as a
+change set of the table that the batch merge writes too
+(:func:`ratelens.plans.records.merge_death_records`).  Readers take the
+highest revision over all change sets, a rule that is free of order and
+idempotent: late versions are never dropped, replays change nothing, and a
+lower revision that arrives after a higher one never replaces it.
+
+The stream therefore keeps no state but its progress, and its work per batch
+follows the batch, not the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ratelens.operators.latest import latest_per_key
-from ratelens.plans.records import RECORD_COLUMNS
+from ratelens.plans.records import CURRENT_TABLE, current_records, current_table, read_current
 from ratelens.sources import storage
-from ratelens.sources.tables import DEATH_RECORDS, SCHEMAS, stream_input
-
-TABLE = "current_records_stream"
-BATCH_PREFIX = "batch-"
-SNAPSHOT_PREFIX = "snapshot-"
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def current_versions(versions: DataFrame) -> DataFrame:
-    """Streaming (or batch) highest revision per record, all columns."""
-    values = [c for c in RECORD_COLUMNS if c != "record_id"]
-    picked = F.max_by(F.struct(*values), "revision").alias("_current")
-    return versions.groupBy("record_id").agg(picked).select("record_id", *[F.col(f"_current.{c}").alias(c) for c in values])
-
-
-def _change_sets(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
-
-
-def _batch_number(name: str, prefix: str) -> int:
-    return int(name[len(prefix) :])
-
-
-def _live_paths(spark: SparkSession, folder: str) -> tuple[list[str], int]:
-    """Committed paths to read: the newest snapshot and the batches after it."""
-    names = _change_sets(spark, folder)
-    snapshots = [
-        (n, p)
-        for n in names
-        if n.startswith(SNAPSHOT_PREFIX) and (p := storage.committed_version(spark, folder, n))
-    ]
-    folded, paths = -1, []
-    if snapshots:
-        name, path = max(snapshots, key=lambda item: _batch_number(item[0], SNAPSHOT_PREFIX))
-        folded, paths = _batch_number(name, SNAPSHOT_PREFIX), [path]
-    last = folded
-    for name in names:
-        if name.startswith(BATCH_PREFIX) and _batch_number(name, BATCH_PREFIX) > folded:
-            path = storage.committed_version(spark, folder, name)
-            if path:
-                paths.append(path)
-                last = max(last, _batch_number(name, BATCH_PREFIX))
-    return paths, last
-
-
-def read_current(spark: SparkSession, root: str, table: str = TABLE) -> DataFrame | None:
-    """The current records: latest version per record over the live change sets."""
-    paths, _ = _live_paths(spark, f"{root.rstrip('/')}/{table}")
-    if not paths:
-        return None
-    changes = spark.read.schema(SCHEMAS[DEATH_RECORDS]).parquet(*paths)
-    return latest_per_key(changes.select(*RECORD_COLUMNS), ["record_id"], "revision")
-
-
-def compact(spark: SparkSession, root: str, table: str = TABLE) -> None:
-    """Fold the live change sets into one snapshot that later reads start from.
-
-    The snapshot is named after the last batch it folds; readers skip batch
-    change sets up to that number.  Folded change sets stay on disk (the
-    library deletes nothing) but are no longer read.
-    """
-    folder = f"{root.rstrip('/')}/{table}"
-    paths, last = _live_paths(spark, folder)
-    if paths:
-        current = latest_per_key(
-            spark.read.schema(SCHEMAS[DEATH_RECORDS]).parquet(*paths).select(*RECORD_COLUMNS), ["record_id"], "revision"
-        )
-        storage.replace_table(current, folder, f"{SNAPSHOT_PREFIX}{last:012d}")
-
-
-def run_record_stream(spark: SparkSession, versions: DataFrame, root: str, checkpoint: str, table: str = TABLE) -> None:
-    """Process every available record version into the change sets of ``table``, then stop."""
-    folder = f"{root.rstrip('/')}/{table}"
-
-    def commit(changed: DataFrame, batch_id: int) -> None:
-        storage.replace_table(changed, folder, f"{BATCH_PREFIX}{batch_id:012d}")
-
-    previous = spark.conf.get(STATE_PROVIDER_CONF)
-    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-    try:
-        query = (
-            current_versions(versions)
-            .writeStream.outputMode("update")
-            .foreachBatch(commit)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        spark.conf.set(STATE_PROVIDER_CONF, previous)
-
-
-def live_change_sets(spark: SparkSession, root: str, table: str = TABLE) -> int:
-    """Number of committed change sets a read of ``table`` currently unions."""
-    paths, _ = _live_paths(spark, f"{root.rstrip('/')}/{table}")
-    return len(paths)
-
+from ratelens.sources.tables import DEATH_RECORDS, stream_input
 
-def stream_death_records(spark: SparkSession, source_dir: str, compact_after: int = 64) -> DataFrame:
-    """Maintain the current-records table from the record versions as a stream.
 
-    Once reads would union more than ``compact_after`` change sets, they are
-    folded into a snapshot first.
-    """
+def stream_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply every record version that arrived since the last run; returns the current records."""
     root = storage.warehouse_dir(spark, source_dir)
-    versions = stream_input(spark, source_dir, DEATH_RECORDS)
-    run_record_stream(spark, versions, root, f"{root}/_checkpoints/{TABLE}")
-    if live_change_sets(spark, root) > compact_after:
-        compact(spark, root)
-    current = read_current(spark, root)
-    return current if current is not None else spark.createDataFrame([], SCHEMAS[DEATH_RECORDS])
+    table = current_table(spark, root)
+
+    def commit(versions: DataFrame, batch_id: int) -> None:
+        table.add_stream_batch(current_records(versions), batch_id)
+
+    query = (
+        stream_input(spark, source_dir, DEATH_RECORDS)
+        .writeStream.foreachBatch(commit)
+        .option("checkpointLocation", f"{root}/_checkpoints/{CURRENT_TABLE}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_current(spark, root)

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from ratelens.plans import records
 from ratelens.plans.ingest import typed_area_panel
 from ratelens.sources import storage
+from ratelens.sources.tables import DEATH_RECORDS, SCHEMAS
 from ratelens.streaming import records as record_stream
 from ratelens.streaming import sheets as sheet_stream
 from tests.frames import normalised
@@ -81,12 +82,45 @@ def test_record_stream_resumes_and_ignores_replays(spark, data_root, scratch):
     assert normalised(result.collect()) == expected
     # Folding the change sets into a snapshot keeps the same current records,
     # and a later run with nothing new changes nothing.
-    root = storage.warehouse_dir(spark, scratch)
-    assert record_stream.live_change_sets(spark, root) >= 2
-    record_stream.compact(spark, root)
-    assert record_stream.live_change_sets(spark, root) == 1
-    assert normalised(record_stream.read_current(spark, root).collect()) == expected
-    assert normalised(record_stream.stream_death_records(spark, scratch, compact_after=0).collect()) == expected
+    table = records.current_table(spark, storage.warehouse_dir(spark, scratch))
+    assert len(table.paths()) >= 2
+    records.compact_current_records(spark, scratch)
+    assert len(table.paths()) == 1
+    assert normalised(record_stream.stream_death_records(spark, scratch).collect()) == expected
+
+
+def _versions(spark, folder: str, name: str, *rows: tuple[int, int, int]) -> None:
+    """Add a file of made-up ``(record_id, revision, age)`` versions."""
+    values = [{"record_id": record, "revision": revision, "age": age} for record, revision, age in rows]
+    table = spark.createDataFrame(values, SCHEMAS[DEATH_RECORDS]).toArrow()
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(table, os.path.join(folder, name))
+
+
+def test_stream_and_batch_merge_keep_one_table(spark, scratch):
+    folder = os.path.join(scratch, "death_records.parquet")
+
+    def ages(df):
+        return {row["record_id"]: (row["revision"], row["age"]) for row in df.collect()}
+
+    _versions(spark, folder, "a.parquet", (1, 2, 41), (2, 1, 50), (2, 1, 50))
+    assert ages(record_stream.stream_death_records(spark, scratch)) == {1: (2, 41), 2: (1, 50)}
+    # A lower revision of record 1 arrives late; record 2 is revised.
+    _versions(spark, folder, "b.parquet", (1, 1, 40), (2, 2, 51))
+    assert ages(record_stream.stream_death_records(spark, scratch)) == {1: (2, 41), 2: (2, 51)}
+    # The batch merge sees streamed records after their file is gone, and adds a new one.
+    os.remove(os.path.join(folder, "a.parquet"))
+    _versions(spark, folder, "c.parquet", (3, 1, 60))
+    merged = {1: (2, 41), 2: (2, 51), 3: (1, 60)}
+    assert ages(records.merge_death_records(spark, scratch)) == merged
+    records.compact_current_records(spark, scratch)
+    assert ages(records.merge_death_records(spark, scratch)) == merged
+    # Merging the same files again wrote no rows.
+    snapshot, repeated = records.current_table(spark, storage.warehouse_dir(spark, scratch)).paths()
+    assert spark.read.parquet(snapshot).count() == 3 and spark.read.parquet(repeated).count() == 0
+    # What streams in later is read beside the batch's changes.
+    _versions(spark, folder, "d.parquet", (3, 2, 61))
+    assert ages(record_stream.stream_death_records(spark, scratch)) == merged | {3: (2, 61)}
 
 
 def test_sheet_stream_appends_each_workbook_once(spark, data_root, scratch):
