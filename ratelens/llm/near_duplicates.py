@@ -5,7 +5,9 @@ branches the documents by minwise tokens: documents that agree in the chosen
 tokens stay together, which similar ones do with a probability equal to
 their similarity per level.  A node small enough is compared exhaustively; a
 crowded one branches again by the next token.  Links are confirmed on the
-full shingle sets, and linked documents form components.
+full shingle sets, and linked documents form components.  Nodes that no
+token divides form crowds, whose documents are all compared unless they are
+linked already.
 """
 
 from __future__ import annotations
@@ -64,8 +66,8 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sketch, _SKETCHES)
 
 
-def _branch(distinct: DataFrame, work: Workspace) -> DataFrame:
-    """``(node, doc_id)`` of every tree node that has 2 to about ``NODE_DOCUMENTS`` documents."""
+def _branch(distinct: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """``(node, doc_id)`` of the tree nodes with 2 to ``NODE_DOCUMENTS`` documents, and of those crowded to the last."""
     tree_tokens = F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(tree, F.get("tokens", tree * LEVELS))
     )
@@ -77,38 +79,89 @@ def _branch(distinct: DataFrame, work: Workspace) -> DataFrame:
         nodes = work.save(join_key_facts(frontier, counts, "node", "members", spread_by="doc_id"), f"level-{level}")
         small.append(nodes.filter(F.col("members") <= NODE_DOCUMENTS).select("node", "doc_id"))
         crowded = nodes.filter(F.col("members") > NODE_DOCUMENTS)
-        if crowded.isEmpty():
+        if level == LEVELS or crowded.isEmpty():
             break
-        if level < LEVELS:
-            frontier = crowded.join(distinct.select("doc_id", "tokens"), "doc_id").select(
-                "doc_id", "tree", F.xxhash64("node", F.get("tokens", F.col("tree") * LEVELS + level)).alias("node")
-            )
-        else:
-            small.append(_shared_blocks(crowded))
+        frontier = crowded.join(distinct.select("doc_id", "tokens"), "doc_id").select(
+            "doc_id", "tree", F.xxhash64("node", F.get("tokens", F.col("tree") * LEVELS + level)).alias("node")
+        )
     joined = small[0]
     for more in small[1:]:
         joined = joined.unionByName(more)
-    return joined
+    return joined, crowded.select("node", "doc_id")
+
 
+def _crowds(crowded: DataFrame, work: Workspace) -> DataFrame:
+    """``(doc_id, crowd, nodes)``: crowded nodes that share documents are one crowd; ``nodes`` counts a document's."""
+    least = crowded.groupBy("node").agg(F.min("doc_id").alias("other"))
+    passes = Workspace(work.spark, "near-duplicates-crowds")
+    crowds = connected_components(crowded.join(least, "node").select(F.col("doc_id").alias("node"), "other"), passes)
+    nodes = crowded.groupBy("doc_id").agg(F.count(F.lit(1)).alias("nodes"))
+    found = crowds.select(F.col("node").alias("doc_id"), F.col("component").alias("crowd")).join(nodes, "doc_id")
+    saved = work.save(found, "crowds")
+    passes.drop_all()
+    return saved
 
-def _shared_blocks(crowded: DataFrame) -> DataFrame:
-    """Blocks of nodes that stay crowded although all their documents agree in every token of a path.
 
-    Such documents are copies but for a few words.  Blocks are drawn anew in
-    each tree, and the node's smallest document joins all of them, so that
-    copies connect through it whatever their number.
+def _centred_blocks(crowds: DataFrame) -> DataFrame:
+    """``(node, doc_id)`` of blocks that divide each crowd, with its central document in all of them.
+
+    The text that others were edited from agrees with most of them, so it
+    stays in a crowded node in more trees than they do.  Through it most of
+    a crowd is linked at once.
     """
-    blocks = F.ceil(F.col("members") * 2 / NODE_DOCUMENTS)
-    dealt = crowded.select(
-        F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "tree"), blocks)).alias("node"), "doc_id"
+    centre = F.max_by("doc_id", F.struct("nodes", -F.col("doc_id"))).alias("centre")
+    facts = crowds.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) * 2 / NODE_DOCUMENTS).alias("blocks"), centre)
+    dealt = crowds.join(facts, "crowd").select(
+        F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("node"), "doc_id"
     )
-    leaders = crowded.groupBy("node", "members").agg(F.min("doc_id").alias("doc_id"))
-    everywhere = leaders.select(
-        "doc_id", "node", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")
-    ).select(F.xxhash64("node", "block").alias("node"), "doc_id")
+    everywhere = facts.select(
+        F.col("centre").alias("doc_id"), "crowd", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    ).select(F.xxhash64("crowd", "block").alias("node"), "doc_id")
     return dealt.unionByName(everywhere).distinct()
 
 
+def _links_across(crowds: DataFrame, components: DataFrame, docs: DataFrame, words: int, percent: int, work: Workspace) -> DataFrame:
+    """Edges between components of the same crowd, found by comparing all their documents on full shingle sets.
+
+    A large component has blocks of its own, which are not compared with
+    each other; documents of the others share blocks.  Each pair of blocks
+    is compared by itself, so a crowd's work is spread over many tasks.
+    """
+    component = F.coalesce("component", "doc_id").alias("component")
+    placed = crowds.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("crowd", "doc_id", component)
+    sizes = placed.groupBy("crowd", "component").agg(F.count(F.lit(1)).alias("size"))
+    divided = sizes.groupBy("crowd").agg(F.count(F.lit(1)).alias("parts")).filter("parts > 1").select("crowd")
+    shared = F.col("size") * 4 < NODE_DOCUMENTS
+    homes = work.save(
+        sizes.join(divided, "crowd").select(
+            "crowd", "component", "size", shared.alias("shared"), F.when(shared, F.col("crowd")).otherwise(F.col("component")).alias("home")
+        ),
+        "homes",
+    )
+    counts = homes.groupBy("crowd", "shared", "home").agg(F.ceil(F.sum("size") * 2 / NODE_DOCUMENTS).alias("blocks"))
+    counts = work.save(counts, "blocks")
+    block = F.xxhash64("crowd", "shared", "home", "part").alias("block")
+    blocks = counts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    one = blocks.select("crowd", "shared", "home", block)
+    other = one.select("crowd", *[F.col(name).alias(f"other_{name}") for name in ("shared", "home", "block")])
+    pairs = one.join(other, "crowd").filter(
+        "block <= other_block AND (shared OR other_shared OR home <> other_home)"
+    )
+    ends = pairs.select(
+        F.xxhash64("block", "other_block").alias("pair"),
+        F.explode(F.array_distinct(F.array("block", "other_block"))).alias("block"),
+    )
+    dealt = (
+        placed.join(homes.drop("size"), ["crowd", "component"])
+        .join(counts, ["crowd", "shared", "home"])
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .select("doc_id", "component", block)
+    )
+    rows = dealt.join(docs, "doc_id").select("block", F.struct(F.col("component").alias("doc_id"), "text").alias("member"))
+    gathered = rows.join(ends, "block").groupBy("pair").agg(F.collect_list("member").alias("members"))
+    return work.save(_confirmed_links(gathered, words, percent).distinct(), "links-across")
+
+
 def _spread(labels: np.ndarray, at: int, others: np.ndarray) -> None:
     """Give ``at``, ``others`` and all that share a label with them their smallest label."""
     if len(others):
@@ -170,8 +223,14 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
-def _confirmed_links(groups: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges ``(node, other)`` that join documents linked on their full shingle sets."""
+def _with_texts(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents of each group as ``members``, with their texts."""
+    rows = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("doc_id"))
+    return rows.join(docs, "doc_id").groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members"))
+
+
+def _confirmed_links(gathered: DataFrame, words: int, percent: int) -> DataFrame:
+    """Edges ``(node, other)`` that join the ids of ``members`` linked on their full shingle sets."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,15 +239,13 @@ def _confirmed_links(groups: DataFrame, docs: DataFrame, words: int, percent: in
                 ids = np.array([x["doc_id"].as_py() for x in members.values])
                 sets = [shingle_set(x["text"].as_py().encode(), words) for x in members.values]
                 for group in _members(linked_sets(sets, percent)):
-                    linked = np.sort(ids[group])
+                    linked = np.unique(ids[group])
                     nodes.extend(linked[1:].tolist())
                     others.extend([int(linked[0])] * (len(linked) - 1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), pa.array(others, pa.int64())], ["node", "other"]
             )
 
-    rows = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("doc_id"))
-    gathered = rows.join(docs, "doc_id").groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members"))
     return gathered.select("members").mapInArrow(confirm, "node long, other long")
 
 
@@ -220,10 +277,18 @@ def near_duplicates(
         filled.join(first, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "tokens", "sketch"),
         "distinct",
     )
-    nodes = _branch(distinct, work).join(distinct.select("doc_id", "sketch"), "doc_id")
-    groups = work.save(_candidate_groups(nodes, percent / 100), "groups")
-    links = work.save(_confirmed_links(groups, texts.filter("text IS NOT NULL"), words, percent), "links")
+    nodes, crowded = _branch(distinct, work)
+    crowds = None if crowded.isEmpty() else _crowds(crowded, work)
+    if crowds:
+        nodes = nodes.unionByName(_centred_blocks(crowds))
+    groups = work.save(_candidate_groups(nodes.join(distinct.select("doc_id", "sketch"), "doc_id"), percent / 100), "groups")
+    filled_texts = texts.filter("text IS NOT NULL")
+    links = work.save(_confirmed_links(_with_texts(groups, filled_texts), words, percent), "links")
     components = connected_components(links, work)
+    if crowds:
+        across = _links_across(crowds, components, filled_texts, words, percent, work)
+        if not across.isEmpty():
+            components = connected_components(links.unionByName(across), Workspace(spark, "near-duplicates-joined"))
     of_first = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratelens.llm import near_duplicates as module
 from ratelens.llm.components import connected_components
@@ -54,6 +55,31 @@ def test_components_equal_brute_force(spark, monkeypatch, node_documents):
     assert result == brute_force(dict(enumerate(texts)), 3, 85)
 
 
+def test_a_crowd_is_linked_through_any_document(spark, monkeypatch):
+    """Edited copies are like their original and not like each other, and it has neither the smallest nor the largest id."""
+    monkeypatch.setattr(module, "NODE_DOCUMENTS", 4)
+    original = prose(1, 400)
+    texts = [edited(original, k, 8) for k in range(60)]
+    texts[30] = original
+    expected = brute_force(dict(enumerate(texts)), 3, 85)
+    assert {component for _, component in expected.values()} == {0}
+    assert found(near_duplicates(documents(spark, rows_of(texts)), words=3, percent=85)) == expected
+
+
+def test_components_of_a_crowd_are_compared(spark, monkeypatch):
+    """Links that only a comparison of all documents of a crowd finds join its components."""
+    monkeypatch.setattr(module, "NODE_DOCUMENTS", 4)
+    originals = [prose(1, 400), edited(prose(1, 400), 900, 12)]
+    texts = {k: edited(originals[k % 2], k, 7) for k in range(40)} | {16: originals[0], 25: originals[1]}
+    docs = documents(spark, rows_of([texts[k] for k in range(40)])).select("doc_id", "text")
+    crowds = docs.select("doc_id", F.lit(0).cast("long").alias("crowd"))
+    known = spark.createDataFrame([(k, 1) for k in range(1, 20, 2)], "node long, component long")
+    work = Workspace(spark, "test-crowd")
+    across = module._links_across(crowds, known, docs, 3, 85, work).unionByName(known.toDF("node", "other"))
+    components = {row["node"]: row["component"] for row in connected_components(across, work).collect()}
+    assert {k: components.get(k, k) for k in texts} == {k: c for k, (_, c) in brute_force(texts, 3, 85).items()}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = odd_documents(spark)
     result = near_duplicates(docs)
