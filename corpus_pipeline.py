@@ -57,7 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target shares."""
+    """Sample documents so that sources, languages and topics meet their target shares; rare ones may repeat."""
     return sample_to_targets(docs)
 
 

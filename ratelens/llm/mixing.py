@@ -2,8 +2,9 @@
 
 Iterative proportional fitting rakes the token counts of the cells (source,
 language, topic) until their sums meet the target of every value of every
-dimension.  The ratio of a cell's fitted to its actual tokens calibrates the
-probability with which its documents are sampled.  All steps are DataFrame
+dimension.  The ratio of a cell's fitted to its actual tokens calibrates how
+often its documents are sampled; those of rare cells may repeat, so that they
+do not thin out all others.  All steps are DataFrame
 operations; only the cells, not the documents, are fitted.
 """
 
@@ -23,6 +24,9 @@ TEMPERATURE = 0.9
 # Fitting stops when every sum is within this part of its target.
 TOLERANCE = 0.001
 MAX_ROUNDS = 40
+# Cells with this share of the tokens are sampled without repeats; the rest,
+# those that the mixture raises most, may repeat.
+UNREPEATED_SHARE = 0.95
 # Rounds of fitting planned as one query.
 ROUNDS_PER_QUERY = 4
 
@@ -114,11 +118,13 @@ def sample_to_targets(
     """Documents of ``docs`` sampled so that source, language and topic meet tempered shares of tokens.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; all its columns
-    are returned.  The probability, which ``probability_column`` names if
-    given, is 1 in the cell that the mixture raises most and less in the
-    others, so that the sample is the largest one without repeats.  A
-    document's draw depends on its id and ``seed`` alone; rows that repeat an
-    id share their draw.
+    are returned.  The sample is the largest one in which cells with
+    ``UNREPEATED_SHARE`` of the tokens have no repeats.  Cells that the
+    mixture raises above these hold few tokens; their documents come as
+    several equal rows: the whole part of the rate as copies, the rest as a
+    draw for one more.  ``probability_column``, if given, names the
+    probability that a document is sampled at all.  A document's draw depends
+    on its id and ``seed`` alone; rows that repeat an id share their draw.
 
     Null sources and languages are values of their own.  Texts without words
     have no tokens to weigh and are left out.
@@ -136,26 +142,32 @@ def sample_to_targets(
         weighed.filter("tokens > 0").groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens"), "cells"
     )
     fitted = fit_cells(cells, {name: tempered_targets(cells, name, temperature) for name in DIMENSIONS}, work)
-    raised = fitted.select(*DIMENSIONS, (F.col("fitted") / F.col("tokens")).alias("raised"))
-    most = raised.agg(F.max("raised")).first()[0] or 1.0
-    probabilities = Workspace(docs.sparkSession, "mixing-result").save(
-        raised.select(F.struct(*DIMENSIONS).alias("cell"), (F.col("raised") / most).alias("probability")), "probabilities"
+    raised = fitted.select(*DIMENSIONS, "tokens", (F.col("fitted") / F.col("tokens")).alias("raised"))
+    usual = raised.agg(F.percentile("raised", F.lit(UNREPEATED_SHARE), F.col("tokens").cast("long"))).first()[0] or 1.0
+    rates = Workspace(docs.sparkSession, "mixing-result").save(
+        raised.select(F.struct(*DIMENSIONS).alias("cell"), (F.col("raised") / usual).alias("rate")), "rates"
     )
     work.drop_all()
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
     return (
         rows.filter(F.coalesce(F.col("row.text").cast("string").rlike(r"\S"), F.lit(False)))
-        .join(probabilities, "cell")
-        .filter(draw < F.col("probability"))
+        .join(rates, "cell")
+        .withColumn("copies", copies.cast("int"))
+        .filter("copies > 0")
+        .select("row", "rate", F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
         .select(
             *[F.col("row")[name].alias(name) for name in docs.columns],
-            *([F.col("probability").alias(probability_column)] if probability_column else []),
+            *([F.least("rate", F.lit(1.0)).alias(probability_column)] if probability_column else []),
         )
     )
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The documents sampled to tempered shares of source, language and topic, with their probabilities."""
+    """The documents sampled to tempered shares of source, language and topic, with their probabilities.
+
+    Documents of rare kinds may come as several rows.
+    """
     docs = spark.read.parquet(table_path(source_dir, "documents"))
     sampled = sample_to_targets(docs, probability_column="sampling_probability")
     return sampled.select("doc_id", "source", "lang", "sampling_probability")

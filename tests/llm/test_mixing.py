@@ -36,6 +36,14 @@ def test_samples_follow_probabilities(spark):
     assert found["big"]["n"] == pytest.approx(7200 / 3, rel=0.08)
 
 
+def test_a_tiny_cell_repeats_and_thins_no_other(spark):
+    rows = [(k, "some words here", "en", "rare" if k == 0 else "usual", 15) for k in range(2501)]
+    sampled = sample_to_targets(documents(spark, rows), temperature=0.5, probability_column="chance")
+    found = {row["source"]: row for row in sampled.groupBy("source").agg(F.count("*").alias("n"), F.max("chance").alias("p")).collect()}
+    assert found["usual"]["n"] == 2500 and found["rare"]["n"] == pytest.approx(50, abs=1)
+    assert found["usual"]["p"] == pytest.approx(1) and found["rare"]["p"] == 1
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = odd_documents(spark)
     result = sample_to_targets(docs, temperature=1.0)
