@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,13 +73,18 @@ class Profiles:
     log_probabilities: np.ndarray
 
 
-def learn_profiles(docs: DataFrame, max_languages: int = 500) -> Profiles:
+def base_language(code: Column) -> Column:
+    """The language of a code without its region or script, such as ``en`` of ``en-GB``; empty without letters."""
+    return F.lower(F.regexp_extract(code, "^[A-Za-z]+", 0))
+
+
+def learn_profiles(docs: DataFrame) -> Profiles:
     """Trigram profiles from all rows of ``docs``, which has ``text`` and a declared ``language``.
 
+    Every declared language has a profile; its regional forms share one.
     Tasks count their trigrams per language and the counts are added up, so
-    the driver gets ``FEATURES`` numbers for each of the ``max_languages``
-    most frequent declared languages.  Rows without text or language add
-    nothing.
+    the driver gets at most ``FEATURES`` numbers for each language.  Rows
+    without text or language add nothing.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,22 +100,16 @@ def learn_profiles(docs: DataFrame, max_languages: int = 500) -> Profiles:
                 ["language", "feature", "uses"],
             )
 
-    declared = docs.filter("text IS NOT NULL AND language IS NOT NULL").select("language", "text")
-    counts = declared.mapInArrow(count, "language string, feature int, uses long")
-    summed = counts.groupBy("language", "feature").agg(F.sum("uses").alias("uses"))
-    rows = (
-        summed.groupBy("language")
-        .agg(F.sum("uses").alias("total"), F.collect_list(F.struct("feature", "uses")).alias("features"))
-        .orderBy(F.desc("total"), "language")
-        .limit(max_languages)
-        .collect()
+    declared = docs.filter("text IS NOT NULL AND language IS NOT NULL").select(
+        F.coalesce(F.nullif(base_language(F.col("language")), F.lit("")), "language").alias("language"), "text"
     )
-    rows = sorted(rows, key=lambda row: row["language"])
-    table = np.full((len(rows), FEATURES), 0.5)
-    for at, row in enumerate(rows):
-        for feature, uses in row["features"]:
-            table[at, feature] += uses
-    return Profiles([row["language"] for row in rows], np.log(table / table.sum(axis=1, keepdims=True)))
+    counts = declared.mapInArrow(count, "language string, feature int, uses long")
+    summed = counts.groupBy("language", "feature").agg(F.sum("uses").alias("uses")).toArrow().combine_chunks()
+    languages = sorted(summed.column("language").unique().to_pylist())
+    place = pc.index_in(summed.column("language"), pa.array(languages, pa.string())).to_numpy()
+    table = np.full((len(languages), FEATURES), 0.5)
+    table[place, summed.column("feature").to_numpy()] += summed.column("uses").to_numpy()
+    return Profiles(languages, np.log(table / table.sum(axis=1, keepdims=True)))
 
 
 def address_suffix(address: Column) -> Column:
@@ -199,7 +199,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     evidence = docs.select(
         "doc_id",
         F.col("text").cast("string").alias("text"),
-        F.lower(F.regexp_extract("declared", "^[A-Za-z]+", 0)).alias("declared"),
+        base_language(F.col("declared")).alias("declared"),
         address_suffix(F.col("address")).alias("suffix"),
         host_name(F.col("address")).alias("host"),
     )

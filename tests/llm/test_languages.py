@@ -40,6 +40,14 @@ def test_text_and_evidence(spark):
     assert [found[k][1] for k in range(1, 8)] == [True] * 4 + [False] * 3
 
 
+def test_every_declared_language_has_a_profile(spark):
+    """Codes of languages are made up; regional forms count as their language."""
+    codes = [f"{a}{b}{c}" for a in "abcdefgh" for b in "abcdefgh" for c in "abcdefghi"]
+    rows = [(f"text of {code}", code) for code in codes] + [("one more text", "aaa-XY"), ("and another", "AAA_zz")]
+    learnt = learn_profiles(spark.createDataFrame(rows, "text string, language string"))
+    assert learnt.languages == codes and learnt.log_probabilities.shape[0] == len(codes) > 500
+
+
 def test_a_host_tells_where_the_text_does_not(spark):
     usual = [(k, SENTENCES["fr"], None, f"https://{'a' if k % 2 else 'b'}.site.example/") for k in range(40)]
     rows = [*usual, (90, "xyz", None, "https://a.site.example/q"), (91, "xyz", None, "https://new.other.example/q")]
