@@ -12,6 +12,8 @@ costs one partial row per task instead of a skewed shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,6 @@ from ratelens.operators.joins import distinct_keys
 from ratelens.operators.latest import latest_per_key
 from ratelens.plans import sql_cells as _q
 from ratelens.sources import storage
-from ratelens.sources.change_sets import ChangeSets
 from ratelens.sources.tables import DEATH_RECORDS, SCHEMAS, Inputs
 
 FIRST_YEAR = 2001
@@ -294,40 +295,30 @@ def approx_distinct_frame(records: DataFrame, log_buckets: int = 14) -> DataFram
 # ----------------------------------------------------------------- jobs
 
 
-def current_table(spark: SparkSession, root: str) -> ChangeSets:
-    """The current-records table, written by the batch merge and the record stream."""
-    return ChangeSets(spark, f"{root.rstrip('/')}/{CURRENT_TABLE}")
-
-
-def _resolved(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Highest revision per record over change sets, each of which has a record once."""
-    schema = SCHEMAS[DEATH_RECORDS]
-    changes = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return current_records(changes) if len(paths) > 1 else changes.select(*RECORD_COLUMNS)
+def current_table_path(root: str) -> str:
+    """The current-records table, written in batches by the batch merge and the record stream."""
+    return f"{root.rstrip('/')}/{CURRENT_TABLE}"
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current-records table; empty if it was never written."""
-    return _resolved(spark, current_table(spark, root).paths())
-
-
-def compact_current_records(spark: SparkSession, source_dir: str) -> None:
-    """Fold the change sets of the current-records table into one snapshot, which makes reads cheaper."""
-    root = storage.warehouse_dir(spark, source_dir)
-    current_table(spark, root).fold(lambda paths: _resolved(spark, paths))
+    """The current-records table: the highest revision of each record over all batches."""
+    return current_records(storage.read_batches(spark, current_table_path(root), SCHEMAS[DEATH_RECORDS]))
 
 
 def merge_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the record versions into the current-records table and return it.
 
     Only records that are new or have a higher revision than the table are
-    written, so rerunning with the same or older input adds no rows.
+    written, so rerunning with the same or older input adds no rows.  Each
+    merge writes a batch of its own, so merges may run beside each other and
+    beside the record stream.
     """
     root = storage.warehouse_dir(spark, source_dir)
     incoming = current_records(Inputs(spark, source_dir).death_records)
     known = read_current(spark, root).select("record_id", F.col("revision").alias("_known"))
     newer = F.col("_known").isNull() | (F.col("revision") > F.col("_known"))
-    current_table(spark, root).add(incoming.join(known, "record_id", "left").filter(newer).select(*RECORD_COLUMNS))
+    changed = incoming.join(known, "record_id", "left").filter(newer).select(*RECORD_COLUMNS)
+    storage.write_batch(changed, current_table_path(root), f"merge-{uuid.uuid4().hex}", 0)
     return read_current(spark, root)
 
 

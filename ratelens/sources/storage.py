@@ -10,6 +10,9 @@ old ones.  Spark's output committer marks a finished write with a
 ``_SUCCESS`` file, and readers take the newest version that has it.  A job
 stopped midway therefore leaves an unmarked folder that nobody reads: each
 table is either wholly old or wholly new.
+
+Tables that grow by batches are plain Parquet tables partitioned by who wrote
+a batch and its number.  A batch that is written again replaces itself.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 WAREHOUSE_CONF = "ratelens.warehouse.dir"
 # Version of the table and checkpoint layout; a new layout starts in a new
 # folder instead of meeting tables or stream progress it cannot read.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -126,6 +129,27 @@ def replace_table(df: DataFrame, root: str, name: str) -> int:
     return int(observation.get["rows"])
 
 
+def write_batch(df: DataFrame, path: str, writer: str, batch: int) -> None:
+    """Write ``df`` as one batch of the table at ``path``, in place of what the same batch wrote before.
+
+    A batch without rows writes nothing.
+    """
+    keyed = df.withColumns({"writer": F.lit(writer), "batch": F.lit(batch).cast("bigint")})
+    keyed.write.partitionBy("writer", "batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of all batches of the table at ``path``, with ``writer`` and ``batch``; empty if never written."""
+    schema = f"{schema}, writer string, batch bigint"
+    jpath, fs = _fs(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(jpath) else spark.createDataFrame([], schema)
+
+
+def stream_writer(batch: DataFrame) -> str:
+    """The id of the stream that a micro-batch belongs to; it lasts as long as the stream's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def write_tables(
     spark: SparkSession, root: str, tables: dict[str, DataFrame], parallel: int = 4
 ) -> DataFrame:

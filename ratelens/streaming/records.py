@@ -1,9 +1,9 @@
 """Maintain the current-records table from a stream of record versions.
 
-Each micro-batch commits the highest revision it holds of every record as a
-change set of the table that the batch merge writes too
+Each micro-batch writes the highest revision it holds of every record as a
+batch of the table that the batch merge writes too
 (:func:`ratelens.plans.records.merge_death_records`).  Readers take the
-highest revision over all change sets, a rule that is free of order and
+highest revision over all batches, a rule that is free of order and
 idempotent: late versions are never dropped, replays change nothing, and a
 lower revision that arrives after a higher one never replaces it.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.plans.records import CURRENT_TABLE, current_records, current_table, read_current
+from ratelens.plans.records import CURRENT_TABLE, current_records, current_table_path, read_current
 from ratelens.sources import storage
 from ratelens.sources.tables import DEATH_RECORDS, stream_input
 
@@ -23,10 +23,9 @@ from ratelens.sources.tables import DEATH_RECORDS, stream_input
 def stream_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply every record version that arrived since the last run; returns the current records."""
     root = storage.warehouse_dir(spark, source_dir)
-    table = current_table(spark, root)
 
     def commit(versions: DataFrame, batch_id: int) -> None:
-        table.add_stream_batch(current_records(versions), batch_id)
+        storage.write_batch(current_records(versions), current_table_path(root), storage.stream_writer(versions), batch_id)
 
     query = (
         stream_input(spark, source_dir, DEATH_RECORDS)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from ratelens.plans import records
 from ratelens.plans.ingest import typed_area_panel
@@ -30,7 +32,6 @@ def test_unfinished_version_is_never_read(spark, scratch):
 
 
 def test_failed_write_keeps_the_old_table(spark, scratch):
-    import pytest
     from pyspark.errors import PySparkException
     from pyspark.sql import functions as F
 
@@ -80,12 +81,10 @@ def test_record_stream_resumes_and_ignores_replays(spark, data_root, scratch):
     result = record_stream.stream_death_records(spark, scratch)
     expected = normalised(records.current_records(spark.read.parquet(path)).collect())
     assert normalised(result.collect()) == expected
-    # Folding the change sets into a snapshot keeps the same current records,
-    # and a later run with nothing new changes nothing.
-    table = records.current_table(spark, storage.warehouse_dir(spark, scratch))
-    assert len(table.paths()) >= 2
-    records.compact_current_records(spark, scratch)
-    assert len(table.paths()) == 1
+    # A later run with nothing new changes nothing, nor does one that lost its progress.
+    assert normalised(record_stream.stream_death_records(spark, scratch).collect()) == expected
+    root = storage.warehouse_dir(spark, scratch)
+    os.rename(os.path.join(root, "_checkpoints"), os.path.join(root, "_lost"))
     assert normalised(record_stream.stream_death_records(spark, scratch).collect()) == expected
 
 
@@ -113,16 +112,27 @@ def test_stream_and_batch_merge_keep_one_table(spark, scratch):
     _versions(spark, folder, "c.parquet", (3, 1, 60))
     merged = {1: (2, 41), 2: (2, 51), 3: (1, 60)}
     assert ages(records.merge_death_records(spark, scratch)) == merged
-    records.compact_current_records(spark, scratch)
+    # Merging the same files again writes no rows.
+    table = records.current_table_path(storage.warehouse_dir(spark, scratch))
+    written = spark.read.parquet(table).count()
     assert ages(records.merge_death_records(spark, scratch)) == merged
-    # Merging the same files again wrote no rows.
-    snapshot, repeated = records.current_table(spark, storage.warehouse_dir(spark, scratch)).paths()
-    assert spark.read.parquet(snapshot).count() == 3 and spark.read.parquet(repeated).count() == 0
+    assert spark.read.parquet(table).count() == written
     # What streams in later is read beside the batch's changes.
     _versions(spark, folder, "d.parquet", (3, 2, 61))
     assert ages(record_stream.stream_death_records(spark, scratch)) == merged | {3: (2, 61)}
 
 
+def test_two_merges_at_once_lose_nothing(spark, scratch):
+    folders = [os.path.join(scratch, name) for name in ("a", "b")]
+    for first, folder in zip((0, 500), folders):
+        _versions(spark, os.path.join(folder, "death_records.parquet"), "p.parquet", *[(first + k, 1, 30) for k in range(500)])
+    root = os.path.join(scratch, "shared")
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(2) as pool:
+        patch.setattr(storage, "warehouse_dir", lambda spark, source_dir: root)
+        list(pool.map(lambda folder: records.merge_death_records(spark, folder).count(), folders))
+    assert records.read_current(spark, root).count() == 1000
+
+
 def test_sheet_stream_appends_each_workbook_once(spark, data_root, scratch):
     rows = pq.read_table(os.path.join(data_root, "odd", "area_panel_rows.parquet"))
     folder = os.path.join(scratch, "area_panel_rows.parquet")
