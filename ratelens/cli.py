@@ -20,11 +20,39 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.plans import areas, audits, categories, compare, ingest, publish, record_rates, records, trends
+from ratelens.plans import (
+    areas,
+    audits,
+    categories,
+    compare,
+    ingest,
+    publish,
+    rate_models,
+    record_rates,
+    records,
+    surveillance,
+    trends,
+)
+from ratelens.streaming import monthly_counts
 from ratelens.streaming import records as record_stream
 from ratelens.streaming import sheets as sheet_stream
 
-JOB_MODULES = [ingest, compare, trends, areas, categories, audits, records, record_rates, publish, record_stream, sheet_stream]
+JOB_MODULES = [
+    ingest,
+    compare,
+    trends,
+    areas,
+    categories,
+    audits,
+    records,
+    record_rates,
+    rate_models,
+    surveillance,
+    publish,
+    record_stream,
+    monthly_counts,
+    sheet_stream,
+]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

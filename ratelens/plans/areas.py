@@ -96,6 +96,56 @@ def pooled_area_rate_frame(
     )
 
 
+def rates_of_all_ranges_frame(panel: DataFrame, codes: DataFrame) -> DataFrame:
+    """Pooled rates of every area for every range of a workbook's years, with ranks within each range.
+
+    Sums over a range are differences of running sums, so panel rows are
+    summed once, however many ranges hold their year.  An area has a row for
+    each range that holds one of its own years.
+    """
+    keys, measures = ["workbook", "state", "region"], ["events", "population", "rows"]
+    areas = attach_code(panel.filter(F.col("region").isNotNull()), codes)
+    yearly = areas.groupBy(*keys, "abbrev", "year").agg(
+        sum_or_zero("deaths").alias("events"), sum_or_zero("population").alias("population"), F.count(F.lit(1)).alias("rows")
+    )
+    years = panel.select("workbook", "year").distinct()
+    every_year = yearly.select(*keys, "abbrev").distinct().join(years, "workbook").join(yearly, [*keys, "abbrev", "year"], "left")
+    up_to = Window.partitionBy(*keys, "abbrev").orderBy("year")
+    through = {m: F.coalesce(F.sum(m).over(up_to), F.lit(0)) for m in measures}
+    before = {f"{m}_before": F.col(m) - F.coalesce(f"{m}_own", F.lit(0)) for m in measures}
+    running = every_year.withColumns({f"{m}_own": F.col(m) for m in measures}).withColumns(through).withColumns(before)
+    # One entry for each year of the workbook.
+    listed = running.groupBy(*keys, "abbrev").agg(F.collect_list(F.struct("year", *measures, *before)).alias("years"))
+    ranges = listed.select("*", F.explode("years").alias("last")).select(
+        *keys, "abbrev", "last", F.explode(F.filter("years", lambda y: y["year"] <= F.col("last.year"))).alias("first")
+    )
+    sums = ranges.select(
+        *keys,
+        "abbrev",
+        F.col("first.year").alias("first_year"),
+        F.col("last.year").alias("last_year"),
+        *[(F.col(f"last.{m}") - F.col(f"first.{m}_before")).alias(m) for m in measures],
+    ).filter(F.col("rows") > 0)
+    rates = sums.withColumn("crude_rate", round_half_even(rate(F.col("events"), F.col("population")), 2))
+    one_range = Window.partitionBy("workbook", "first_year", "last_year")
+    high = F.row_number().over(one_range.orderBy(F.desc_nulls_last("crude_rate"), "state", "region"))
+    return rates.select(
+        "workbook",
+        "first_year",
+        "last_year",
+        "state",
+        "region",
+        "events",
+        "population",
+        "crude_rate",
+        "abbrev",
+        high.alias("high_rank"),
+        (F.count(F.lit(1)).over(one_range).cast("int") + 1 - high).alias("low_rank"),
+        F.min("crude_rate").over(one_range).alias("rate_min"),
+        F.max("crude_rate").over(one_range).alias("rate_max"),
+    )
+
+
 def region_highlight_frame(pooled: DataFrame, panel: DataFrame, regions: list[str] | None = None) -> DataFrame:
     """Pooled rates of areas in chosen regions, with bounds over all areas."""
     bounds = Window.partitionBy("workbook")
@@ -288,6 +338,12 @@ def pooled_area_rate_bounds(spark: SparkSession, source_dir: str, years: tuple[i
     return pooled_rate_bounds_frame(pooled_area_rate_frame(typed_area_panel(inputs.area_panel_rows), inputs.area_codes, years))
 
 
+def area_rates_all_year_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled area rates with their ranks for every year range that a user can choose."""
+    inputs = Inputs(spark, source_dir)
+    return rates_of_all_ranges_frame(typed_area_panel(inputs.area_panel_rows), inputs.area_codes)
+
+
 def area_sex_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Female over male event counts per workbook, area and year."""
     return area_sex_ratio_frame(typed_area_sex_panel(Inputs(spark, source_dir).area_sex_rows))
@@ -418,6 +474,27 @@ FROM pooled JOIN area_codes USING (state)
 POOLED_AREA_RATE_SQL = _pooled_sql("include")
 POOLED_AREA_RATE_EXCLUDING_SUPPRESSED_SQL = _pooled_sql("exclude")
 
+AREA_RATES_ALL_YEAR_RANGES_SQL = f"""
+WITH p AS ({TYPED_AREA_PANEL_SQL}),
+y AS (SELECT DISTINCT workbook, year FROM p),
+r AS (
+  SELECT a.workbook, a.year AS first_year, b.year AS last_year, p.state, p.region,
+         CAST(coalesce(sum(p.deaths), 0) AS BIGINT) AS events, CAST(coalesce(sum(p.population), 0) AS BIGINT) AS population
+  FROM y a JOIN y b ON b.workbook = a.workbook AND a.year <= b.year
+  JOIN p ON p.workbook = a.workbook AND p.year BETWEEN a.year AND b.year
+  WHERE p.state IS NOT NULL AND p.region IS NOT NULL GROUP BY ALL
+),
+c AS (
+  SELECT r.*, {_q.round_even(_q.ratio('events', 'population') + ' * 100000')} AS crude_rate, k.abbrev
+  FROM r JOIN (SELECT DISTINCT ON (state) state, abbrev FROM area_codes) k USING (state)
+)
+SELECT workbook, first_year, last_year, state, region, events, population, crude_rate, abbrev,
+  CAST(row_number() OVER (w ORDER BY crude_rate DESC NULLS LAST, state, region) AS INTEGER) AS high_rank,
+  CAST(row_number() OVER (w ORDER BY crude_rate ASC NULLS FIRST, state DESC, region DESC) AS INTEGER) AS low_rank,
+  min(crude_rate) OVER w AS rate_min, max(crude_rate) OVER w AS rate_max
+FROM c WINDOW w AS (PARTITION BY workbook, first_year, last_year)
+"""
+
 REGION_HIGHLIGHT_ALL_SQL = f"""
 SELECT workbook, state, region, crude_rate, abbrev,
        min(crude_rate) OVER (PARTITION BY workbook) AS rate_min, max(crude_rate) OVER (PARTITION BY workbook) AS rate_max

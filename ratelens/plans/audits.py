@@ -6,7 +6,7 @@ gives few or none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.cells import MISSING_MARKERS, count_value, is_known_missing
@@ -94,14 +94,14 @@ def total_reconciliation_frame(classified: DataFrame) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, source: str, origin: str, row_no: str, columns: list[str]) -> DataFrame:
+def _cells(rows: DataFrame, source: str, origin: str | Column, row_no: str, columns: list[str]) -> DataFrame:
     """One row per measure cell: source, origin, row number, column and raw text."""
     cells = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text")) for c in columns])
     ).alias("cell")
     return rows.select(
         F.lit(source).alias("source"),
-        F.col(origin).alias("origin"),
+        (F.col(origin) if isinstance(origin, str) else origin).alias("origin"),
         F.col(row_no).alias("row_no"),
         cells,
     ).select("source", "origin", "row_no", "cell.column_name", "cell.raw_text")
@@ -115,7 +115,8 @@ def unparsable_cells_frame(inputs: Inputs) -> DataFrame:
         _cells(sheet_data_rows(inputs.area_panel_rows), AREA_PANEL_ROWS, "workbook", "row_no",
                ["deaths", "population", "crude_rate"]),
         _cells(sheet_data_rows(inputs.area_sex_rows), AREA_SEX_ROWS, "workbook", "row_no", ["deaths"]),
-        _cells(sheet_data_rows(inputs.cohort_sheet_rows), COHORT_SHEET_ROWS, "workbook", "row_no",
+        # Each sheet of a cohort workbook numbers its own rows.
+        _cells(sheet_data_rows(inputs.cohort_sheet_rows), COHORT_SHEET_ROWS, F.concat_ws(" | ", "workbook", "sheet"), "row_no",
                COHORT_MEASURES),
     ]
     return _union_all(frames).filter(~is_known_missing(F.col("raw_text")))
@@ -240,7 +241,7 @@ UNION ALL
 UNION ALL
 {_cells_sql(AREA_SEX_ROWS, 'workbook', 'row_no', ['deaths'], _SHEET_WHERE)}
 UNION ALL
-{_cells_sql(COHORT_SHEET_ROWS, 'workbook', 'row_no', COHORT_MEASURES, _SHEET_WHERE)}
+{_cells_sql(COHORT_SHEET_ROWS, "workbook || ' | ' || sheet", 'row_no', COHORT_MEASURES, _SHEET_WHERE)}
 )
 WHERE NOT {_known_sql('raw_text')}
 """

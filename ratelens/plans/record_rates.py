@@ -136,8 +136,16 @@ def _with_rate(population: DataFrame, events: DataFrame, keys: list[str], name:
     )
 
 
+def is_veteran(cohort: Column) -> Column:
+    return cohort.isin(*VETERAN_COHORTS)
+
+
+def is_comparison(cohort: Column) -> Column:
+    return cohort == F.lit("non_veteran")
+
+
 def _cohort_group(c: Column) -> Column:
-    return F.when(c.isin(*VETERAN_COHORTS), F.lit("veteran")).when(c == F.lit("non_veteran"), F.lit("comparison"))
+    return F.when(is_veteran(c), F.lit("veteran")).when(is_comparison(c), F.lit("comparison"))
 
 
 # ------------------------------------------------------------- frames
@@ -577,6 +585,18 @@ FROM ({_standardised_sql(
 
 _GROUP_SQL = "CASE WHEN cohort IN ('vha_user', 'other_veteran') THEN 'veteran' WHEN cohort = 'non_veteran' THEN 'comparison' END"
 
+# Population (vp, cp) and events (ve, ce) of veterans and the comparison group.
+RATE_GAP_COUNTS_SQL = f"""{_BASE_SQL},
+group_population AS (
+  SELECT year, sex, age_group, sum(CASE WHEN {_GROUP_SQL} = 'veteran' THEN coalesce(population, 0) ELSE 0 END) AS vp,
+         sum(CASE WHEN {_GROUP_SQL} = 'comparison' THEN coalesce(population, 0) ELSE 0 END) AS cp
+  FROM latest GROUP BY ALL
+),
+group_events AS (
+  SELECT year, sex, age_group, count_if({_GROUP_SQL} = 'veteran') AS ve, count_if({_GROUP_SQL} = 'comparison') AS ce
+  FROM counted WHERE sex IN ('M', 'F') AND age_group IS NOT NULL AND {_IN_YEARS} GROUP BY ALL
+)"""
+
 RATE_GAP_FROM_RECORDS_SQL = f"""{_BASE_SQL},
 g AS ({_standardised_sql(
     f"SELECT year, sex, {_GROUP_SQL} AS grp, age_group, count(*) AS events FROM counted"

@@ -34,6 +34,7 @@ COHORTS = ["vha_user", "other_veteran", "non_veteran"]
 VETERAN_COHORTS = ["vha_user", "other_veteran"]
 CELL_KEYS = ["district_id", "year", "sex", "age_group", "cohort"]
 CURRENT_TABLE = "current_records"
+QUARANTINE_TABLE = "quarantined_records"
 LATE_SECONDS = 365 * SECONDS_PER_DAY
 RECORD_COLUMNS = [
     "record_id",
@@ -327,6 +328,11 @@ def standardise_death_records(spark: SparkSession, source_dir: str) -> DataFrame
     return standardised_records(Inputs(spark, source_dir))
 
 
+def write_quarantine(checked: DataFrame, root: str) -> None:
+    """Replace the quarantine table by the records of a :func:`validated_frame` that fail, with their reasons."""
+    storage.replace_table(checked.filter(F.size("reasons") > 0).select("record_id", "reasons"), root, QUARANTINE_TABLE)
+
+
 def quarantine_invalid_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write failing records to a quarantine table and passing ones to a clean table."""
     inputs = Inputs(spark, source_dir)
@@ -337,12 +343,10 @@ def quarantine_invalid_records(spark: SparkSession, source_dir: str) -> DataFram
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         storage.replace_table(checked.filter(F.size("reasons") == 0).drop("reasons"), root, "clean_records")
-        storage.replace_table(
-            checked.filter(F.size("reasons") > 0).select("record_id", "reasons"), root, "quarantined_records"
-        )
+        write_quarantine(checked, root)
     finally:
         checked.unpersist()
-    return storage.read_table(spark, root, "quarantined_records")
+    return storage.read_table(spark, root, QUARANTINE_TABLE)
 
 
 def record_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:

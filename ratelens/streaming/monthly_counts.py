@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.calendar import utc_date
-from ratelens.plans.records import VETERAN_COHORTS, clean_code
+from ratelens.plans.records import CURRENT_RECORDS_SQL, VETERAN_COHORTS, clean_code
 from ratelens.sources import storage
 from ratelens.sources.tables import DEATH_RECORDS, stream_input
 
@@ -99,3 +99,11 @@ def stream_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_monthly_counts(spark, source_dir)
+
+
+# DuckDB statement over the input table that states the counts once all rows have arrived.
+MONTHLY_COUNTS_SQL = f"""
+SELECT upper(trim(residence_state)) AS state_code, CAST(date_trunc('month', timezone('UTC', event_date)) AS DATE) AS month,
+       count(*) AS events, count_if(coalesce(cohort IN ('vha_user', 'other_veteran'), false)) AS veteran_events
+FROM ({CURRENT_RECORDS_SQL}) WHERE residence_state IS NOT NULL GROUP BY ALL
+"""

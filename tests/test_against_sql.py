@@ -10,7 +10,20 @@ import os
 
 import pytest
 
-from ratelens.plans import areas, audits, categories, compare, ingest, publish, record_rates, records, trends
+from ratelens.plans import (
+    areas,
+    audits,
+    categories,
+    compare,
+    ingest,
+    publish,
+    rate_models,
+    record_rates,
+    records,
+    surveillance,
+    trends,
+)
+from ratelens.streaming import monthly_counts
 from ratelens.streaming import records as record_stream
 from ratelens.streaming import sheets as sheet_stream
 from tests.frames import assert_same_rows, duckdb_over
@@ -100,6 +113,13 @@ CASES = {
     "category_rate_shares": (categories.category_rate_shares, categories.CATEGORY_RATE_SHARES_SQL),
     "area_sex_ratio": (areas.area_sex_ratio, areas.AREA_SEX_RATIO_SQL),
     "pooled_area_rate_bounds": (areas.pooled_area_rate_bounds, areas.POOLED_AREA_RATE_BOUNDS_SQL),
+    "area_rates_all_year_ranges": (areas.area_rates_all_year_ranges, areas.AREA_RATES_ALL_YEAR_RANGES_SQL),
+    "publish_area_table": (publish.publish_area_table, publish.PUBLISHED_AREA_TABLE_SQL),
+    "stream_monthly_counts": (monthly_counts.stream_monthly_counts, monthly_counts.MONTHLY_COUNTS_SQL),
+    "monthly_excess_alerts": (surveillance.monthly_excess_alerts, surveillance.MONTHLY_EXCESS_ALERTS_SQL),
+    "nowcast_recent_events": (surveillance.nowcast_recent_events, surveillance.NOWCAST_RECENT_EVENTS_SQL),
+    "release_changes": (surveillance.release_changes, surveillance.RELEASE_CHANGES_SQL),
+    "rate_gap_decomposition": (rate_models.rate_gap_decomposition, rate_models.RATE_GAP_DECOMPOSITION_SQL),
     "published_vs_records_rates": (
         record_rates.published_vs_records_rates,
         record_rates.PUBLISHED_VS_RECORDS_RATES_SQL,
