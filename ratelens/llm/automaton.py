@@ -163,9 +163,9 @@ class Encoder:
         by_id = {token: bytes(code[character] for character in text) for text, token in model["vocab"].items()}
         by_id |= {token: text.encode() for text, token in self.added.items()}
         self.arc_labels = [by_id.get(token, b"") for token in range(max(by_id) + 1)]
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def word_ids(self, word: bytes) -> np.ndarray:
+    def word_ids(self, word: bytes) -> bytes:
         found = self.known.get(word)
         if found is None:
             if len(self.known) >= KNOWN_ENTRIES:
@@ -175,7 +175,7 @@ class Encoder:
                 parts = [word.decode().replace(" ", self.space)]
             else:
                 parts = [part for part, _ in self.splitter.pre_tokenize_str(word.decode())]
-            found = np.array([token for part in parts for token in self.automaton.encode(part)], np.uint32)
+            found = np.array([token for part in parts for token in self.automaton.encode(part)], "<u4").tobytes()
             self.known[word] = found
         return found
 
@@ -199,8 +199,8 @@ class Encoder:
         pieces, fixed, pieces_per_text = self.pieces(texts)
         words = split_words(pa.array(pieces, pa.string()))
         runs = [self.word_ids(word) for word in words.vocabulary]
-        lengths = np.array([len(run) for run in runs], np.int64)
-        ids, given = gather(np.concatenate([*runs, np.zeros(0, np.uint32)]), lengths, words.codes)
+        lengths = np.array([len(run) // 4 for run in runs], np.int64)
+        ids, given = gather(np.frombuffer(b"".join(runs), "<u4"), lengths, words.codes)
         sizes, alone = per_text(words.words_per_text, given), np.flatnonzero(np.array(fixed) >= 0)
         ids = np.insert(ids, (np.cumsum(sizes) - sizes)[alone], np.array(fixed)[alone].astype(np.uint32))
         sizes[alone] = 1
@@ -210,8 +210,9 @@ class Encoder:
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every row of ``docs``, which has ``doc_id`` and ``text``.
 
-    Returns ``doc_id, ids`` with one row per input row; ``ids`` holds unsigned
-    32-bit little-endian integers.  Strings that the tokenizer lists as added
+    Returns ``doc_id, ids, decoded`` with one row per input row; ``ids`` holds
+    unsigned 32-bit little-endian integers, and ``decoded`` the UTF-8 bytes of
+    the text they stand for.  Strings that the tokenizer lists as added
     tokens get their own ids.  Null and empty texts have no ids.  Texts of any
     length are encoded whole; each row is encoded by itself, so null and
     repeated document ids make no difference.
@@ -219,12 +220,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = pa.array(shared.value.arc_labels, pa.large_binary())
         for part in in_parts(batches, PART_BYTES):
             ids, sizes = shared.value.encode(part.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), as_binary(ids, sizes)], ["doc_id", "ids"])
+            columns = [part.column("doc_id"), as_binary(ids, sizes), bytes_of_tokens(labels, ids, sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return texts.mapInArrow(encode, "doc_id long, ids binary, decoded binary")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -250,7 +253,7 @@ def automaton_encoded_documents(spark: SparkSession, source_dir: str, tokenizer_
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     encoded = encode_documents(spark.read.parquet(table_path(source_dir, "documents")), path)
-    return decode_ids(encoded, path).select(
+    return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -66,7 +66,9 @@ def test_documents_equal_the_library(spark, path, monkeypatch):
     tokenizer = Tokenizer.from_file(path)
     long_text = prose(3, 60_000) + " <|endoftext|> " + "b" * 50_000
     docs = odd_documents(spark).unionByName(documents(spark, rows_of([long_text], 200)), allowMissingColumns=True)
-    found = decode_ids(encode_documents(docs, path), path).collect()
+    encoded = encode_documents(docs, path)
+    found = encoded.collect()
+    assert sorted(map(str, decode_ids(encoded, path).collect())) == sorted(map(str, found))
     result = [(row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist(), row["decoded"].decode()) for row in found]
     wanted = []
     for doc_id, text in ((row["doc_id"], row["text"] or "") for row in docs.collect()):
