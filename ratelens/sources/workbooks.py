@@ -5,7 +5,8 @@ file is decoded on an executor inside ``mapInPandas``: an .xlsx file is a
 zip archive of XML parts, and the standard library's ``zipfile`` and
 ``xml.etree`` read it.  The decoder emits ``(workbook, sheet, row_no,
 cells)`` with the cells as text by column position; everything after that
-is DataFrame code.  Work is spread one file per task.
+is DataFrame code.  Rows are passed on in pieces, so a task holds one file and
+a piece of its rows.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Decoded rows that a task holds before it passes them on.
+PIECE_ROWS = 5000
 SHEET_ROW_SCHEMA = "workbook string, sheet string, row_no int, cells array<string>"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -72,6 +76,15 @@ def _sheet_paths(archive: zipfile.ZipFile) -> dict[str, str]:
     return paths
 
 
+def _sheet_rows(archive: zipfile.ZipFile, path: str) -> Iterator[ElementTree.Element]:
+    """The rows of a sheet one by one, each freed when the next is asked for."""
+    with archive.open(path) as part:
+        for _, element in ElementTree.iterparse(part):
+            if element.tag == f"{_MAIN}row":
+                yield element
+                element.clear()
+
+
 def decode_workbook(name: str, content: bytes, sheets: list[str] | None = None) -> Iterator[tuple]:
     """Rows ``(workbook, sheet, row_no, cells)`` of the chosen sheets of one file."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -82,8 +95,7 @@ def decode_workbook(name: str, content: bytes, sheets: list[str] | None = None)
         for sheet, path in _sheet_paths(archive).items():
             if sheets is not None and sheet not in sheets:
                 continue
-            root = ElementTree.fromstring(archive.read(path))
-            for row in root.iter(f"{_MAIN}row"):
+            for row in _sheet_rows(archive, path):
                 values: dict[int, str | None] = {}
                 for position, cell in enumerate(row.iter(f"{_MAIN}c")):
                     ref = cell.get("r")
@@ -113,8 +125,10 @@ def read_sheet_rows(spark: SparkSession, paths: list[str] | str, sheets: list[st
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [r for name, content in zip(batch["name"], batch["content"]) for r in decode_workbook(name, content, sheets)]
-            yield pd.DataFrame(rows, columns=["workbook", "sheet", "row_no", "cells"])
+            for name, content in zip(batch["name"], batch["content"]):
+                rows = decode_workbook(name, content, sheets)
+                while piece := list(islice(rows, PIECE_ROWS)):
+                    yield pd.DataFrame(piece, columns=["workbook", "sheet", "row_no", "cells"])
 
     return files.mapInPandas(decode, SHEET_ROW_SCHEMA)
 

@@ -283,10 +283,9 @@ def test_record_years_do_not_depend_on_session_time_zone(spark, data_root):
 def test_unparsable_cells_name_workbook_and_sheet(spark, tmp_path):
     folder = str(tmp_path)
     sheets = [row for sheet in ("Veteran", "Other Veteran") for row in [*_header(sheet), _cohort_row(sheet, 4, "2001", "12 or so", "1.5")]]
-    pd.DataFrame(sheets).astype({"row_no": "int32"}).to_parquet(os.path.join(folder, "cohort_sheet_rows.parquet"))
     inputs = Inputs(spark, folder)
-    for name in ("area_panel_rows", "area_sex_rows", "export_rows"):
-        spark.createDataFrame([], SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for name, rows in {"cohort_sheet_rows": sheets, "area_panel_rows": [], "area_sex_rows": [], "export_rows": []}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
     found = {tuple(row) for row in audits.unparsable_cells_frame(inputs).collect()}
     assert found == {
         ("cohort_sheet_rows", f"book-a.xlsx | {sheet}", 4, "total_population", "12 or so") for sheet in ("Veteran", "Other Veteran")
