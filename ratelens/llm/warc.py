@@ -15,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.files import new_file, open_file, spread
@@ -198,9 +198,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
     have its digest, fails the read.  A revisit has no payload of its own.
     """
     segments = _segments(archives)
-    whole = segments.filter("segment = 0").drop("segment", "total_length")
-    ordered = F.sort_array(F.collect_list(F.struct("segment", "content")))
-    joined = (
+    headers = ["record_id", "record_type", "refers_to", "payload_digest"]
+    length = F.octet_length("content").cast("long").alias("total_length")
+    whole = segments.filter("segment = 0").select(*headers, length, F.array("content").alias("parts"))
+    continued = (
         segments.filter("segment > 0")
         .groupBy("record_id")
         .agg(
@@ -208,33 +209,27 @@ def read_archives(archives: DataFrame) -> DataFrame:
             F.max("refers_to").alias("refers_to"),
             F.max("payload_digest").alias("payload_digest"),
             F.max("total_length").alias("total_length"),
-            ordered.alias("parts"),
+            F.sort_array(F.collect_list(F.struct("segment", "content"))).alias("parts"),
         )
-        .withColumn("content", F.aggregate("parts.content", F.lit(b""), lambda whole, part: F.concat(whole, part)))
-    )
-    wrong = F.coalesce(F.octet_length("content") != F.col("total_length"), F.lit(True))
-    verified = joined.withColumn(
-        "content",
-        F.when(wrong, F.raise_error(F.concat(F.lit("segments do not add up: "), "record_id")).cast("binary")).otherwise(
-            F.col("content")
-        ),
+        .select(*headers, "total_length", "parts.content")
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = []
-            for name, kind, digest, content in zip(
-                *(batch.column(c).to_pylist() for c in ("record_id", "record_type", "payload_digest", "content"))
-            ):
-                payloads.append(None if kind == "revisit" else http_payload(content))
-                if kind != "revisit" and digest is not None and digest != payload_digest(payloads[-1]):
+            for name, kind, _, digest, length, parts in zip(*batch.columns):
+                content = b"".join(parts.as_py())
+                if len(content) != length.as_py():
+                    raise ValueError(f"segments do not add up: {name}")
+                payloads.append(None if kind.as_py() == "revisit" else http_payload(content))
+                if payloads[-1] is not None and digest.as_py() not in (None, payload_digest(payloads[-1])):
                     raise ValueError(f"payload of {name} does not have its digest")
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in range(4)), pa.array(payloads, pa.binary())],
                 ["record_id", "record_type", "refers_to", "payload_digest", "payload"],
             )
 
-    return whole.unionByName(verified.select(whole.columns)).mapInArrow(
+    return whole.union(continued).mapInArrow(
         decode, "record_id string, record_type string, refers_to string, payload_digest string, payload binary"
     )
 
@@ -244,22 +239,35 @@ def page_record_table(pages: DataFrame) -> DataFrame:
 
     Of pages with equal payloads, that with the smallest id is the response
     and the others revisit it.  Null html is an empty payload.  Pages without
-    an id cannot be referred to and are left out; repeated ids keep their rows.
+    an id cannot be referred to and are left out.
+
+    A record's id holds its page's id and payload, so a page id that occurs
+    with several payloads has a record for each.  Rows that repeat both get a
+    number after that id; revisits name the id without it.
     """
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     rows = pages.filter("page_id IS NOT NULL").select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
-    digests = rows.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"))
-    large = digests.filter(F.col("size") >= MIN_REVISIT_BYTES)
-    firsts = large.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    revisits = large.join(firsts, "digest").filter("page_id <> first_id").select("page_id", "first_id").distinct()
-    return rows.join(revisits, "page_id", "left").select(
-        F.concat(F.lit("urn:page:"), "page_id").alias("record_id"),
+    rows = rows.withColumn("digest", F.sha1("payload"))
+    sizes = F.octet_length("payload").alias("size")
+    copies = rows.select("page_id", "digest", sizes).groupBy("page_id", "digest", "size").agg(F.count(F.lit(1)).alias("copies"))
+    firsts = copies.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    revisits = F.when((F.col("page_id") != F.col("first_id")) & (F.col("size") >= MIN_REVISIT_BYTES), F.col("first_id"))
+    facts = copies.join(firsts, "digest").select("page_id", "digest", "copies", revisits.alias("first_id"))
+    special = facts.filter("first_id IS NOT NULL OR copies > 1")
+    repeat = F.when(F.col("copies") > 1, F.monotonically_increasing_id())
+    return rows.join(special, ["page_id", "digest"], "left").select(
+        F.concat_ws(":", F.lit("urn:page"), "page_id", "digest", repeat).alias("record_id"),
         "url",
         "payload",
-        F.concat(F.lit("urn:page:"), "first_id").alias("refers_to"),
+        F.when(F.col("first_id").isNotNull(), F.concat_ws(":", F.lit("urn:page"), "first_id", "digest")).alias("refers_to"),
     )
 
 
+def page_of(record_id: str) -> Column:
+    """The page id in a column of record ids of :func:`page_record_table`."""
+    return F.split(record_id, ":")[2].cast("long")
+
+
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages as web archives, read them back and report each page's record and payload."""
     work = Workspace(spark, "archives")
@@ -267,17 +275,18 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     archives = work.save(write_archives(records, f"{work.root}/files"), "list")
     found = work.save(
         read_archives(archives).select(
-            F.substring_index("record_id", ":", -1).cast("long").alias("page_id"),
+            page_of("record_id").alias("page_id"),
             F.octet_length("payload").cast("long").alias("payload_bytes"),
             "payload_digest",
             "record_type",
-            F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"),
+            page_of("refers_to").alias("refers_to"),
         ),
         "records",
     )
     originals = found.filter("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes")
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("original_bytes")
     )
-    sized = found.filter("record_type = 'revisit'").join(originals.dropDuplicates(["refers_to"]), "refers_to", "left")
+    same = ["refers_to", "payload_digest"]
+    sized = found.filter("record_type = 'revisit'").join(originals.dropDuplicates(same), same, "left")
     revisits = sized.withColumn("payload_bytes", F.col("original_bytes")).select(found.columns)
     return found.filter("record_type = 'response'").unionByName(revisits)

@@ -8,7 +8,16 @@ import io
 import pytest
 
 from ratelens.llm import warc
-from ratelens.llm.warc import chunked, dechunked, page_record_table, page_records, parse_records, read_archives, write_archives
+from ratelens.llm.warc import (
+    archived_pages,
+    chunked,
+    dechunked,
+    page_record_table,
+    page_records,
+    parse_records,
+    read_archives,
+    write_archives,
+)
 from ratelens.llm.workspace import Workspace
 
 PAGES = "page_id long, url string, html string, digest string"
@@ -20,8 +29,8 @@ def test_round_trip_with_copies_and_long_pages(spark):
     rows += [(3, "u", None, None), (4, "u", "", None), (7, "u", "0\r\n\r\n", None), (8, "u", long, None), (None, "u", "no id", None)]
     pages, work = spark.createDataFrame(rows, PAGES).repartition(4), Workspace(spark, "test-archives")
     archives = work.save(write_archives(page_record_table(pages), f"{work.root}/files"), "list")
-    found = {row["record_id"]: row for row in read_archives(archives).collect()}
-    assert {name: row["refers_to"] for name, row in found.items() if row["refers_to"]} == {
+    found = {":".join(row["record_id"].split(":")[:3]): row for row in read_archives(archives).collect()}
+    assert {name: row["refers_to"].rpartition(":")[0] for name, row in found.items() if row["refers_to"]} == {
         "urn:page:5": "urn:page:2",
         "urn:page:4": "urn:page:3",
         "urn:page:9": "urn:page:8",
@@ -34,6 +43,26 @@ def test_round_trip_with_copies_and_long_pages(spark):
     assert read_archives(empty).count() == 0
 
 
+def test_every_row_is_reported(spark, scratch):
+    long = "text of a long page " * 5_000
+    rows = [(1, "u", "a", None), (1, "u", "b", None), (2, "u", "b", None), (3, "u", long, None), (3, "u", long, None), (4, "u", long, None), (0, "u", "a", None)]
+    path = f"{scratch}/pages.parquet"
+    spark.createDataFrame(rows, PAGES).repartition(3).write.parquet(path)
+    found = sorted(tuple(row) for row in archived_pages(spark, scratch).collect())
+    digest = {text: warc.payload_digest(text.encode()) for text in ("a", "b", long)}
+    assert found == sorted(
+        [
+            (0, 1, digest["a"], "response", None),
+            (1, 1, digest["a"], "revisit", 0),
+            (1, 1, digest["b"], "response", None),
+            (2, 1, digest["b"], "revisit", 1),
+            (3, len(long), digest[long], "response", None),
+            (3, len(long), digest[long], "response", None),
+            (4, len(long), digest[long], "revisit", 3),
+        ]
+    )
+
+
 def archive_of(spark, path, records: list[bytes]):
     path.write_bytes(b"".join(gzip.compress(record) for record in records))
     return spark.createDataFrame([(str(path),)], "path string")
