@@ -124,7 +124,9 @@ def isotonic(outputs: np.ndarray, good: np.ndarray, total: np.ndarray) -> tuple[
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
     steps = np.array(pools, float).reshape(-1, 3)
-    return steps[:, 0] / steps[:, 2], (steps[:, 1] + 0.01) / (steps[:, 2] + 0.02)
+    # Half a row more of each kind for all steps alike keeps shares off 0 and 1 and in their order.
+    rows = steps[:, 2].sum()
+    return steps[:, 0] / steps[:, 2], (steps[:, 1] / steps[:, 2] * rows + 0.5) / (rows + 1)
 
 
 def fit_quality(labelled: DataFrame) -> QualityModel:

@@ -42,7 +42,10 @@ def test_isotonic_steps_rise():
     outputs, good = np.arange(6.0), np.array([0, 2, 1, 0, 3, 4])
     knots, shares = isotonic(outputs, good, np.full(6, 4))
     assert np.all(np.diff(shares) > 0) and np.all(np.diff(knots) > 0)
-    assert np.allclose(shares, [0.01 / 4.02, 3.01 / 12.02, 3.01 / 4.02, 4.01 / 4.02])
+    assert np.allclose(shares, [0.5 / 25, 6.5 / 25, 18.5 / 25, 24.5 / 25])
+    # Steps of very different sizes stay in order too.
+    _, shares = isotonic(np.arange(4.0), np.array([0, 0, 1000, 1]), np.array([1, 1000, 1000, 1]))
+    assert np.all(np.diff(shares) >= 0)
 
 
 def test_statistics_are_finite():
