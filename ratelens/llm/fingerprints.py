@@ -45,9 +45,13 @@ def spot_signatures(text: str) -> np.ndarray:
     """Sorted distinct 32-bit signatures of a text.
 
     A text with words but without a complete chain has each word as a
-    signature; a text without words has none.
+    signature.  Where a text has no letters, its digits and signs make up the
+    words; only white space has no signature.
     """
-    words = word_hashes(text.encode().translate(_SIGNS))
+    data = text.encode()
+    words = word_hashes(data.translate(_SIGNS))
+    if not len(words):
+        words = word_hashes(data)
     anchors = np.isin(words, _ANCHOR_HASHES)
     content = np.flatnonzero(~anchors)
     places = np.arange(len(words))

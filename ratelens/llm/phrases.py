@@ -1,8 +1,8 @@
 """Phrases that occur often and whose words belong together, mined for each language.
 
-Documents are dealt into shards.  A phrase with enough occurrences in all
-documents has at least its share of them in some shard, so each shard is mined
-completely for phrases that reach that share.  Phrases found in any shard are
+The documents of a task belong to one of a few shards.  A phrase with enough
+occurrences in all documents has at least its share of them in some shard, so
+each shard is mined completely for phrases that reach that share.  Phrases found in any shard are
 then counted exactly over all documents.
 
 What earlier steps found goes to the tasks as a filter of fixed size.  The more
@@ -18,6 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +32,10 @@ LONGEST = 5
 REPORTED = 2000
 NO_LANGUAGE = "und"
 # A power of two, since a phrase's key ends with the number of its shard.
-SHARDS = 8
+SHARDS = 4
 FILTER_BITS = 1 << 27
 # Bytes of text counted at a time, and distinct phrases that a task holds before it sends them on.
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 20
 HELD_PHRASES = 1 << 21
 
 _WORD, _GAP, _BREAK = 0, 1, 2
@@ -53,7 +54,7 @@ _SHARD_BITS = np.uint64(SHARDS - 1)
 class Batch:
     """The words of some texts, with a hash for each run of words."""
 
-    def __init__(self, languages: pa.Array, shards: pa.Array, texts: pa.Array):
+    def __init__(self, languages: pa.Array, texts: pa.Array):
         values = [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
         self.languages = languages.to_pylist()
         self.data = b"\n".join([*values, b""])
@@ -76,7 +77,6 @@ class Batch:
         seeds = b"".join(blake2b(language.encode(), digest_size=8).digest() for language in numbers)
         language_of_text = np.array([numbers[language] for language in self.languages], np.int64)
         self.seeds = np.frombuffer(seeds, np.uint64)[language_of_text[self.texts]]
-        self.shards = np.asarray(shards).astype(np.uint64)[self.texts]
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """A key for each run of ``size`` words and its language, and whether the run lies in one piece."""
@@ -125,14 +125,14 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
     for part in in_parts(batches, PART_BYTES):
         texts = part.column("text")
         if part.num_rows > 1:
-            yield Batch(part.column("lang"), part.column("shard"), texts)
+            yield Batch(part.column("lang"), texts)
         else:
             for text in _cut(texts[0].as_py() or ""):
-                yield Batch(part.column("lang"), part.column("shard"), pa.array([text]))
+                yield Batch(part.column("lang"), pa.array([text]))
 
 
-def _frequent_in_a_shard(docs: DataFrame, size: int, bits: np.ndarray, support: int) -> DataFrame:
-    """Keys of the phrases of ``size`` words that occur ``support`` times or more in one shard.
+def _frequent_by_shard(docs: DataFrame, size: int, bits: np.ndarray, support: int) -> DataFrame:
+    """Keys of the phrases of ``size`` words that are frequent in a shard and may be so in all of them together.
 
     Both shorter phrases in such a phrase are as frequent, so they must be in
     the filter.
@@ -144,6 +144,8 @@ def _frequent_in_a_shard(docs: DataFrame, size: int, bits: np.ndarray, support:
             keys, counts = _counted(*(np.concatenate(parts) for parts in zip(*held)))
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "occurrences"])
 
+        # A task that runs again has the same number, and so the same shard.
+        shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
         held, waiting = [], 0
         for batch in _batches(batches):
             keys, whole = batch.runs(size)
@@ -151,7 +153,7 @@ def _frequent_in_a_shard(docs: DataFrame, size: int, bits: np.ndarray, support:
                 shorter, inside = batch.runs(size - 1)
                 inside &= _held(shared.value, shorter)
                 whole = whole & inside[:-1] & inside[1:]
-            keys = (keys | batch.shards[: len(keys)])[whole]
+            keys = keys[whole] | shard
             held.append(_counted(keys, np.ones(len(keys), np.int64)))
             waiting += len(held[-1][0])
             if waiting > HELD_PHRASES:
@@ -161,7 +163,12 @@ def _frequent_in_a_shard(docs: DataFrame, size: int, bits: np.ndarray, support:
             yield sent()
 
     counted = docs.mapInArrow(count, "key long, occurrences long").groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
-    return counted.filter(F.col("occurrences") >= support).select(F.col("key").bitwiseAND(~(SHARDS - 1)).alias("key"))
+    least = -(-support // SHARDS)
+    phrase = F.col("key").bitwiseAND(~(SHARDS - 1)).alias("key")
+    shards = counted.filter(F.col("occurrences") >= least).groupBy(phrase)
+    # In each other shard the phrase occurs less than ``least`` times.
+    at_most = F.sum("occurrences") + (SHARDS - F.count(F.lit(1))) * (least - 1)
+    return shards.agg(at_most.alias("at_most")).filter(F.col("at_most") >= support).select("key")
 
 
 def _as_filter(keys: DataFrame) -> np.ndarray:
@@ -217,7 +224,7 @@ def _exact_counts(docs: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
     """Every phrase of up to ``longest`` words with ``support`` occurrences or more in its language.
 
-    ``docs`` has ``doc_id``, ``lang`` and ``text``.  Returns ``lang, size,
+    ``docs`` has ``lang`` and ``text``.  Returns ``lang, size,
     phrase, f``; a row of size 0 for each language counts all its words.
 
     A-Z are lower-cased.  Signs that end a part of a sentence and line breaks
@@ -225,12 +232,11 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     language share the language ``und``; null and empty texts have no words.
     Each row counts, also where it repeats another.
     """
-    shard = F.pmod(F.xxhash64("doc_id", F.crc32(F.col("text").cast("binary"))), F.lit(SHARDS)).cast("int")
     language = F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang")
-    texts = docs.select(language, shard.alias("shard"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(language, F.col("text").cast("string").alias("text"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for size in range(1, longest + 1):
-        bits |= _as_filter(_frequent_in_a_shard(texts, size, bits, -(-support // SHARDS)))
+        bits |= _as_filter(_frequent_by_shard(texts, size, bits, support))
     return _exact_counts(texts, longest, bits).filter((F.col("f") >= support) | (F.col("size") == 0))
 
 

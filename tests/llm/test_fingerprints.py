@@ -40,3 +40,8 @@ def test_likeness_falls_with_edits():
     assert near[0] == 1 and near == sorted(near, reverse=True) and near[1] > 0.85
     assert likeness(spot_signatures(base), spot_signatures(prose(4, 600))) < 0.05
     assert likeness(np.arange(10), np.arange(4), at_least=0.5) == 0 and likeness(np.arange(10), np.arange(4)) == 0.4
+
+
+def test_texts_without_letters_differ():
+    assert likeness(spot_signatures("12 34 56"), spot_signatures("78 90 +")) == 0
+    assert len(spot_signatures(" \n ")) == 0

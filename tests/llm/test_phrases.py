@@ -79,7 +79,7 @@ def test_odd_texts(spark):
 def test_long_texts_are_cut_where_phrases_end(monkeypatch):
     monkeypatch.setattr(phrases, "PART_BYTES", 50)
     text = "; ".join(made_up_texts(3)) + "x" * 500 + " end"
-    table = pa.RecordBatch.from_pydict({"lang": ["en"], "shard": [3], "text": [text]})
+    table = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
     parts = list(phrases._batches(iter([table])))
     assert len(parts) > 10
     found = Counter(part.text(k, 2) for part in parts for k in part.runs(2)[1].nonzero()[0])
@@ -95,5 +95,5 @@ def test_scores_beyond_64_bits(spark):
 
 
 def test_keys_differ_between_languages():
-    batch = Batch(pa.array(["en", "fr"]), pa.array([0, 1]), pa.array(["one two", "one two"]))
+    batch = Batch(pa.array(["en", "fr"]), pa.array(["one two", "one two"]))
     assert len(set(batch.runs(1)[0].tolist())) == 4
