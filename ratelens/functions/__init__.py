@@ -9,7 +9,6 @@ from ratelens.functions.arithmetic import (
     round_half_away,
     round_half_even,
     safe_ratio,
-    zero_if_null,
 )
 from ratelens.functions.calendar import days_in_year, utc_date, utc_month_index, utc_year
 from ratelens.functions.cells import (
@@ -51,5 +50,4 @@ __all__ = [
     "whole_value",
     "whole_year_value",
     "year_value",
-    "zero_if_null",
 ]

@@ -50,7 +50,3 @@ def round_half_even(x: Column, places: int = 2) -> Column:
 def rising(change: Column) -> Column:
     """True when the change is above zero; zero and NULL are not rising."""
     return F.coalesce(change > F.lit(0), F.lit(False))
-
-
-def zero_if_null(x: Column) -> Column:
-    return F.coalesce(x, F.lit(0))

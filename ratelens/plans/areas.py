@@ -3,8 +3,7 @@ rankings, selections, reconciliations and domains.
 
 Pooled rates are ratios of sums computed with map-side partial
 aggregation, so an area holding a large share of rows costs one partial row
-per task.  The area-code lookup is joined after aggregation and broadcast
-only after its size has been checked.
+per task.  The area-code lookup is joined after aggregation.
 """
 
 from __future__ import annotations

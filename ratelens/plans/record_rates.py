@@ -6,8 +6,7 @@ estimate per cell.  Both are keyed by district, year, sex, age group and
 cohort, so areas, groups and age standardisation are further grouping of
 small frames.  Records are read and merged once per job: each task keeps
 its own latest version per record, then one shuffle on ``record_id``
-finishes the merge.  The age-band lookup, district areas and standard
-weights are broadcast after a size check.
+finishes the merge.
 """
 
 from __future__ import annotations

@@ -71,8 +71,3 @@ def sex_of_file(file_name: str) -> str:
         f"(CASE WHEN list_has_any({tokens}, ['men', 'male']) THEN 'male'"
         f" WHEN list_has_any({tokens}, ['women', 'female']) THEN 'female' END)"
     )
-
-
-def sheet_rows(table: str, columns: str) -> str:
-    """Sheet rows after the header block with a numeric year, year typed."""
-    return f"SELECT {columns}, {year('year')} AS year FROM {table} WHERE row_no > 3 AND {year('year')} IS NOT NULL"
