@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ratelens.llm import search as module
@@ -28,10 +29,10 @@ def exhaustive(texts: list[str | None], query: str | None, k: int) -> list[tuple
 
 @pytest.mark.parametrize("shard", [8192, 32])
 def test_results_equal_exhaustive_scoring(spark, monkeypatch, shard):
-    """Small shards and blocks make pruning and merging matter."""
+    """Small shards make merging matter."""
     monkeypatch.setattr(module, "SHARD_DOCUMENTS", shard)
-    monkeypatch.setattr(module, "BLOCK_DOCUMENTS", 4)
-    monkeypatch.setattr(module, "QUERY_BLOCK", 5)
+    monkeypatch.setattr(module, "PASS_TERMS", 60)
+    monkeypatch.setattr(module, "QUERIES_TOGETHER", 2)
     texts = [prose(k, 20 + k) for k in range(90)] + ODD_TEXTS + [prose(3, 23)] * 3
     asked = [prose(3, 23), "the of", prose(70, 90)[:300], "", None, "unheardof", "one one two"]
     queries = spark.createDataFrame(list(enumerate(asked)), "query_id long, text string")
@@ -41,7 +42,26 @@ def test_results_equal_exhaustive_scoring(spark, monkeypatch, shard):
     for query_id, query in enumerate(asked):
         wanted = exhaustive(texts, query, 5)
         assert [x[0] for x in found.get(query_id, [])] == [x[0] for x in wanted]
-        assert [x[1] for x in found.get(query_id, [])] == pytest.approx([x[1] for x in wanted])
+        assert [x[1] for x in found.get(query_id, [])] == pytest.approx([x[1] for x in wanted], abs=1e-7)
+
+
+@pytest.mark.parametrize("block", [4, 32])
+def test_blocks_that_cannot_win_are_skipped(monkeypatch, block):
+    """Five groups of texts with words of their own: a query needs the blocks of its group alone."""
+    monkeypatch.setattr(module, "BLOCK_DOCUMENTS", block)
+    texts = [" ".join(f"w{k % 5}x{k // 5 * n % 12}" for n in range(30)).encode() for k in range(1000)]
+    held = [(k, *module.text_terms(text)) for k, text in enumerate(texts)]
+    shard = module.Shard.of_documents(held)
+    asked = module.Queries.of_terms([k for k, _, _ in held[:50]], [terms for _, terms, _ in held[:50]])
+    held_terms, places = shard.places(asked.vocabulary)
+    assert held_terms.all()
+    weights = np.log1p((1000 - shard.counts[places] + 0.5) / (shard.counts[places] + 0.5))
+    pruned, whole = (module.ScoredShard(shard, asked, weights, 30.0) for _ in range(2))
+    whole.bounds = whole.bounds + 1e6
+    found = pruned.search(0, 50, 5, np.zeros(50))
+    for some, every in zip(found, whole.search(0, 50, 5, np.zeros(50))):
+        assert some.tolist() == every.tolist()
+    assert pruned.scored_blocks < 0.5 * pruned.all_blocks and whole.scored_blocks == whole.all_blocks
 
 
 def test_odd_rows_and_empty_tables(spark):
