@@ -2,8 +2,8 @@
 
 Letter trigrams give the likelihood of a text under each language.  Bayes'
 rule combines it with three kinds of evidence from outside the text: the
-language the markup declares, the country or language suffix of the address,
-and the languages usual for the host.  Host priors are smoothed towards the
+language the markup declares, the languages of the country that the address
+names, and the languages usual for the host.  Host priors are smoothed towards the
 host's domain, and the domain's towards all documents, so a host with few
 documents borrows from its surroundings.
 """
@@ -41,6 +41,49 @@ MIN_PROBABILITY = 0.5
 
 UNKNOWN = "und"
 
+# Country suffixes of web addresses under each language that is widely written there.
+LANGUAGE_SUFFIXES = {
+    "ar": "ae bh dz eg iq jo kw lb ly ma om qa sa sd sy tn ye",
+    "bg": "bg",
+    "ca": "ad cat",
+    "cs": "cz",
+    "da": "dk",
+    "de": "at ch de li lu",
+    "el": "cy gr",
+    "en": "au ca gh ie in jm ke ng nz ph sg uk us za",
+    "es": "ar bo cl co cr cu do ec es gt hn mx ni pa pe py sv uy ve",
+    "et": "ee",
+    "fa": "af ir",
+    "fi": "fi",
+    "fr": "be bf bj ca cd cg ch ci cm fr ga lu mc ml re sn tg",
+    "he": "il",
+    "hi": "in",
+    "hr": "ba hr",
+    "hu": "hu",
+    "id": "id",
+    "is": "is",
+    "it": "ch it sm va",
+    "ja": "jp",
+    "ko": "kp kr",
+    "lt": "lt",
+    "lv": "lv",
+    "nl": "be nl sr",
+    "no": "no",
+    "pl": "pl",
+    "pt": "ao br mz pt",
+    "ro": "md ro",
+    "ru": "by kz ru su",
+    "sk": "sk",
+    "sl": "si",
+    "sr": "ba me rs",
+    "sv": "ax fi se",
+    "th": "th",
+    "tr": "tr",
+    "uk": "ua",
+    "vi": "vn",
+    "zh": "cn hk mo sg tw",
+}
+
 
 def _letter_codes() -> np.ndarray:
     """Bytes as trigram symbols: letters in lower case, everything else in ASCII as a gap."""
@@ -129,11 +172,12 @@ def domain_name(host: Column) -> Column:
 
 def _text_evidence(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Replace ``text`` by its log likelihoods per language, null where it has no letters or fits none."""
-    table = np.ascontiguousarray(profiles.log_probabilities.T)
+    shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(profiles.log_probabilities.T))
     others = [field for field in docs.schema if field.name != "text"]
     schema = ", ".join([*(f"`{field.name}` {field.dataType.simpleString()}" for field in others), "evidence array<double>"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
         for batch in batches:
             found: list[np.ndarray | None] = []
             for text in batch.column("text").cast(pa.binary()):
@@ -151,31 +195,50 @@ def _text_evidence(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.mapInArrow(score, schema)
 
 
-def _host_priors(scored: DataFrame, languages: list[str]) -> tuple[DataFrame, list[float]]:
-    """Log share of each language among a host's documents, judged by text alone, and among all documents."""
-    names = [f"n{k}" for k in range(len(languages))]
-    best = F.array_position("evidence", F.array_max("evidence")) - 1
+def _host_priors(scored: DataFrame, languages: int) -> tuple[DataFrame, list[float]]:
+    """Log share of each language among a host's documents, judged by text alone, and among all documents.
+
+    Hosts and domains are counted in a row for each language they use.
+    """
+    best = (F.array_position("evidence", F.array_max("evidence")) - 1).cast("int")
     judged = scored.filter("evidence IS NOT NULL").select("host", best.alias("language"))
-    hosts = judged.groupBy("host").agg(*[F.count_if(F.col("language") == k).alias(n) for k, n in enumerate(names)])
-    overall = hosts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]).first()
-    shares = [(uses + 1) / (sum(overall) + len(languages)) for uses in overall]
-    in_domain = Window.partitionBy(domain_name(F.col("host")))
+    uses = judged.groupBy("host", "language").agg(F.count(F.lit(1)).alias("documents")).withColumn("domain", domain_name(F.col("host")))
+
+    def by_language(df: DataFrame, key: str) -> DataFrame:
+        entries = F.map_from_entries(F.collect_list(F.struct("language", "documents")))
+        return df.groupBy(key).agg(entries.alias(f"{key}_uses"), F.sum("documents").alias(f"{key}_documents"))
+
+    overall = dict.fromkeys(range(languages), 0)
+    overall |= {row["language"]: row["documents"] for row in uses.groupBy("language").agg(F.sum("documents").alias("documents")).collect()}
+    shares = [(overall[k] + 1) / (sum(overall.values()) + languages) for k in range(languages)]
 
-    def smoothed(uses: list[Column], towards: list[Column]) -> list[Column]:
-        documents = sum(uses, F.lit(0.0))
-        return [(use + PRIOR_DOCUMENTS * share) / (documents + PRIOR_DOCUMENTS) for use, share in zip(uses, towards)]
+    def smoothed(key: str, language: Column, towards: Column) -> Column:
+        found = F.coalesce(F.try_element_at(F.col(f"{key}_uses"), language), F.lit(0))
+        return (found + PRIOR_DOCUMENTS * towards) / (F.col(f"{key}_documents") + PRIOR_DOCUMENTS)
 
-    by_domain = smoothed([F.sum(name).over(in_domain) for name in names], [F.lit(share) for share in shares])
-    hosts = hosts.select("host", *names, *[share.alias(f"domain_{name}") for share, name in zip(by_domain, names)])
-    priors = smoothed([F.col(name) for name in names], [F.col(f"domain_{name}") for name in names])
-    return hosts.select("host", F.array(*[F.log(prior) for prior in priors]).alias("prior")), [math.log(s) for s in shares]
+    domains = by_language(uses.groupBy("domain", "language").agg(F.sum("documents").alias("documents")), "domain")
+    hosts = by_language(uses, "host").withColumn("domain", domain_name(F.col("host"))).join(domains, "domain")
+    prior = F.transform(
+        F.array(*[F.lit(share) for share in shares]), lambda share, k: F.log(smoothed("host", k, smoothed("domain", k, share)))
+    )
+    return hosts.select("host", prior.alias("prior")), [math.log(share) for share in shares]
+
+
+def _hint(names: Column, count: int, hinted: Column, trust: float) -> Column:
+    """Log probability of a hint at some languages under each language; even where it names no known one."""
+    known = F.array_intersect(hinted, names)
+    right = F.log(F.lit(trust) / F.size(known))
+    wrong = F.log(F.lit(1 - trust) / F.greatest(F.lit(count) - F.size(known), F.lit(1)))
+    hint = F.transform(names, lambda name: F.when(F.array_contains(known, name), right).otherwise(wrong))
+    return F.when(F.size(known) > 0, hint).otherwise(F.array_repeat(F.lit(0.0), count))
 
 
-def _hint(languages: list[str], hint: Column, trust: float) -> Column:
-    """Log probability of a hint under each language; even where it names no known language."""
-    wrong = math.log((1 - trust) / max(1, len(languages) - 1))
-    known = F.coalesce(hint.isin(*languages), F.lit(False))
-    return F.array(*[F.when(known, F.when(hint == x, math.log(trust)).otherwise(wrong)).otherwise(0.0) for x in languages])
+def suffix_languages(suffix: Column) -> Column:
+    """The languages of the country that an address suffix names; null for other suffixes."""
+    suffixes = sorted({suffix for found in LANGUAGE_SUFFIXES.values() for suffix in found.split()})
+    table = {suffix: [language for language, found in LANGUAGE_SUFFIXES.items() if suffix in found.split()] for suffix in suffixes}
+    entries = [F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for entry in table.items() for x in entry]
+    return F.try_element_at(F.create_map(*entries), suffix)
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -188,7 +251,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     A text without letters, or one that fits no profile, is ``und`` with
     probability 0 and not accepted; other rows are accepted from
     ``MIN_PROBABILITY``.  Null or unknown declarations and addresses are no
-    evidence.  Between equally probable languages the first by name wins.
+    evidence; an address speaks for all languages of its country alike.
+    Between equally probable languages the first by name wins.
     """
     languages = profiles.languages
     if not languages:
@@ -200,19 +264,20 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
         "doc_id",
         F.col("text").cast("string").alias("text"),
         base_language(F.col("declared")).alias("declared"),
-        address_suffix(F.col("address")).alias("suffix"),
+        suffix_languages(address_suffix(F.col("address"))).alias("of_country"),
         host_name(F.col("address")).alias("host"),
     )
     scored = work.save(_text_evidence(evidence, profiles), "scored")
-    priors, overall = _host_priors(scored, languages)
+    priors, overall = _host_priors(scored, len(languages))
+    names = F.array(*[F.lit(x) for x in languages])
     prior = F.coalesce("prior", F.array(*[F.lit(share) for share in overall]))
-    terms = [prior, _hint(languages, F.col("declared"), DECLARED_TRUST), _hint(languages, F.col("suffix"), SUFFIX_TRUST)]
+    hints = [(F.array("declared"), DECLARED_TRUST), (F.col("of_country"), SUFFIX_TRUST)]
+    terms = [prior, *[_hint(names, len(languages), hinted, trust) for hinted, trust in hints]]
     total = F.col("evidence")
     for term in terms:
         total = F.zip_with(total, term, lambda x, y: x + y)
     best = F.array_max("total")
     probability = 1 / F.aggregate("total", F.lit(0.0), lambda acc, x: acc + F.exp(x - best))
-    names = F.array(*[F.lit(x) for x in languages])
     return (
         scored.join(priors, "host", "left")
         .select("doc_id", total.alias("total"))

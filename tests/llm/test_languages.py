@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from ratelens.llm.languages import address_suffix, domain_name, host_name, identify_languages, learn_profiles, visible_text
+from ratelens.llm.languages import (
+    FEATURES,
+    Profiles,
+    address_suffix,
+    domain_name,
+    host_name,
+    identify_languages,
+    learn_profiles,
+    suffix_languages,
+    trigram_features,
+    visible_text,
+)
 from tests.llm.texts import odd_documents
 
 SENTENCES = {
@@ -48,6 +60,25 @@ def test_every_declared_language_has_a_profile(spark):
     assert learnt.languages == codes and learnt.log_probabilities.shape[0] == len(codes) > 500
 
 
+def test_a_thousand_languages(spark):
+    """Codes and profiles are made up; each language favours a trigram of its own."""
+    codes = [f"{a}{b}{c}" for a in "abcdefghij" for b in "abcdefghij" for c in "abcdefghij"]
+    table = np.full((1000, FEATURES), 0.5)
+    for k, word in enumerate(codes):
+        table[k, trigram_features(word.encode())] += 200
+    learnt = Profiles(codes, np.log(table / table.sum(axis=1, keepdims=True)))
+    rows = [(k, " ".join([codes[k]] * 9), None, f"https://h{k % 3}.example.org/") for k in range(0, 1000, 50)]
+    found = {row["doc_id"]: row["language"] for row in identify_languages(spark.createDataFrame(rows, EVIDENCE), learnt).collect()}
+    assert found == {k: codes[k] for k in range(0, 1000, 50)}
+
+
+def test_suffixes_name_countries(spark):
+    suffixes = ["ca", "uk", "ar", "ua", "com", None]
+    rows = spark.createDataFrame([(k, suffix) for k, suffix in enumerate(suffixes)], "k int, suffix string")
+    found = [row[0] for row in rows.orderBy("k").select(suffix_languages(F.col("suffix"))).collect()]
+    assert found == [["en", "fr"], ["en"], ["es"], ["uk"], None, None]
+
+
 def test_a_host_tells_where_the_text_does_not(spark):
     usual = [(k, SENTENCES["fr"], None, f"https://{'a' if k % 2 else 'b'}.site.example/") for k in range(40)]
     rows = [*usual, (90, "xyz", None, "https://a.site.example/q"), (91, "xyz", None, "https://new.other.example/q")]
