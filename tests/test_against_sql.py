@@ -11,10 +11,12 @@ import os
 import pytest
 
 from ratelens.plans import (
+    adjustments,
     areas,
     audits,
     categories,
     compare,
+    disclosure,
     ingest,
     publish,
     rate_models,
@@ -120,6 +122,13 @@ CASES = {
     "nowcast_recent_events": (surveillance.nowcast_recent_events, surveillance.NOWCAST_RECENT_EVENTS_SQL),
     "release_changes": (surveillance.release_changes, surveillance.RELEASE_CHANGES_SQL),
     "rate_gap_decomposition": (rate_models.rate_gap_decomposition, rate_models.RATE_GAP_DECOMPOSITION_SQL),
+    "withheld_count_disclosure": (disclosure.withheld_count_disclosure, disclosure.WITHHELD_COUNT_DISCLOSURE_SQL),
+    "allocate_unknown_attributes": (adjustments.allocate_unknown_attributes, adjustments.ALLOCATE_UNKNOWN_ATTRIBUTES_SQL),
+    "smoothed_district_risk": (adjustments.smoothed_district_risk, adjustments.SMOOTHED_DISTRICT_RISK_SQL),
+    "cohort_rate_from_sheets_vs_records": (
+        adjustments.cohort_rate_from_sheets_vs_records,
+        adjustments.COHORT_RATE_FROM_SHEETS_VS_RECORDS_SQL,
+    ),
     "published_vs_records_rates": (
         record_rates.published_vs_records_rates,
         record_rates.PUBLISHED_VS_RECORDS_RATES_SQL,
