@@ -15,6 +15,7 @@ from ratelens.plans import (
     areas,
     audits,
     categories,
+    clusters,
     compare,
     disclosure,
     ingest,
@@ -22,6 +23,7 @@ from ratelens.plans import (
     rate_models,
     record_rates,
     records,
+    release,
     surveillance,
     trends,
 )
@@ -122,6 +124,8 @@ CASES = {
     "nowcast_recent_events": (surveillance.nowcast_recent_events, surveillance.NOWCAST_RECENT_EVENTS_SQL),
     "release_changes": (surveillance.release_changes, surveillance.RELEASE_CHANGES_SQL),
     "rate_gap_decomposition": (rate_models.rate_gap_decomposition, rate_models.RATE_GAP_DECOMPOSITION_SQL),
+    "event_clusters": (clusters.event_clusters, clusters.EVENT_CLUSTERS_SQL),
+    "publish_record_file": (release.publish_record_file, release.PUBLISH_RECORD_FILE_SQL),
     "withheld_count_disclosure": (disclosure.withheld_count_disclosure, disclosure.WITHHELD_COUNT_DISCLOSURE_SQL),
     "allocate_unknown_attributes": (adjustments.allocate_unknown_attributes, adjustments.ALLOCATE_UNKNOWN_ATTRIBUTES_SQL),
     "smoothed_district_risk": (adjustments.smoothed_district_risk, adjustments.SMOOTHED_DISTRICT_RISK_SQL),
