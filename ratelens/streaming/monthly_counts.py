@@ -1,14 +1,14 @@
 """Keep event counts by area and month up to date as record versions arrive.
 
-The stream remembers the versions it has seen of each record and the
-micro-batch that brought each.  A record counts where its highest revision
-says.  When a batch brings a higher one, the record is taken out of the cell
-where it counted before and added to its new one, so the work of a batch
-follows the records it touches.
+A record counts where its highest revision says.  When a micro-batch brings a
+higher one, the record is taken out of the cell where it counted before and
+added to its new one.  These moves are written as a batch of a table, which
+tells later batches where each record counts.  It has a few narrow columns, and
+the stream keeps no state but its progress.
 
 Every batch writes the whole table of counts, which has a row for each area
 and month, from that of the batch before.  A batch that runs again after a
-stop starts from the same table and finds the same changes, so nothing is
+stop starts from the same tables and finds the same moves, so nothing is
 counted twice.  A stream that starts without its old progress reads all
 records anew and keeps counts of its own.
 """
@@ -25,35 +25,40 @@ from ratelens.sources.tables import DEATH_RECORDS, stream_input
 
 COUNTS_TABLE = "monthly_counts"
 COUNT_COLUMNS = "state_code string, month date, events bigint, veteran_events bigint"
+MOVES_TABLE = "record_moves"
+_CELL = "struct<revision: int, state_code: string, month: date, veteran: bigint>"
+MOVE_COLUMNS = f"record_id bigint, cell {_CELL}, before {_CELL}"
 
 
-def seen_versions(versions: DataFrame) -> DataFrame:
-    """Per record of a stream, its distinct versions with their cell and the time of the batch that brought them.
-
-    Repeats are dropped first, so that a record that is sent again and again
-    does not grow.
-    """
-    cells = versions.select(
-        "record_id",
-        "revision",
+def record_cells(versions: DataFrame) -> DataFrame:
+    """The revision of each record version and the cell that it counts in."""
+    cell = F.struct(
+        # A version without a number is lower than any other.
+        F.coalesce("revision", F.lit(-(2**31))).alias("revision"),
         clean_code(F.col("residence_state")).alias("state_code"),
         F.trunc(utc_date(F.col("event_date")), "month").alias("month"),
         F.coalesce(F.col("cohort").isin(*VETERAN_COHORTS), F.lit(False)).cast("bigint").alias("veteran"),
     )
-    single = cells.dropDuplicates(["record_id", "revision"]).withColumn("arrived", F.current_timestamp())
-    version = F.struct("revision", "arrived", "state_code", "month", "veteran")
-    return single.groupBy("record_id").agg(F.collect_set(version).alias("versions"))
-
-
-def count_changes(touched: DataFrame) -> DataFrame:
-    """What the records that a batch touched add to the counts of each area and month, and take from them."""
-    latest = F.array_max(F.transform("versions", lambda v: v["arrived"]))
-    before = F.filter("versions", lambda v: v["arrived"] < F.col("latest"))
-    moves = F.array(
-        F.struct(F.lit(1).alias("sign"), F.array_max("versions").alias("cell")),
-        F.struct(F.lit(-1).alias("sign"), F.array_max(before).alias("cell")),
+    return versions.select("record_id", cell.alias("cell"))
+
+
+def record_moves(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """Records with a higher revision in ``arrived`` than in ``counted``, with their new cell and the one before.
+
+    Both have ``record_id`` and ``cell``, in any number of versions.
+    """
+    versions = arrived.withColumn("new", F.lit(True)).unionByName(counted.withColumn("new", F.lit(False)))
+    latest = versions.groupBy("record_id").agg(
+        F.max(F.when(F.col("new"), F.col("cell"))).alias("cell"), F.max(F.when(~F.col("new"), F.col("cell"))).alias("before")
     )
-    changes = touched.withColumn("latest", latest).select(F.explode(moves).alias("move")).select("move.sign", "move.cell.*")
+    higher = F.col("before").isNull() | (F.col("cell.revision") > F.col("before.revision"))
+    return latest.filter(F.col("cell").isNotNull() & higher)
+
+
+def count_changes(moves: DataFrame) -> DataFrame:
+    """What moved records add to the counts of each area and month, and take from them."""
+    signed = [F.struct(F.lit(sign).alias("sign"), F.col(cell).alias("cell")) for sign, cell in ((1, "cell"), (-1, "before"))]
+    changes = moves.select(F.explode(F.array(*signed)).alias("move")).select("move.sign", "move.cell.*")
     return (
         changes.filter(F.col("state_code").isNotNull())
         .groupBy("state_code", "month")
@@ -73,7 +78,7 @@ def _counts_after(spark: SparkSession, path: str, writer: str, before: int | Non
 def read_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current counts by area and month, without running the stream; it must have run before."""
     root = storage.warehouse_dir(spark, source_dir)
-    writer = spark.read.schema("id string").json(f"{root}/_checkpoints/{COUNTS_TABLE}/metadata").first()["id"]
+    writer = spark.read.schema("id string").json(f"{root}/_checkpoints/{MOVES_TABLE}/metadata").first()["id"]
     # Cells that lost their last record stay in the table as zeros.
     return _counts_after(spark, f"{root}/{COUNTS_TABLE}", writer).filter(F.col("events") > 0)
 
@@ -81,19 +86,25 @@ def read_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the counts by area and month up to date with every record version that arrived since the last run."""
     root = storage.warehouse_dir(spark, source_dir)
-    path = f"{root}/{COUNTS_TABLE}"
+    path, moves_path = f"{root}/{COUNTS_TABLE}", f"{root}/{MOVES_TABLE}"
+
+    def commit(versions: DataFrame, batch_id: int) -> None:
+        spark, writer = versions.sparkSession, storage.stream_writer(versions)
+
+        def moved() -> DataFrame:
+            return storage.read_batches(spark, moves_path, MOVE_COLUMNS).filter(F.col("writer") == writer)
 
-    def commit(touched: DataFrame, batch_id: int) -> None:
-        writer = storage.stream_writer(touched)
-        counts = _counts_after(touched.sparkSession, path, writer, before=batch_id).unionByName(count_changes(touched))
+        counted = moved().filter(F.col("batch") < batch_id).select("record_id", "cell")
+        storage.write_batch(record_moves(record_cells(versions), counted), moves_path, writer, batch_id)
+        changes = count_changes(moved().filter(F.col("batch") == batch_id))
+        counts = _counts_after(spark, path, writer, before=batch_id).unionByName(changes)
         totals = [F.sum(name).alias(name) for name in ("events", "veteran_events")]
         storage.write_batch(counts.groupBy("state_code", "month").agg(*totals), path, writer, batch_id)
 
     query = (
-        seen_versions(stream_input(spark, source_dir, DEATH_RECORDS))
-        .writeStream.outputMode("update")
-        .foreachBatch(commit)
-        .option("checkpointLocation", f"{root}/_checkpoints/{COUNTS_TABLE}")
+        stream_input(spark, source_dir, DEATH_RECORDS)
+        .writeStream.foreachBatch(commit)
+        .option("checkpointLocation", f"{root}/_checkpoints/{MOVES_TABLE}")
         .trigger(availableNow=True)
         .start()
     )

@@ -5,6 +5,7 @@ All records are made up for the test.
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import date, datetime, timezone
 
@@ -75,3 +76,30 @@ def test_stop_after_the_counts_were_written(spark, scratch, monkeypatch):
         stream_monthly_counts(spark, scratch)
     monkeypatch.undo()
     assert counts(stream_monthly_counts(spark, scratch)) == {("CA", 1): (2, 0), ("TX", 1): (1, 0)}
+
+
+def test_stop_between_the_moves_and_the_counts(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, "death_records.parquet")
+    arrive(spark, folder, "a.parquet", (1, 1, "CA", 1, None), (2, 1, "CA", 1, None))
+    assert counts(stream_monthly_counts(spark, scratch)) == {("CA", 1): (2, 0)}
+    arrive(spark, folder, "b.parquet", (1, 2, "TX", 1, None), (3, 1, "CA", 1, None))
+    write = storage.write_batch
+
+    def stopped_before_the_counts(df, path, *batch) -> None:
+        if path.endswith(monthly_counts.COUNTS_TABLE):
+            raise RuntimeError("stopped before the counts were written")
+        write(df, path, *batch)
+
+    monkeypatch.setattr(monthly_counts.storage, "write_batch", stopped_before_the_counts)
+    with pytest.raises(StreamingQueryException):
+        stream_monthly_counts(spark, scratch)
+    monkeypatch.undo()
+    assert counts(stream_monthly_counts(spark, scratch)) == {("CA", 1): (2, 0), ("TX", 1): (1, 0)}
+
+
+def test_no_record_is_held_in_memory_between_batches(spark, scratch):
+    folder = os.path.join(scratch, "death_records.parquet")
+    arrive(spark, folder, "a.parquet", (1, 1, "CA", 1, None))
+    assert counts(stream_monthly_counts(spark, scratch)) == {("CA", 1): (1, 0)}
+    progress = os.path.join(storage.warehouse_dir(spark, scratch), "_checkpoints")
+    assert glob.glob(f"{progress}/*/commits/0") and not glob.glob(f"{progress}/*/state/*")
