@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from ratelens.plans.clusters import MAX_DAYS, clusters_frame
+from ratelens.plans.clusters import MAX_DAYS, clusters_frame, leading_windows
 from ratelens.plans.release import released_frame
 
 
@@ -47,6 +47,15 @@ def test_clusters_equal_a_search_of_all_windows(spark):
     assert not any(row["significant"] for row in found)
 
 
+def test_few_windows_are_compared(spark):
+    draw = random.Random(7)
+    # Made-up districts with events on most of 2,000 days, so about 70 windows begin on each.
+    rows = [(district, 12000 + day, draw.choice((1, 1, 2, 3))) for district in (1, 2, 3) for day in range(2000) if draw.random() < 0.8]
+    compared = leading_windows(spark.createDataFrame(rows, "district_id long, day int, n long"))
+    assert {row["district_id"] for row in compared.select("district_id").distinct().collect()} == {1, 2, 3}
+    assert compared.count() < len(rows)
+
+
 def test_released_records_have_company(spark):
     groups = [
         (12, "M", "a", "0-17", "AA"),
