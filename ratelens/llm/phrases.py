@@ -1,24 +1,24 @@
 """Phrases that occur often and whose words belong together, mined for each language.
 
-The documents of a task belong to one of a few shards.  A phrase with enough
-occurrences in all documents has at least its share of them in some shard, so
-each shard is mined completely for phrases that reach that share.  Phrases found in any shard are
-then counted exactly over all documents.
+Phrases are counted over all documents by a 64-bit key, first words, then
+longer phrases whose parts are frequent.  Keys travel between tasks without
+their texts.  With each key goes the lowest mark of the texts that hold the
+phrase, so that afterwards only those few texts need to spell it out.
 
 What earlier steps found goes to the tasks as a filter of fixed size.  The more
 phrases it holds, the more others it lets through by chance; they cost work but
-change no result, since every count is exact.
+change no result, since every count is of one key.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +31,8 @@ SUPPORT = 100
 LONGEST = 5
 REPORTED = 2000
 NO_LANGUAGE = "und"
-# A power of two, since a phrase's key ends with the number of its shard.
-SHARDS = 4
+# Keys travel in this many groups (a power of two), by their first bits.
+GROUPS = 1 << 12
 FILTER_BITS = 1 << 27
 # Bytes of text counted at a time, and distinct phrases that a task holds before it sends them on.
 PART_BYTES = 1 << 20
@@ -48,7 +48,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _LETTERS = mix(np.arange(3001, 3257, dtype=np.uint64))[_LOWER]
 # Places in a word that have a factor of their own; longer words use the factors again.
 _PLACES = 1 << 12
-_SHARD_BITS = np.uint64(SHARDS - 1)
+_GROUP_SHIFT = np.uint64(65 - GROUPS.bit_length())
 
 
 class Batch:
@@ -77,6 +77,10 @@ class Batch:
         seeds = b"".join(blake2b(language.encode(), digest_size=8).digest() for language in numbers)
         language_of_text = np.array([numbers[language] for language in self.languages], np.int64)
         self.seeds = np.frombuffer(seeds, np.uint64)[language_of_text[self.texts]]
+        # For each word a number below 128 that only the words of its text decide.
+        opens = np.flatnonzero(np.diff(self.texts, prepend=-1))
+        marks = mix(np.add.reduceat(self.hashes, opens)) >> np.uint64(57) if len(opens) else self.hashes
+        self.marks = np.repeat(marks, np.diff(np.append(opens, len(self.texts)))).astype(np.int8)
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """A key for each run of ``size`` words and its language, and whether the run lies in one piece."""
@@ -84,7 +88,7 @@ class Batch:
         keys = self.seeds[:count] + np.uint64(size)
         for k in range(size):
             keys = mix(keys + self.hashes[k : k + count])
-        return keys & ~_SHARD_BITS, self.pieces[:count] == self.pieces[size - 1 :]
+        return keys, self.pieces[:count] == self.pieces[size - 1 :]
 
     def text(self, first: int, size: int) -> str:
         """A run of words, lower-cased and joined by single spaces."""
@@ -105,11 +109,31 @@ def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Keys of phrases in texts with a mark, for the filter; ``_as_filter`` makes the same ones."""
+    marks = marks.astype(np.uint64) + np.uint64(1)
+    return keys ^ (marks << np.uint64(3)) ^ (marks << np.uint64(33))
+
+
+def _counted(keys: np.ndarray, counts: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts and its lowest mark."""
+    if not len(keys):
+        return keys, counts, marks
     order = np.argsort(keys)
     keys = keys[order]
-    opens = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[opens], np.add.reduceat(counts[order], opens) if len(keys) else counts
+    opens = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[opens], np.add.reduceat(counts[order], opens), np.minimum.reduceat(marks[order], opens)
+
+
+def _grouped(keys: np.ndarray, counts: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    """One row for each group of keys; equal counts and marks stand together, where they compress well."""
+    groups = keys >> _GROUP_SHIFT
+    order = np.argsort(groups << np.uint64(40) | np.minimum(counts, (1 << 32) - 1).astype(np.uint64) << np.uint64(8) | marks.astype(np.uint64))
+    groups = groups[order].astype(np.int32)
+    opens = np.flatnonzero(np.diff(groups, prepend=-1))
+    offsets = pa.array(np.append(opens, len(groups)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values[order])) for values in (keys.view(np.int64), counts, marks)]
+    return pa.RecordBatch.from_arrays([pa.array(groups[opens]), *lists], ["part", "key", "f", "mark"])
 
 
 def _cut(text: str) -> Iterator[str]:
@@ -131,8 +155,8 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
                 yield Batch(part.column("lang"), pa.array([text]))
 
 
-def _frequent_by_shard(docs: DataFrame, size: int, bits: np.ndarray, support: int) -> DataFrame:
-    """Keys of the phrases of ``size`` words that are frequent in a shard and may be so in all of them together.
+def _frequent(docs: DataFrame, size: int, bits: np.ndarray, support: int) -> DataFrame:
+    """Keys of the phrases of ``size`` words with ``support`` occurrences, their number and lowest mark.
 
     Both shorter phrases in such a phrase are as frequent, so they must be in
     the filter.
@@ -141,11 +165,8 @@ def _frequent_by_shard(docs: DataFrame, size: int, bits: np.ndarray, support: in
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent() -> pa.RecordBatch:
-            keys, counts = _counted(*(np.concatenate(parts) for parts in zip(*held)))
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "occurrences"])
+            return _grouped(*_counted(*(np.concatenate(parts) for parts in zip(*held))))
 
-        # A task that runs again has the same number, and so the same shard.
-        shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
         held, waiting = [], 0
         for batch in _batches(batches):
             keys, whole = batch.runs(size)
@@ -153,8 +174,8 @@ def _frequent_by_shard(docs: DataFrame, size: int, bits: np.ndarray, support: in
                 shorter, inside = batch.runs(size - 1)
                 inside &= _held(shared.value, shorter)
                 whole = whole & inside[:-1] & inside[1:]
-            keys = keys[whole] | shard
-            held.append(_counted(keys, np.ones(len(keys), np.int64)))
+            keys = keys[whole]
+            held.append(_counted(keys, np.ones(len(keys), np.int64), batch.marks[: len(whole)][whole]))
             waiting += len(held[-1][0])
             if waiting > HELD_PHRASES:
                 yield sent()
@@ -162,19 +183,18 @@ def _frequent_by_shard(docs: DataFrame, size: int, bits: np.ndarray, support: in
         if waiting:
             yield sent()
 
-    counted = docs.mapInArrow(count, "key long, occurrences long").groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
-    least = -(-support // SHARDS)
-    phrase = F.col("key").bitwiseAND(~(SHARDS - 1)).alias("key")
-    shards = counted.filter(F.col("occurrences") >= least).groupBy(phrase)
-    # In each other shard the phrase occurs less than ``least`` times.
-    at_most = F.sum("occurrences") + (SHARDS - F.count(F.lit(1))) * (least - 1)
-    return shards.agg(at_most.alias("at_most")).filter(F.col("at_most") >= support).select("key")
+    groups = docs.mapInArrow(count, "part int, key array<long>, f array<long>, mark array<tinyint>").repartition("part")
+    # All rows of a key are in its group, so they meet without another shuffle.
+    counts = groups.select("part", F.inline(F.arrays_zip("key", "f", "mark"))).groupBy("part", "key")
+    return counts.agg(F.sum("f").alias("f"), F.min("mark").alias("mark")).filter(F.col("f") >= support).drop("part")
 
 
-def _as_filter(keys: DataFrame) -> np.ndarray:
-    """A filter of ``FILTER_BITS`` bits with the two bits of every key set."""
-    slots = [F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1 for shift in (3, 33)]
-    places = keys.select(F.explode(F.array(*slots)).alias("slot"))
+def _as_filter(phrases: DataFrame) -> np.ndarray:
+    """A filter of ``FILTER_BITS`` bits with the two bits of every key set, and those of every key with its mark."""
+    mark = F.col("mark").cast("long") + 1
+    marked = F.col("key").bitwiseXOR(F.shiftleft(mark, 3)).bitwiseXOR(F.shiftleft(mark, 33))
+    slots = [F.shiftrightunsigned(key, shift).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1 for key in (F.col("key"), marked) for shift in (3, 33)]
+    places = phrases.select(F.explode(F.array(*slots)).alias("slot"))
     blocks = places.groupBy(F.bitmap_bucket_number("slot").alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
     )
@@ -184,12 +204,16 @@ def _as_filter(keys: DataFrame) -> np.ndarray:
     return found
 
 
-def _exact_counts(docs: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
-    """Occurrences of every phrase in the filter over all documents, and of all words together as size 0."""
+def _spelled_out(docs: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
+    """The phrases that the filter holds with a mark, from texts with that mark, and each language's words as size 0 without key.
+
+    Rows may repeat; the words of a language are in parts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
-    layout = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("f", pa.int64())])
+    fields = [("key", pa.int64()), ("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("words", pa.int64())]
+    layout = pa.schema(fields)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent() -> pa.RecordBatch:
             columns = zip(zip(*held.values()), layout)
             return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in columns], schema=layout)
@@ -198,27 +222,24 @@ def _exact_counts(docs: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
         for batch in _batches(batches):
             for text, words in zip(*np.unique(batch.texts, return_counts=True)):
                 language = batch.languages[text]
-                held.setdefault(language, [language, 0, "", 0])[3] += int(words)
+                held.setdefault(language, [None, language, 0, "", 0])[4] += int(words)
             inside = np.ones(len(batch.hashes) + 1, bool)
             for size in range(1, longest + 1):
                 keys, whole = batch.runs(size)
                 inside = whole & inside[:-1] & inside[1:] & _held(shared.value, keys)
                 at = np.flatnonzero(inside)
-                found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
-                for key, place, occurrences in zip(found.tolist(), at[first].tolist(), counts.tolist()):
-                    entry = held.get(key)
-                    if entry is None:
-                        held[key] = [batch.languages[batch.texts[place]], size, batch.text(place, size), occurrences]
-                    else:
-                        entry[3] += occurrences
+                at = at[_held(shared.value, _marked(keys[at], batch.marks[at]))]
+                found, first = np.unique(keys[at].view(np.int64), return_index=True)
+                for key, place in zip(found.tolist(), at[first].tolist()):
+                    if key not in held:
+                        held[key] = [key, batch.languages[batch.texts[place]], size, batch.text(place, size), 0]
             if len(held) > HELD_PHRASES // 4:
                 yield sent()
                 held.clear()
         if held:
             yield sent()
 
-    counted = docs.mapInArrow(count, "lang string, size int, phrase string, f long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f"))
+    return docs.mapInArrow(spell, "key long, lang string, size int, phrase string, words long")
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
@@ -234,10 +255,15 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     """
     language = F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang")
     texts = docs.select(language, F.col("text").cast("string").alias("text"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    work, bits = Workspace(docs.sparkSession, "phrase-counts"), np.zeros(FILTER_BITS // 8, np.uint8)
+    counts = []
     for size in range(1, longest + 1):
-        bits |= _as_filter(_frequent_by_shard(texts, size, bits, support))
-    return _exact_counts(texts, longest, bits).filter((F.col("f") >= support) | (F.col("size") == 0))
+        counts.append(work.save(_frequent(texts, size, bits, support), f"size-{size}"))
+        bits |= _as_filter(counts[-1])
+    spelled = _spelled_out(texts, longest, bits).groupBy("key", "lang", "size", "phrase").agg(F.sum("words").alias("words"))
+    counted = spelled.join(reduce(DataFrame.unionAll, counts).select("key", "f"), "key", "left")
+    f = F.when(F.col("size") == 0, F.col("words")).otherwise(F.col("f"))
+    return counted.select("lang", "size", "phrase", f.alias("f")).filter("f IS NOT NULL")
 
 
 def _without_parts(phrases: DataFrame, percent: int) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -86,6 +87,16 @@ def test_long_texts_are_cut_where_phrases_end(monkeypatch):
     assert found == Counter({p: f for p, f in counted([("en", text)], 2)["en"].items() if " " in p})
 
 
+def test_few_texts_spell_out_a_phrase(spark):
+    # Made-up texts that all hold the same phrase, in 50 tasks.
+    texts = spark.range(400).selectExpr("'en' AS lang", "concat('one two ', id) AS text").repartition(50)
+    found = phrases._frequent(texts, 1, np.zeros(phrases.FILTER_BITS // 8, np.uint8), 400)
+    assert {row["f"] for row in found.collect()} == {400}
+    spelled = [row["phrase"] for row in phrases._spelled_out(texts, 1, phrases._as_filter(found)).collect() if row["size"]]
+    assert set(spelled) == {"one", "two"}
+    assert len(spelled) < 40
+
+
 def test_scores_beyond_64_bits(spark):
     many = 10**12
     rows = [("en", 0, "", 9 * 10**15), ("en", 1, "a", many), ("en", 1, "b", many + 1), ("en", 2, "a b", many)]
