@@ -8,7 +8,8 @@ idempotent: late versions are never dropped, replays change nothing, and a
 lower revision that arrives after a higher one never replaces it.
 
 The stream therefore keeps no state but its progress, and its work per batch
-follows the batch, not the table.
+follows the batch, not the table.  A large backlog is read in several batches,
+so the memory of a task does not follow the backlog either.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from ratelens.plans.records import CURRENT_TABLE, current_records, current_table
 from ratelens.sources import storage
 from ratelens.sources.tables import DEATH_RECORDS, stream_input
 
+# Bytes of files that a micro-batch reads; a larger file is a batch of its own.
+BATCH_BYTES = 256 << 20
+
 
 def stream_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply every record version that arrived since the last run; returns the current records."""
@@ -28,7 +32,7 @@ def stream_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
         storage.write_batch(current_records(versions), current_table_path(root), storage.stream_writer(versions), batch_id)
 
     query = (
-        stream_input(spark, source_dir, DEATH_RECORDS)
+        stream_input(spark, source_dir, DEATH_RECORDS, max_bytes_per_trigger=BATCH_BYTES)
         .writeStream.foreachBatch(commit)
         .option("checkpointLocation", f"{root}/_checkpoints/{CURRENT_TABLE}")
         .trigger(availableNow=True)

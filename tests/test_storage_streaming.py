@@ -122,6 +122,20 @@ def test_stream_and_batch_merge_keep_one_table(spark, scratch):
     assert ages(record_stream.stream_death_records(spark, scratch)) == merged | {3: (2, 61)}
 
 
+def test_a_backlog_streams_in_batches_of_limited_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(record_stream, "BATCH_BYTES", 1)
+    monkeypatch.setattr(records, "MERGED_BYTES", 100)
+    folder = os.path.join(scratch, "death_records.parquet")
+    for name, revision in (("a", 2), ("b", 3), ("c", 1)):
+        _versions(spark, folder, f"{name}.parquet", *[(record, revision, 40 + revision) for record in range(5)] * 2)
+    current = record_stream.stream_death_records(spark, scratch)
+    assert {(row["record_id"], row["revision"], row["age"]) for row in current.collect()} == {(k, 3, 43) for k in range(5)}
+    table = spark.read.parquet(records.current_table_path(storage.warehouse_dir(spark, scratch)))
+    assert table.groupBy("batch").count().count() == 3
+    assert table.count() == 15
+    assert current.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_two_merges_at_once_lose_nothing(spark, scratch):
     folders = [os.path.join(scratch, name) for name in ("a", "b")]
     for first, folder in zip((0, 500), folders):
